@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 # A quoted or a plain field with its separator. Possessive quantifiers keep long fields from
 # exhausting the regular expression engine's stack.
 FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Most lines have no quotes and take the cheap split."""
+    """The texts of the line's fields. Most lines have no quotes and take the cheap split."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", -1))
-
-
-def unquote(field: Column) -> Column:
-    """The text of a field: outer quotes removed, doubled inner quotes made single."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ";"))
 
 
 def header_names(line: Column) -> Column:
     """The column names on a header line, in lower case and without a byte-order mark."""
-    return F.transform(split_fields(F.lower(F.ltrim(line, F.lit(BYTE_ORDER_MARK)))), unquote)
+    return split_fields(F.lower(F.ltrim(line, F.lit(BYTE_ORDER_MARK))))
+
+
+def _unquote(field: Column) -> Column:
+    is_quoted = field.like('"%"')
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -3,10 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ASCII decimal. The groups are its sign, whole digits, fraction digits and exponent.
-NUMBER_PATTERN = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
-WITHOUT_EXPONENT_PATTERN = r"\A *[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
-BIGINT_DIGITS = 19
+# An ASCII decimal with optional sign, fraction, exponent and outer spaces.
+NUMBER_PATTERN = r"\A *[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+(?:[eE][+-]?[0-9]++)? *\z"
 
 
 def finite(value: Column) -> Column:
@@ -28,19 +26,10 @@ def parse_label(text: Column) -> Column:
 def integer_key(text: Column) -> Column:
     """The number in `text` cut towards zero, so `7.0` is account 7; null beyond 64 bits.
 
-    The decimal point is moved within the text, because a detour through a double would merge
-    neighbouring keys above 2^53.
+    The value never comes from a double, which would merge neighbouring keys above 2^53.
     """
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(text, NUMBER_PATTERN, group) for group in (1, 2, 3, 4)
-    )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
-    places = F.length(digits) - F.length(fraction) + shift
-    return (
-        F.when(text.rlike(WITHOUT_EXPONENT_PATTERN), F.substring_index(text, ".", 1))
-        .when(~text.rlike(NUMBER_PATTERN), None)
-        .when((digits == "") | (places <= 0), "0")
-        .when(places <= BIGINT_DIGITS, F.concat(sign, F.rpad(digits, places.cast("int"), "0")))
-        .try_cast("bigint")
-    )
+    magnitude = F.abs(text.try_cast("double"))
+    whole_digits = F.when(~F.lower(text).contains("e"), F.substring_index(text, ".", 1))
+    scaled = F.when(magnitude < 0.5, 0).when(magnitude < 1e19, text.try_cast("decimal(38,19)"))
+    key = F.coalesce(whole_digits.try_cast("bigint"), scaled.try_cast("bigint"))
+    return F.when(text.rlike(NUMBER_PATTERN), key)

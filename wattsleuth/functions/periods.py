@@ -37,9 +37,13 @@ SCORING_MONTHS = MonthRange.parse("202409-202503")
 
 def parse_period(text: Column) -> Column:
     """The first day of the month that `text` names; null for any other text."""
-    digits = F.substring_index(F.trim(text), ".", 1)
-    year, month = digits.substr(1, 4).try_cast("int"), digits.substr(5, 2).try_cast("int")
-    return F.when(text.rlike(MONTH_PATTERN), F.make_date(year, month, F.lit(1)))
+    # Nearly every period is six plain digits, and reading those as a number is several times
+    # cheaper than matching the pattern.
+    number = text.try_cast("int")
+    is_plain = (F.octet_length(text) == 6) & (number > 100_000) & (number % 100).between(1, 12)
+    plain = F.make_date((number / 100).cast("int"), number % 100, F.lit(1))
+    with_dash = F.overlay(F.substring_index(F.trim(text), ".", 1), F.lit("-"), 5, 0)
+    return F.when(is_plain, plain).when(text.rlike(MONTH_PATTERN), with_dash.try_cast("date"))
 
 
 def is_malformed_period(text: Column) -> Column:

@@ -8,7 +8,7 @@ from wattsleuth.jobs.results import JobResult
 from wattsleuth.operators.accounts import ACCOUNT
 from wattsleuth.operators.features import extended_features
 from wattsleuth.operators.selection import filter_period, select_features
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import ALL_FEATURES, EXTENDED_FEATURES
 from wattsleuth.sources import scratch, versions
 from wattsleuth.sources.readings import load_readings
@@ -41,8 +41,7 @@ class FeatureTable:
         Rows of other accounts are neither derived nor written. A row that arrives again replaces
         itself, so a refresh can be repeated.
         """
-        accounts = arriving.select("ca").distinct()
-        affected = self._table.read(only=lambda rows: lookup(rows, accounts, ACCOUNT, "left_semi"))
+        affected = self._table.read(only=Lookup(arriving.select("ca").distinct(), ACCOUNT).filter)
         older = affected.join(arriving.select("row_no"), "row_no", "left_anti")
         rows = _inputs(older, F.col("kwh_as_read"), "refreshed").unionByName(
             _inputs(arriving, F.col("kwh_total"), "inserted")

@@ -21,9 +21,9 @@ log = logging.getLogger("wattsleuth")
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's main table, the figures that it reported, and the folder that it wrote."""
+    """A job's main table and the folder that it wrote, if any, and the figures it reported."""
 
-    table: DataFrame
+    table: DataFrame | None
     report: dict
     folder: str | None
 

@@ -1,4 +1,4 @@
-"""The violator cohort: accounts that were caught, but not so often that it is their normal state."""
+"""The violator cohort: accounts that were caught, but not so often that it is their normal."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattsleuth.operators.accounts import ACCOUNT, per_account, total_violations
 from wattsleuth.operators.features import basic_features
 from wattsleuth.operators.selection import positive_cases
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,15 @@ class Cohort:
     fewest: int = 1
     most: int = 7
 
+    def __str__(self) -> str:
+        return f"{self.fewest}-{self.most}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Cohort":
+        """Read bounds written as `1-7`."""
+        fewest, most = map(int, text.split("-"))
+        return cls(fewest, most)
+
     def admits(self, violations: Column) -> Column:
         return violations.between(self.fewest, self.most)
 
@@ -40,7 +49,7 @@ def cohort_accounts(readings: DataFrame, cohort: Cohort = VIOLATORS) -> DataFram
 
 def cohort_readings(readings: DataFrame, cohort: Cohort = VIOLATORS) -> DataFrame:
     """Every reading, violation or not, of the cohort's accounts."""
-    return lookup(readings, cohort_accounts(readings, cohort), ACCOUNT, "left_semi")
+    return Lookup(cohort_accounts(readings, cohort), ACCOUNT).filter(readings)
 
 
 def cohort_features(readings: DataFrame, cohort: Cohort = VIOLATORS) -> DataFrame:

@@ -19,7 +19,7 @@ from wattsleuth.operators import accounts
 from wattsleuth.operators.accounts import ACCOUNT, FILE_ORDER, MONTH_ORDER
 from wattsleuth.operators.selection import fill_missing, label
 from wattsleuth.operators.series import Running, Series
-from wattsleuth.operators.skew import has_key, lookup
+from wattsleuth.operators.skew import Lookup, has_key
 from wattsleuth.schema import ALL_FEATURES, BASIC_FEATURES
 
 WIDTH = 6
@@ -189,4 +189,4 @@ def calendar_month_features(readings: DataFrame, months: int = WIDTH) -> DataFra
         )
     )
     monthly = fill_missing(monthly, ["kwh_mean_6months", "violation_count_6months"])
-    return lookup(dated, monthly, ACCOUNT_MONTH)
+    return Lookup(monthly, ACCOUNT_MONTH).join(dated)

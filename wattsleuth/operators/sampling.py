@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattsleuth.operators.accounts import ACCOUNT, per_account
 from wattsleuth.operators.selection import label
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.sources import scratch
 
 SEED = 42
@@ -140,8 +140,8 @@ def account_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
         return {name: _test_size(size, test_share) for name, size in sizes.items()}
 
     held_out = accounts.where(_draw(accounts, "ca", seed, quotas))
-    marked = lookup(rows, held_out.select("ca", F.lit(True).alias("is_test")), ACCOUNT, "left")
-    return marked.fillna({"is_test": False})
+    marks = Lookup(held_out.select("ca", F.lit(True).alias("is_test")), ACCOUNT)
+    return marks.join(rows, "left").fillna({"is_test": False})
 
 
 def stratified_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:

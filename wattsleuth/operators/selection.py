@@ -16,7 +16,9 @@ def label() -> Column:
 
 def filter_period(readings: DataFrame, months: MonthRange) -> DataFrame:
     """The readings of the given months. Readings without a month drop out."""
-    return readings.where(F.col("period").between(months.first, months.last))
+    # Spark pushes the filter below the parsing of the period, and would parse once per comparison.
+    days_in = F.datediff("period", F.lit(months.first))
+    return readings.where(F.floor(days_in / ((months.last - months.first).days + 1)) == 0)
 
 
 def positive_cases(readings: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ class Series:
     ) -> "Series":
         """Arrange `rows` by `key` and `order` for frames of up to `reach` rows to either side.
 
-        `order` is ascending with nulls last, and must tell a key's rows apart. The rows are
-        scanned more than once, so materialize them first if they are costly to compute.
+        `order` is ascending with nulls last. It must tell a key's rows apart, chiefly by its last
+        column. The rows are scanned more than once, so materialize them if they are costly.
         """
         key, order = tuple(key), tuple(order)
         # Rows without a key belong to no series, and must not pile up as if they were one.
@@ -191,7 +191,7 @@ def _slice_bounds(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank, cut = F.col("_rank"), F.col("_cut")
     bounds = (
-        probe(rows.where(has_key(key)), [*key, *order], one_in)
+        probe(rows.where(has_key(key)), [key[0], order[-1]], one_in)
         .select(*key, _position(order).alias("_position"))
         .withColumns({"_rank": F.row_number().over(in_order), "_size": F.count("*").over(whole)})
         .withColumn("_cut", F.explode(F.array(rank + reach, rank, rank - reach)))

@@ -27,27 +27,33 @@ def probe(rows: DataFrame, identity: Sequence[str], one_in: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("probe"), *identity), F.lit(one_in)) == 0)
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    identity: Sequence[str] = ("row_no",),
-) -> DataFrame:
-    """Join `rows`, which may be badly skewed, to a `table` with one row per key.
+class Lookup:
+    """A table with one row per key, to be joined to rows that may be badly skewed.
 
-    The table is computed once and measured. A small one is broadcast. Otherwise the join shuffles,
-    with the rows of heavy keys spread by `identity`, the columns that tell a key's rows apart.
+    The table is computed once and measured. A small one is broadcast. Otherwise a join shuffles,
+    with the rows of heavy keys spread over salts.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup can't be a {how} join")
-    spark = rows.sparkSession
-    path = scratch.scratch_path(spark, "lookup")
-    table = scratch.store(table, path)
-    is_compact = files.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
-    if is_compact and table.count() <= settings.BROADCAST_ROWS.of(spark):
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how, identity)
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        spark = table.sparkSession
+        path = scratch.scratch_path(spark, "lookup")
+        self.table, self.key = scratch.store(table, path), list(key)
+        is_compact = files.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
+        self.is_small = is_compact and self.table.count() <= settings.BROADCAST_ROWS.of(spark)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", identity: Sequence[str] = ("row_no",)
+    ) -> DataFrame:
+        """Join `rows` to the table. `identity` names the columns that tell a key's rows apart."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a lookup can't be a {how} join")
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return _salted_join(rows, self.table, self.key, how, identity)
+
+    def filter(self, rows: DataFrame, identity: Sequence[str] = ("row_no",)) -> DataFrame:
+        """The `rows` whose key is in the table."""
+        return self.join(rows, "left_semi", identity)
 
 
 def _salted_join(
@@ -70,7 +76,8 @@ def _salt_counts(rows: DataFrame, on: list[str], identity: Sequence[str]) -> Dat
     one_in = max(1, slice_rows // PROBES_PER_SLICE)
     slices = F.floor(F.count("*") * one_in / slice_rows)
     heaviest = (
-        probe(rows.where(has_key(on)), [*on, *identity], one_in)
+        probe(rows, [on[0], *identity], one_in)
+        .where(has_key(on))
         .groupBy(*on)
         .agg(F.least(slices, F.lit(MAX_SLICES)).alias("_salts"))
         .where(F.col("_salts") > 1)

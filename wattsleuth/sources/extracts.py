@@ -12,10 +12,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattsleuth.functions.fields import header_names, split_fields, unquote
+from wattsleuth.functions.fields import header_names, split_fields
 from wattsleuth.functions.numbers import integer_key, parse_label, parse_number
 from wattsleuth.functions.periods import is_malformed_period, parse_period
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import CODE_FIELDS, EXTRACT_FIELDS, OLDER_NAMES, REQUIRED_FIELDS
 from wattsleuth.sources import files, scratch
 
@@ -67,53 +67,56 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file", "block", file_name.alias("file_name"), offset.alias("offset"))
     )
     line_no = (F.col("counter") + F.col("offset")).alias("line_no")
-    placed = lookup(scanned, blocks, ["file", "block"], identity=["counter"])
+    placed = Lookup(blocks, ["file", "block"]).join(scanned, identity=["counter"])
     return placed.select("file_name", line_no, "line_text")
 
 
 def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """One row per file: its header's line and width, and where each known field stands in it.
 
-    Places count from 1, and 0 means absent. `is_usable` says that all `required` fields are there.
+    Places count from 0, and -1 means absent. `is_usable` says that all `required` fields are there.
     """
-
-    def place(field: str) -> Column:
-        spellings = [field, *(older for older, name in OLDER_NAMES.items() if name == field)]
-        return F.array_max(F.array(*(F.array_position("names", s) for s in spellings))).cast("int")
-
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("header")
-    )
-    return first_lines.withColumn("names", header_names(F.col("header"))).select(
-        "file_name",
-        "header_line",
-        F.size("names").alias("header_width"),
-        F.struct(*(place(field).alias(field) for field in EXTRACT_FIELDS)).alias("places"),
-        reduce(and_, (place(field) > 0 for field in required)).alias("is_usable"),
+    renamed = F.map_from_arrays(F.lit(list(OLDER_NAMES)), F.lit(list(OLDER_NAMES.values())))
+    header = header_names(F.min_by("line_text", "line_no"))
+    names = F.transform(header, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in EXTRACT_FIELDS}
+    return (
+        lines.groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line"), names.alias("names"))
+        .select(
+            "file_name",
+            "header_line",
+            F.size("names").alias("header_width"),
+            F.struct(*(place.alias(name) for name, place in places.items())).alias("places"),
+            reduce(and_, (places[name] >= 0 for name in required)).alias("is_usable"),
+        )
     )
 
 
 def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Each distinct line of the files in `headers` (by default all), split by its file's header.
+    """The lines of the files in `headers` (by default all), each split by its file's header.
 
     Adds `is_usable` (of the file), `is_data` (neither header nor blank), `extra_fields` (negative
     for a short line) and the text of each known field, null where it is absent or empty.
+
+    A file that landed twice may still have its lines twice. The functions below drop such copies
+    last, when there is the least left to shuffle.
     """
-    if headers is None:
-        headers = file_headers(lines)
-    distinct = lines.select("file_name", "line_no", "line_text").distinct()
+    known = Lookup(file_headers(lines) if headers is None else headers, ["file_name"])
+    # No salt can spread the copies of one line, so they are merged before a join that shuffles.
+    matched = known.join(lines if known.is_small else lines.distinct(), identity=["line_no"])
     text = F.col("line_text")
-    matched = lookup(distinct, headers, ["file_name"], identity=["line_no"])
-    fields = matched.withColumn("fields", split_fields(text)).select(
+    # As a generator the split runs once per line. As a column, it would run again in each filter.
+    fields = matched.withColumn("fields", F.explode(F.array(split_fields(text)))).select(
         "file_name",
         "line_no",
         "line_text",
         "is_usable",
         ((F.col("line_no") > F.col("header_line")) & (F.trim(text) != "")).alias("is_data"),
         (F.size("fields") - F.col("header_width")).alias("extra_fields"),
-        *(unquote(F.get("fields", F.col("places")[n] - 1)).alias(n) for n in EXTRACT_FIELDS),
+        *(F.get("fields", f"places.{name}").alias(name) for name in EXTRACT_FIELDS),
     )
-    return fields.withColumns({n: F.when(F.col(n) != "", F.col(n)) for n in EXTRACT_FIELDS})
+    return fields.withColumns({name: F.nullif(name, F.lit("")) for name in EXTRACT_FIELDS})
 
 
 def _is_overlong() -> Column:
@@ -136,7 +139,7 @@ def read_readings(matched: DataFrame, keep_period_text: bool = False) -> DataFra
         *(parse(F.col(name)).alias(name) for name, (parse, _) in TYPED_FIELDS.items()),
         *CODE_FIELDS,
         *([F.col("period").alias("period_text")] if keep_period_text else []),
-    )
+    ).distinct()
 
 
 def line_faults(matched: DataFrame) -> DataFrame:
@@ -155,6 +158,7 @@ def line_faults(matched: DataFrame) -> DataFrame:
         _data_lines(matched)
         .select("file_name", "line_no", F.explode(faults).alias("fault"), "line_text")
         .where(F.col("fault").isNotNull())
+        .distinct()
     )
 
 
@@ -164,19 +168,21 @@ def skipped_lines(matched: DataFrame) -> DataFrame:
         F.col("is_data") & _is_overlong(), "too_many_fields"
     )
     skipped = matched.select("file_name", "line_no", reason.alias("reason"), "line_text")
-    return skipped.where(F.col("reason").isNotNull())
+    return skipped.where(F.col("reason").isNotNull()).distinct()
 
 
 def file_verdicts(matched: DataFrame) -> DataFrame:
     """One row per file: its bad lines, and `accepted` or the first of `REFUSALS` that applies."""
     is_data, is_usable = F.col("is_data"), F.col("is_usable")
     overlong, malformed = F.col("overlong"), F.col("malformed")
-    checked = matched.withColumns(
-        {
-            "overlong": is_data & _is_overlong(),
-            "malformed": is_data & ~_is_overlong() & is_malformed_period(F.col("period")),
-        }
-    )
+    checked = matched.select(
+        "file_name",
+        "line_no",
+        "is_usable",
+        "is_data",
+        (is_data & _is_overlong()).alias("overlong"),
+        (is_data & ~_is_overlong() & is_malformed_period(F.col("period"))).alias("malformed"),
+    ).distinct()
     first_bad_line = F.min(F.when(overlong | malformed, F.col("line_no")))
     counts = checked.groupBy("file_name", "is_usable").agg(
         F.count_if(is_data).alias("data_lines"),

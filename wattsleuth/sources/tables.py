@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsleuth.sources import files, versions
+from wattsleuth.sources import files, scratch, versions
 from wattsleuth.sources.versions import Version
 
 DESCRIPTION = "_batch.json"
@@ -85,7 +85,7 @@ class AppendTable(BatchTable):
 
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
-    """A table with one row per key. A batch writes only what changed; the newest row counts."""
+    """A table with one row per non-null key. A batch writes only the rows that changed."""
 
     key: Sequence[str]
 
@@ -103,37 +103,45 @@ class KeyedTable(BatchTable):
         elif self.has_batch(batch):
             return
         changes = _stamped(rows, batch, F.lit(False) if delete_where is None else delete_where)
-        earlier = [version.folder for version in self._since_snapshot(batch)]
+        earlier = self._since_snapshot(batch)
         if len(earlier) < BATCHES_PER_SNAPSHOT:
             self._write(changes, batch, is_snapshot=not earlier)
-        else:
-            merged = self._newest(self._scan(earlier).unionByName(changes))
-            self._write(merged.where(~F.col("_deleted")), batch, is_snapshot=True)
+            return
+        snapshot, pending = self._layers(earlier)
+        merged = self._overlay(snapshot, pending.unionByName(scratch.materialize(changes)))
+        self._write(merged.where(~F.col("_deleted")), batch, is_snapshot=True)
 
     def read(
-        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+        self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The table now, or as it was `before` a batch.
 
-        `only` picks the keys of interest. It is applied first, so other rows are never shuffled.
+        `only` picks the keys of interest. It is applied first, so other rows are never merged.
         """
         batches = self._since_snapshot(before)
-        rows = self._scan([batch.folder for batch in batches])
-        if only is not None:
-            rows = only(rows)
+        snapshot, pending = self._layers(batches)
+        rows = only(snapshot)
         if len(batches) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
+            rows = self._overlay(rows, only(pending), keys_recur=len(batches) > 2)
+        return _unstamped(rows)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated."""
         rows = self._scan([next(self._batches(before=batch + 1)).folder])
-        return rows.where((F.col("_batch") == batch) & ~F.col("_deleted")).drop("_batch", "_deleted")
+        return _unstamped(rows.where(F.col("_batch") == batch))
+
+    def _layers(self, batches: Sequence[Version]) -> tuple[DataFrame, DataFrame]:
+        """The last full copy of the table, and all changes since."""
+        folders = [batch.folder for batch in batches]
+        return self._scan(folders[-1:]), self._scan(folders[:-1])
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame, keys_recur: bool = True) -> DataFrame:
+        """Each key's newest row. If the changes are few, the snapshot is not shuffled at all."""
+        untouched = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
+        if keys_recur:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return changes.unionByName(untouched)
 
 
 class MonthlyTable(BatchTable):
@@ -166,3 +174,7 @@ class MonthlyTable(BatchTable):
 
 def _stamped(rows: DataFrame, batch: int, deleted: Column) -> DataFrame:
     return rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": deleted})
+
+
+def _unstamped(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.sources import scratch
+from wattsleuth.streaming.batches import await_all
 
 DELIVERIES = 3
 
@@ -19,13 +20,7 @@ def backfill(deliveries: Sequence[DataFrame], *jobs: Callable[[DataFrame], Strea
     for delivery in deliveries:
         delivery.write.mode("append").parquet(landing)
         stream = spark.readStream.schema(delivery.schema).parquet(landing)
-        queries = [start(stream) for start in jobs]
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(*(start(stream) for start in jobs))
 
 
 def deliveries_by(rows: DataFrame, lot: Column, count: int = DELIVERIES) -> list[DataFrame]:
@@ -52,5 +47,6 @@ def file_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame
     landings = lines.groupBy(*line).count().groupBy("file_name").agg(F.min("count").alias("times"))
     first = F.pmod(F.xxhash64("file_name"), F.lit(count))
     lots = F.when(F.col("times") > 1, F.array(first, first + 1)).otherwise(F.array(first))
-    dealt = lookup(lines, landings, ["file_name"], identity=line).withColumn("lot", F.explode(lots))
+    counted = Lookup(landings, ["file_name"]).join(lines, identity=["line_no"])
+    dealt = counted.withColumn("lot", F.explode(lots))
     return [part.select(*lines.columns) for part in deliveries_by(dealt, F.col("lot"), count)]

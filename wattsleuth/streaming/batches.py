@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wattsleuth.sources import files, scratch
 from wattsleuth.sources.readings import typed_readings
 
+POLL_SECONDS = 5
+
 
 def reading_stream(spark: SparkSession, landing_path: str, labelled: bool = True) -> DataFrame:
     """Typed readings from the Parquet files that land in a folder. One must be there already."""
@@ -41,3 +43,14 @@ def for_each_batch(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_scope).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()

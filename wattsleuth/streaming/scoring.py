@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattsleuth.operators.accounts import ACCOUNT
 from wattsleuth.operators.features import WIDTH, basic_features, unlabelled_features
 from wattsleuth.operators.metrics import flagged_percent
-from wattsleuth.operators.skew import lookup
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import BASIC_FEATURES
 from wattsleuth.sources import scratch
 from wattsleuth.sources.tables import AppendTable, KeyedTable
@@ -23,8 +23,10 @@ from wattsleuth.streaming.batches import for_each_batch
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def _of_accounts_in(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: lookup(rows, batch.select("ca").distinct(), ACCOUNT, "left_semi")
+def _history(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
+    """What a table held before a batch about the accounts that occur in that batch."""
+    accounts = Lookup(batch.select("ca").distinct(), ACCOUNT)
+    return table.read(before=number, only=lambda rows: accounts.filter(rows, identity=table.key))
 
 
 class LabelledScoring:
@@ -47,8 +49,7 @@ class LabelledScoring:
         remembered = ["row_no", "kwh_total", "inspected"]
         rows = batch.select("ca", *remembered, "period", F.lit(True).alias("is_new"))
         if self.tails.exists(before=number):
-            tails = self.tails.read(before=number, only=_of_accounts_in(batch))
-            earlier = tails.select("ca", F.inline("tail"))
+            earlier = _history(self.tails, batch, number).select("ca", F.inline("tail"))
             rows = scratch.materialize(rows.unionByName(earlier, allowMissingColumns=True))
 
         features = basic_features(rows).where("is_new")
@@ -88,7 +89,7 @@ class DetectionRates:
         reading = ["row_no", "ca", "period", "kwh_total"]
         rows = batch.select(*reading, F.lit(None).cast("int").alias("replaces"))
         if self.predictions.exists(before=number):
-            history = self.predictions.read(before=number, only=_of_accounts_in(batch))
+            history = _history(self.predictions, batch, number)
             earlier = history.select(*reading, F.col("predicted").alias("replaces"))
             rows = scratch.materialize(rows.unionByName(earlier))
         scored = self.score(unlabelled_features(rows.withColumn("as_read", F.col("kwh_total"))))

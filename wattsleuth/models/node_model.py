@@ -156,7 +156,7 @@ def _index_leaves(
         words, places = np.unique(word[inside]), (word[inside] - first) * WORD_BITS + bit[inside]
         per_feature = []
         for low, high in zip(lower[inside].T, upper[inside].T):
-            cuts = np.unique(np.concatenate([low, high, [np.inf]]))
+            cuts = np.unique(np.concatenate([low[low > -np.inf], high, [np.inf]]))
             admits = np.zeros((len(cuts), len(words) * WORD_BITS), bool)
             admits[:, places] = (low < cuts[:, None]) & (cuts[:, None] <= high)
             per_feature.append((cuts, np.packbits(admits, axis=1, bitorder="little").view("<u8")))

@@ -43,6 +43,9 @@ def route_detection_rates(scored: DataFrame) -> DataFrame:
     suspect = F.when(F.col("predicted") == 1, F.col("ca")).alias("suspect")
     # The roll-up triples its input, so the rows are first reduced to one per route and suspect.
     reduced = scored.groupBy("trsg", "mru", suspect).agg(*flag_counts())
+    # A roll-up of nothing has no total, so a row that counts for nothing is added.
+    nothing = scored.sparkSession.sql("SELECT 0L AS row_count, 0L AS flagged")
+    reduced = reduced.unionByName(nothing, allowMissingColumns=True)
     grain = F.get(F.lit(["route", "district", "total"]), F.grouping("trsg") + F.grouping("mru"))
     rates = reduced.rollup("trsg", "mru").agg(
         grain.alias("grain"),
@@ -50,7 +53,7 @@ def route_detection_rates(scored: DataFrame) -> DataFrame:
         F.sum("flagged").alias("flagged"),
         F.count_distinct("suspect").alias("flagged_accounts"),
     )
-    return rates.select(
+    return rates.where((F.col("row_count") > 0) | (F.col("grain") == "total")).select(
         "grain", "trsg", "mru", "row_count", "flagged", flagged_percent(), "flagged_accounts"
     )
 

@@ -15,7 +15,11 @@ ODD_PERIODS = [None, "", "  ", "x", "202413", "202400", "2024-01", "20240115", "
 ODD_KWH = [None, NAN, INF, -INF, 0.0, -35.0, -0.00001, 999_950.25]
 ODD_CODES = [None, "", " a1 ", "007", 'x, "y"; z\\', "two\nlines", "ลุมñ", "w" * 3000]
 ODD_NUMBERS = ["", "NaN", "inf", "1,234", "12 kWh", " 7.0 ", "+1", "1e0", "-0", "2", "Y", "9" * 25]
-TYPES = {"row_no": pa.int64(), "ca": pa.int64(), "kwh_total": pa.float64(), "inspected": pa.int32()}
+TYPES = {
+    **dict.fromkeys(["row_no", "ca"], pa.int64()),
+    **dict.fromkeys(["inspected", "feature_count", "feature_index"], pa.int32()),
+    "kwh_total": pa.float64(),
+}
 OLDER = {"ca": "inskey", "period": "period2", "kwh_total": "kwh_tot"}
 NODE_COLUMNS = (
     "model_name tree_id node_id feature_index threshold left_child right_child w0 w1 leaf_value"
@@ -78,7 +82,7 @@ def extract_files(seed):
     older = extract_text(dirty, "KWH_TOT;remark;id;INSkey;period2;inspected")
     return {
         "clean.csv": extract_text(readings(seed, accounts=4, months=6, dirt=0), header),
-        "big export+1.csv": extract_text(readings(seed, accounts=14), "trsg;mru;CA;PERIOD;KWH_TOTAL"),
+        "big export+1.csv": extract_text(readings(seed, 14), "trsg;mru;CA;PERIOD;KWH_TOTAL"),
         "older.csv": ["\ufeff" + older[0], *older[1:]],
         "ragged.csv": [*extract_text(dirty, header), "", "  ", header, "a;1", "a;1;202401;5;0;x"],
         "no_kwh.csv": extract_text(rows, "INSkey;period2;inspected"),
@@ -158,8 +162,5 @@ def write_data_folder(folder):
         ("saved_models", models, MODEL_COLUMNS),
         ("tree_nodes", nodes, NODE_COLUMNS),
     ]:
-        arrays = {
-            column: pa.array(values, pa.int32() if column in ("feature_count", "feature_index") else None)
-            for column, values in zip(columns, zip(*rows))
-        }
+        arrays = {n: pa.array(values, TYPES.get(n)) for n, values in zip(columns, zip(*rows))}
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet")

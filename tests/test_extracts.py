@@ -66,6 +66,8 @@ def test_ingesting_a_folder_reports_what_was_skipped(spark, tmp_path):
         "too_many_fields": {"files": 1, "lines": 1},
     }
     assert result.table.where("file_name = 'older.csv'").count() == len(texts["older.csv"]) - 1
+    in_file_order = values(result.table, "ca", "kwh_total", by=["file_name", "line_no"])
+    assert values(load_readings(spark, str(tmp_path / "out")), "ca", "kwh_total") == in_file_order
 
     verdicts = ingest.validate_extracts(spark, landing, str(tmp_path / "verdicts")).table
     accepted = verdicts.where("verdict = 'accepted'")
@@ -99,6 +101,12 @@ def test_files_of_both_generations_load_in_name_and_line_order(spark, tmp_path):
     assert_same_rows(load_readings(spark, str(tmp_path)).select(columns), expected.select(columns))
 
 
+def test_a_partitioned_parquet_table_is_recognised(spark, odd_dir, tmp_path):
+    plain, partitioned = f"{odd_dir}/legacy_readings.parquet", str(tmp_path / "table")
+    spark.read.parquet(plain).write.partitionBy("inspected").parquet(partitioned)
+    assert_same_rows(load_readings(spark, partitioned), load_readings(spark, plain))
+
+
 def test_labels_are_required_only_where_a_job_needs_them(spark, odd_dir, tmp_path):
     text = write_files(tmp_path, {"a.csv": ["INSkey;period2;KWH_TOT", "1;202401;5"]})
     assert load_readings(spark, text, labelled=False).count() == 1

@@ -9,7 +9,6 @@ import pytest
 from tests import sample_data
 from tests.helpers import assert_same_rows, typed, values, write_files
 from wattsleuth import cli
-from wattsleuth.functions.periods import MonthRange
 from wattsleuth.jobs import explanation, history, scoring, training
 from wattsleuth.jobs.feature_tables import FeatureTable
 from wattsleuth.models import store
@@ -78,7 +77,8 @@ def test_a_forest_experiment_saves_the_fit_that_it_reports_on(spark, extracts, p
     rescored = store.load_model(spark, paths[0]).score(holdout.drop("predicted"))
     assert values(rescored, "predicted") == values(holdout, "predicted")
 
-    export, report = exported(result.folder), json.loads(Path(result.folder, "report.json").read_text())
+    export = exported(result.folder)
+    report = json.loads(Path(result.folder, "report.json").read_text())
     assert ",".join(export.columns) == HOLDOUT_HEADER
     assert export.period2.str.fullmatch(r"(\d{4}-\d\d-01)?").all()
     assert report["row_count"] == len(export)
@@ -116,7 +116,8 @@ def test_nothing_is_saved_if_no_model_finds_a_violation(spark, odd_dir, tmp_path
     result = scoring.promote_best_model(spark, clean, odd_dir, paths[0], ["total_forest"])
     assert result.report["winner"] is None
     assert not any(Path(path).exists() for path in paths)
-    assert scoring.score_labelled(spark, clean, odd_dir, paths[1], "basic_forest").report["recall"] is None
+    scored = scoring.score_labelled(spark, clean, odd_dir, paths[1], "basic_forest")
+    assert scored.report["recall"] is None
 
 
 def test_the_promoted_model_can_be_scored_with(spark, odd_dir, paths):
@@ -171,7 +172,8 @@ def test_each_extract_file_gets_its_own_export(spark, odd_dir, tmp_path, paths):
     landing = write_files(tmp_path / "in", texts)
     result = scoring.score_extract_files(spark, landing, odd_dir, paths[1], "basic_forest")
     own_export = exported(result.folder, "predictions/file_name=clean.csv")
-    assert len(own_export) == len(texts["clean.csv"]) - 1
+    in_file_order = [line.split(";")[1:3] for line in texts["clean.csv"][1:]]
+    assert own_export[["INSkey", "period2"]].to_numpy().tolist() == in_file_order
     assert set(exported(result.folder, "skipped_files").file_name) == {"commas.csv", "no_kwh.csv"}
     shares = exported(result.folder, "scored_files").set_index("file_name")
     assert int(shares.flagged["clean.csv"]) == (own_export.Predicted == "1").sum()
@@ -202,8 +204,10 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, stop_before_comple
             (6, "replaced"),
             *[(7, "inserted")] * 2,
         ]
-    assert values(spark.read.parquet(versions.current(spark, quarantine).folder), "kwh_total") == [8, 9]
-    extract = history.export_history(spark, stored, str(tmp_path / "extract")).folder
+    set_aside = spark.read.parquet(versions.current(spark, quarantine).folder)
+    assert values(set_aside, "kwh_total") == [8, 9]
+    extract = str(tmp_path / "extract")
+    history.export_history(spark, stored, extract)
     assert values(load_readings(spark, extract), "kwh_total") == [1, 6, 4, 5, 7, 7]
 
 

@@ -10,8 +10,12 @@ from tests import sample_data
 from tests.helpers import frame, physical_plan, values
 from tests.sample_data import INF, NAN
 from wattsleuth import settings
-from wattsleuth.models import explain
+from wattsleuth.models import explain, sensitivity
 from wattsleuth.models.catalogue import MODEL_SCHEMA, NODE_SCHEMA, Catalogue
+from wattsleuth.operators import metrics
+from wattsleuth.plans import explanation
+from wattsleuth.plans.inputs import scoring_range
+from wattsleuth.sources import scratch
 
 # Tree, node, feature, threshold, children and class weights of a forest small enough to follow.
 SMALL_FOREST = [
@@ -55,7 +59,8 @@ def test_probabilities_and_reasons_of_a_small_forest(spark, small):
 
 
 def test_summary_and_rules_of_a_small_forest(small):
-    summary = values(explain.feature_summary(small), "importance", "splits", "split_rank", by="feature")
+    figures = ("importance", "splits", "split_rank")
+    summary = values(explain.feature_summary(small), *figures, by="feature")
     assert summary == [(pytest.approx(9 / 13), 2, 1), (0, 0, None), (pytest.approx(4 / 13), 1, 2)]
     assert sorted(row[1:] for row in explain.tree_rules(small).collect()) == [
         (0, 1, 1, "z <= 0.50", 0),
@@ -68,7 +73,8 @@ def test_summary_and_rules_of_a_small_forest(small):
 
 def test_a_probability_of_exactly_one_half_is_not_a_violation(spark):
     undecided = catalogue_of(spark, [(0, 0, -1, 0, -1, -1, 2, 2, 0)]).model()
-    assert values(undecided.score(points(spark, [(1, 2, 3)])), "probability", "predicted") == [(0.5, 0)]
+    scored = undecided.score(points(spark, [(1, 2, 3)]))
+    assert values(scored, "probability", "predicted") == [(0.5, 0)]
 
 
 def walk(nodes, row):
@@ -126,3 +132,26 @@ def test_unusable_models_are_refused(spark, configure, small):
     configure(settings.MODEL_NODES.name, 7)
     with pytest.raises(ValueError, match="more than the 7 rows allowed"):
         small.model()
+
+
+def test_every_row_donates_once_and_not_to_itself(spark):
+    rows = spark.range(5000).select(F.col("id").alias("row_no"))
+    donors = values(sensitivity.with_donors(rows, ["row_no"]), "donor.row_no")
+    assert sorted(donors) == list(range(5000))
+    assert all(donor != own for own, donor in enumerate(donors))
+    assert abs(np.corrcoef(donors, range(5000))[0, 1]) < 0.05
+
+
+def test_permutation_importance_equals_rescoring_feature_by_feature(spark, data_dir):
+    forest = Catalogue.read(spark, data_dir).model("extended_forest")
+    features = scoring_range(spark, data_dir)
+    rows = scratch.materialize(sensitivity.with_donors(features, forest.features))
+
+    def f1(trial):
+        return metrics.quality(forest.score(trial)).first().f1
+
+    intact = f1(rows)
+    expected = {n: intact - f1(rows.withColumn(n, F.col("donor")[n])) for n in forest.features}
+    result = explanation.permutation_importance(spark, data_dir)
+    assert dict(result.select("feature", "importance").collect()) == pytest.approx(expected)
+    assert max(expected, key=expected.get) == "violation_count_6months"

@@ -75,7 +75,8 @@ def test_the_split_query_keeps_every_row(spark, odd_dir):
 
 def test_folds_are_filled_in_file_order_over_the_whole_range_of_row_numbers(spark):
     rng = random.Random(2)
-    row_numbers = sorted([-(2**63), 2**63 - 1, *range(50), *(rng.getrandbits(60) for _ in range(51))])
+    scattered = (rng.getrandbits(60) for _ in range(51))
+    row_numbers = sorted([-(2**63), 2**63 - 1, *range(50), *scattered])
     labels = [0, *rng.sample([0] * 91 + [1] * 11, 102)]
     folded = sampling.stratified_folds(labelled(spark, labels, row_numbers))
     for name, shares in enumerate([[19, 19, 18, 18, 18], [2, 2, 3, 2, 2]]):

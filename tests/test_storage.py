@@ -43,7 +43,10 @@ def test_an_export_reads_back_unchanged_and_replaces_the_older_one(spark, tmp_pa
     folder = exports.replace_predictions(frame(spark, rows, SCORED), exports.DATED, str(tmp_path))
 
     in_order = sorted(rows, key=lambda row: (row[2] is None, row[2], row[0]))
-    expected = [(t or None, ca, t or None, t or None, k, "202401", a, p) for _, t, ca, _, _, k, _, a, p in in_order]
+    expected = [
+        (text or None, ca, text or None, text or None, kwh, "202401", actual, predicted)
+        for _, text, ca, _, _, kwh, _, actual, predicted in in_order
+    ]
     read_back = exports.read_predictions(spark, str(tmp_path), exports.DATED).collect()
     assert sorted(map(tuple, read_back), key=repr) == sorted(expected, key=repr)
 
@@ -85,7 +88,14 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
-    batches = [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {1: None, 3: "c"}, {4: "d"}, {}, {1: "e", 4: None}]
+    batches = [
+        {1: "a", 2: "a"},
+        {2: "b", 3: "b"},
+        {1: None, 3: "c"},
+        {4: "d"},
+        {},
+        {1: "e", 4: None},
+    ]
     for number, changes in enumerate(batches):
         before = expected
         table.upsert(pairs(spark, *changes.items()), number, delete_where=F.isnull("value"))

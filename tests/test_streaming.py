@@ -5,11 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests import sample_data
 from tests.helpers import assert_same_rows, typed, values, write_files
+from wattsleuth.jobs.training import basic_matrix
 from wattsleuth.models.store import load_model
 from wattsleuth.models.training import Forest
 from wattsleuth.operators import accounts, features, metrics, monitoring
 from wattsleuth.sources import extracts, files, versions
-from wattsleuth.streaming import jobs
+from wattsleuth.sources.tables import AppendTable
+from wattsleuth.streaming import jobs, retraining
 from wattsleuth.streaming.batches import reading_stream
 from wattsleuth.streaming.ingest import ExtractIngest
 from wattsleuth.streaming.retraining import LatestModel
@@ -33,7 +35,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def run_with_stops(landing, monkeypatch):
-    """Run a job after each delivery, and break it off once after the first table that it updates."""
+    """Run a job after each delivery, breaking it off once after the first table it updates."""
 
     def run(job, deliveries):
         write_text = files.write_text
@@ -121,18 +123,19 @@ def test_a_file_that_lands_again_is_ingested_once(spark, tmp_path, landing, fold
     first = {name: texts[name] for name in ("ragged.csv", "commas.csv", "big export+1.csv")}
     table = run_with_stops(lambda: jobs.stream_ingest(spark, str(landing), folder), [first, texts])
 
-    matched = extracts.match_headers(extracts.load_lines(spark, write_files(tmp_path / "all", texts)))
+    each_once = write_files(tmp_path / "all", texts)
+    matched = extracts.match_headers(extracts.load_lines(spark, each_once))
     assert_same_rows(table, extracts.read_readings(matched))
-    assert_same_rows(ExtractIngest(spark, folder).quarantine.read(), extracts.skipped_lines(matched))
+    quarantined = ExtractIngest(spark, folder).quarantine.read()
+    assert_same_rows(quarantined, extracts.skipped_lines(matched))
 
 
 def test_a_running_stream_takes_up_each_retrained_model(spark, odd_dir, tmp_path, landing, folder):
     model_path, learner = str(tmp_path / "model"), Forest(trees=3, max_depth=3)
 
     def retrain(min_new_results):
-        extract = f"{odd_dir}/legacy_readings.parquet"
-        result = jobs.retrain_on_stream(spark, extract, model_path, folder, learner, min_new_results)
-        return result.report["replaced"]
+        paths = (f"{odd_dir}/legacy_readings.parquet", model_path, folder)
+        return jobs.retrain_on_stream(spark, *paths, learner, min_new_results).report["replaced"]
 
     assert retrain(min_new_results=1)
     deliver(landing, ROWS[:100])
@@ -147,3 +150,17 @@ def test_a_running_stream_takes_up_each_retrained_model(spark, odd_dir, tmp_path
     finally:
         query.stop()
     assert values(job.predictions.read(), "model_version") == [0] * 100 + [1] * (len(ROWS) - 100)
+
+
+def test_a_clearly_worse_model_does_not_replace_the_saved_one(spark, tmp_path):
+    matrix = basic_matrix(typed(spark, sample_data.readings(53)))
+    predictions, model_path = AppendTable(spark, str(tmp_path / "seen")), str(tmp_path / "model")
+    good, blind = Forest(trees=5, max_depth=4), Forest(trees=1, max_depth=0)
+    assert retraining.retrain(matrix, predictions, model_path, good)["replaced"]
+    predictions.append(basic_matrix(typed(spark, sample_data.readings(54))))
+
+    refused = retraining.retrain(matrix, predictions, model_path, blind)
+    assert (refused["replaced"], refused["new_f1"]) == (False, 0)
+    assert load_model(spark, model_path).tree_count == 5
+    assert retraining.retrain(matrix, predictions, model_path, good)["replaced"]
+    assert retraining.retrain(matrix, predictions, model_path, good)["new_results"] == 0

@@ -29,13 +29,15 @@ def forest(matrix):
 
 def test_the_default_learners(spark):
     forest, booster = Forest().estimator(7), BoostedTrees().estimator(3)
-    assert (forest.getNumTrees(), forest.getSeed(), forest.getFeatureSubsetStrategy()) == (100, 42, "2")
+    assert (forest.getNumTrees(), forest.getFeatureSubsetStrategy()) == (100, "2")
+    assert forest.getSeed() == booster.getSeed() == 42
     assert (booster.getMaxIter(), booster.getMaxDepth(), booster.getStepSize()) == (100, 6, 0.3)
 
 
 def test_cells_count_every_row_at_its_nearest_grid_point(spark):
     xs = [-9, 0, 5, 5.001, 10, 10, 20, 99]
-    rows = frame(spark, [(n, x, 7, 0) for n, x in enumerate(xs)], "row_no int, x double, y int, inspected int")
+    schema = "row_no int, x double, y int, inspected int"
+    rows = frame(spark, [(row_no, x, 7, 0) for row_no, x in enumerate(xs)], schema)
     cells = training_cells(rows, {"x": np.array([0.0, 10, 30]), "y": np.array([7.0])}, parts=1)
     assert values(cells, "x", "y", "count", by="x") == [(0, 7, 3), (10, 7, 4), (30, 7, 1)]
 

@@ -120,7 +120,8 @@ def test_label_leakage_check(spark, odd_dir, expected):
 
 
 def test_yearly_backtest(spark, odd_dir, expected):
-    years = expected(f"SELECT year(period) AS year, inspected FROM {inputs_sql.READINGS}").to_pandas()
+    sql = f"SELECT year(period) AS year, inspected FROM {inputs_sql.READINGS}"
+    years = expected(sql).to_pandas()
     board = training.yearly_backtest(spark, odd_dir).collect()
     assert [row.test_year for row in board] == [2022, 2023, 2024]
     for row in board:
@@ -189,14 +190,15 @@ def test_one_saved_model_scores_both_new_extracts(spark, odd_dir, expected):
 
 
 def test_model_nodes_are_whole_trees_whose_weights_add_up(spark, odd_dir):
-    nodes = {(row.tree_id, row.node_id): row for row in training.model_nodes(spark, odd_dir).collect()}
+    nodes = {row[:2]: row for row in training.model_nodes(spark, odd_dir).collect()}
     children = []
     for node in nodes.values():
         assert min(node.w0, node.w1) >= 0 < node.w0 + node.w1
         if node.feature_index < 0:
             assert node[2:7] == (-1, None, None, -1, -1)
         else:
-            left, right = (nodes[node.tree_id, child] for child in (node.left_child, node.right_child))
+            left = nodes[node.tree_id, node.left_child]
+            right = nodes[node.tree_id, node.right_child]
             assert node.feature == EXTENDED_FEATURES[node.feature_index]
             assert math.isfinite(node.threshold)
             assert (node.w0, node.w1) == (left.w0 + right.w0, left.w1 + right.w1)

@@ -16,7 +16,12 @@ from wattsleuth.operators.cohort import Cohort
 from wattsleuth.sources import scratch, versions
 from wattsleuth.streaming import jobs as streams
 
-SESSION_SETTINGS = {"spark.app.name": "wattsleuth", "spark.ui.enabled": "false"}
+SESSION_SETTINGS = {
+    "spark.app.name": "wattsleuth",
+    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than Spark's unfused operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str, output_path: str) -> JobResult:
@@ -82,6 +87,7 @@ OPTIONS = {
     "candidates": {"nargs": "+", "help": "names of models; the earlier one wins a tie"},
     "length": {"type": int, "help": "accounts per route (default: %(default)s)"},
     "min_new_results": {"type": int, "help": "keep the model until this many rows have arrived"},
+    "max_f1_drop": {"type": float, "help": "the loss of F1 that a new model may bring"},
     "every": {"help": "keep running and look for rows this often, such as '10 minutes'"},
     "strict": {**SWITCH, "help": "fail on a file that validation refuses"},
     "resume": {**SWITCH, "help": "keep a model that was saved for the same input and settings"},

@@ -12,7 +12,7 @@ from wattsleuth.operators.features import ACCOUNT_MONTH
 from wattsleuth.operators.series import Series
 from wattsleuth.operators.skew import has_key
 from wattsleuth.sources import scratch, versions
-from wattsleuth.sources.readings import load_readings, number_rows
+from wattsleuth.sources.readings import READINGS_TABLE, load_readings, number_rows
 from wattsleuth.sources.tables import MonthlyTable
 
 HISTORY_KEY = ("source_table", "row_no")
@@ -70,7 +70,7 @@ def export_history(spark: SparkSession, history_path: str, output_path: str) ->
     """Write the history as one extract, numbered in month order, for the training jobs to read."""
     numbered = number_rows(MonthlyTable(spark, history_path).read(), ["period", *HISTORY_KEY])
     with versions.replacing(spark, output_path) as folder:
-        extract = scratch.store(numbered.drop("merge_action"), folder)
+        extract = scratch.store(numbered.drop("merge_action"), f"{folder}/{READINGS_TABLE}")
     return JobResult(extract, {"row_count": extract.count()}, folder)
 
 

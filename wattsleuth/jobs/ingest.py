@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattsleuth.jobs.results import JobResult, write_report
 from wattsleuth.sources import extracts, scratch, versions
+from wattsleuth.sources.readings import READINGS_TABLE
 
 
 def ingest_extracts(
@@ -21,7 +22,7 @@ def ingest_extracts(
     if strict:
         extracts.refuse_files(matched)
     with versions.replacing(spark, output_path) as folder:
-        readings = scratch.store(extracts.read_readings(matched), f"{folder}/readings.parquet")
+        readings = scratch.store(extracts.read_readings(matched), f"{folder}/{READINGS_TABLE}")
         skipped = scratch.store(extracts.skipped_lines(matched), f"{folder}/skipped.parquet")
         reasons = skipped.groupBy("reason").agg(F.count_distinct("file_name"), F.count("*"))
         report = {

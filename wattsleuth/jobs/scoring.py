@@ -111,8 +111,7 @@ def score_extract_files(
     with versions.replacing(spark, output_path) as folder:
         scored = model.score(features).select(*columns, "probability", "predicted")
         stored = scratch.store(scored, f"{folder}/{SCORES}")
-        gathered = stored.hint("rebalance", "file_name")
-        exports.write_predictions(gathered, exports.UNLABELLED, folder, apart_by=["file_name"])
+        exports.write_predictions(stored, exports.PER_FILE, folder)
 
         shares = stored.groupBy("file_name").agg(*metrics.flag_counts())
         exports.write_csv(shares.select("*", metrics.flagged_percent()), f"{folder}/scored_files")

@@ -1,16 +1,20 @@
 """How a finished model's predictions change with the way it is fed or stored."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsleuth.functions.periods import MonthRange
 from wattsleuth.models.store import Model
-from wattsleuth.operators import features
+from wattsleuth.operators import features, metrics
 from wattsleuth.operators.accounts import ACCOUNT, FILE_ORDER
+from wattsleuth.operators.sampling import SEED
 from wattsleuth.operators.selection import fill_missing, filter_period, label
 from wattsleuth.operators.series import Series
 
 PARITY_TOLERANCE = 1e-6
+RING_ROWS = 1_000
 
 
 def spike_stand_in_agreement(readings: DataFrame, model: Model) -> DataFrame:
@@ -54,3 +58,39 @@ def export_parity(rows: DataFrame, model: Model, exported: Model) -> DataFrame:
     by_both = exported.score(by_model).withColumnRenamed("probability", "table_probability")
     gap = F.abs(F.col("model_probability") - F.col("table_probability"))
     return by_both.withColumn("agrees", gap <= PARITY_TOLERANCE)
+
+
+def with_donors(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add `donor`, the given columns of a random other row. Every row donates exactly once.
+
+    Rows are dealt into random rings of a bounded size, and each takes from the next in its ring.
+    """
+    rings = max(1, rows.count() // RING_ROWS)
+    ticket = F.xxhash64(F.lit(seed), "row_no")
+    ring = Window.partitionBy("_ring").orderBy("_ticket")
+    donor = F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring))
+    own = {"_ticket": ticket, "_ring": F.pmod(ticket, F.lit(rings)), "donor": F.struct(*columns)}
+    return rows.withColumns(own).withColumn("donor", donor).drop("_ticket", "_ring")
+
+
+def permutation_importance(rows: DataFrame, model: Model, seed: int = SEED) -> DataFrame:
+    """The F1 that a model loses when one feature at a time is shuffled among the rows.
+
+    Importances from the nodes tell what a model leant on in training, and favour features with many
+    values. This tells what its quality on new readings depends on.
+    """
+
+    def variant(shuffled: str | None) -> Column:
+        inputs = (F.col(f"donor.{n}" if n == shuffled else n).alias(n) for n in model.features)
+        return F.struct(F.lit(shuffled).cast("string").alias("feature"), *inputs)
+
+    variants = F.inline(F.array(*map(variant, [None, *model.features])))
+    trials = with_donors(rows, model.features, seed).select("inspected", variants)
+    # There is one row per feature, and one without a feature for the rows as they are.
+    intact = F.max(F.when(F.isnull("feature"), F.col("f1"))).over(Window.partitionBy())
+    return (
+        metrics.quality(model.score(trials), ["feature"])
+        .select("feature", intact.alias("intact_f1"), F.col("f1").alias("shuffled_f1"))
+        .where(F.col("feature").isNotNull())
+        .withColumn("importance", F.col("intact_f1") - F.col("shuffled_f1"))
+    )

@@ -31,6 +31,7 @@ from wattsleuth.sources import scratch
 
 # About this many rows decide where the bins lie, as they would within MLlib.
 GRID_ROWS = 50_000
+MIN_CELLS_PER_TASK = 2_000
 MAX_CELLS_PER_TASK = 1_000_000
 COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_weight"}
 # Declaring both classes gives every model two probabilities, even if it saw only one class.
@@ -58,6 +59,7 @@ class Forest:
             maxDepth=self.max_depth,
             maxBins=self.bins,
             featureSubsetStrategy=str(math.isqrt(feature_count)),
+            cacheNodeIds=True,
             seed=self.seed,
             **COLUMNS,
         )
@@ -184,12 +186,12 @@ def _grids(
 def _in_fixed_layout(cells: DataFrame) -> DataFrame:
     """Partition and sort cells by their content alone, because bagging is seeded per partition.
 
-    Every task also emits statistics for every open node, so tasks grow with the root of the
-    number of cells until they are full.
+    Every task also emits statistics for every open node, so the number of tasks only doubles when
+    the cells quadruple, until the tasks are full.
     """
     count = cells.count()
-    tasks = 2 ** (max(1, count // 2048).bit_length() // 2)
-    tasks = max(tasks, math.ceil(count / MAX_CELLS_PER_TASK))
+    doublings = int(math.log(max(1, count / MIN_CELLS_PER_TASK), 4))
+    tasks = max(2**doublings, math.ceil(count / MAX_CELLS_PER_TASK))
     return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
 
 

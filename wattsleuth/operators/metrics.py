@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattsleuth.operators.accounts import per_account
 from wattsleuth.operators.selection import label
 
 # Probabilities are compared at this precision, which leaves at most 1,000,001 distinct values.
 PROBABILITY_DECIMALS = 6
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))
+BUDGET_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
@@ -181,3 +183,48 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.try_divide(pairs_won, F.sum(hits) * F.sum(normal)).alias("roc_auc"),
         F.try_divide(F.sum(hits * tp / F.col("flagged")), F.sum(hits)).alias("average_precision"),
     )
+
+
+def probability_calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of probability, what the model promises against the violations that are found.
+
+    A class-balanced model overstates its probabilities; this shows by how much.
+    """
+    level = F.round("probability", PROBABILITY_DECIMALS)
+    band = F.least(F.floor(level * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("band_start")).agg(
+        F.count("*").alias("row_count"),
+        F.sum(label()).alias("violations"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(label()).alias("violation_share"),
+    )
+
+
+def inspection_gains(scored: DataFrame, percents: Sequence[int] = BUDGET_PERCENTS) -> DataFrame:
+    """The violators found by visiting only the given percentages of accounts, most suspect first.
+
+    Where a budget ends among equally suspect accounts, they count by the share of them visited.
+    `lift` compares the result with visiting as many accounts at random.
+    """
+    suspects = per_account(scored, probability=F.max("probability"), inspected=F.max(label()))
+    ranked = Window.orderBy(F.desc("level"))
+    levels = _probability_levels(suspects).withColumns(
+        {
+            "ahead": F.sum("rows").over(ranked) - F.col("rows"),
+            "accounts": F.sum("rows").over(Window.partitionBy()),
+        }
+    )
+    visits = F.ceil(F.col("accounts") * F.col("budget_percent") / 100)
+    left_over = F.greatest(F.col("visits") - F.col("ahead"), F.lit(0))
+    found = F.sum(F.col("hits") * F.least(left_over / F.col("rows"), F.lit(1)))
+    share_found = F.try_divide(found, F.sum("hits"))
+    return (
+        levels.withColumn("budget_percent", F.explode(F.lit(list(percents))))
+        .withColumn("visits", visits)
+        .groupBy("budget_percent", "visits")
+        .agg(
+            found.alias("violators_found"),
+            share_found.alias("share_found"),
+            (share_found * F.try_divide(F.sum("rows"), "visits")).alias("lift"),
+        )
+    )

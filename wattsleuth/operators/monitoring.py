@@ -17,6 +17,8 @@ OFFICE_MONTH = ("office_code", "period")
 QUANTILE_ACCURACY = 5_000
 # Sketches of 2^14 registers count distinct accounts with a standard error of 0.8%.
 SKETCH_BITS = 14
+# Sums of consumption are compared to the watt-hour.
+KWH_DECIMALS = 3
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -119,3 +121,30 @@ def monthly_totals(readings: DataFrame) -> DataFrame:
             total_violations().alias("violations"),
         )
     )
+
+
+def overlap_conflicts(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per month, how many accounts two extracts share, and for how many of them they disagree.
+
+    This is what merging the later extract into the history would change.
+    """
+
+    def summary(readings: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(
+            F.count("*").alias("rows"),
+            F.round(F.sum("kwh_total"), KWH_DECIMALS).alias("kwh"),
+            total_violations().alias("violations"),
+        )
+        dated = readings.where(has_key(ACCOUNT_MONTH))
+        return dated.groupBy(*ACCOUNT_MONTH).agg(figures.alias(name))
+
+    def differing(figure: str) -> Column:
+        is_same = F.col("earlier")[figure].eqNullSafe(F.col("later")[figure])
+        return F.count_if(~is_same).alias(f"{figure}_differ")
+
+    return (
+        summary(earlier, "earlier")
+        .join(summary(later, "later"), list(ACCOUNT_MONTH))
+        .groupBy("period")
+        .agg(F.count("*").alias("shared_accounts"), *map(differing, ("rows", "kwh", "violations")))
+    )

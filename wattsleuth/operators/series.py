@@ -107,7 +107,7 @@ class Series:
         return replace(self, sliced=self.sliced.withColumns(columns), added=(*self.added, *columns))
 
     def with_totals(self, **aggregates: Column) -> "Series":
-        """Add aggregates over all rows of the key. They can use input columns and earlier totals."""
+        """Add aggregates over all rows of the key, of input columns and of earlier totals."""
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         series = self.with_columns(**{name: agg.over(whole) for name, agg in aggregates.items()})
         if self.heavy is None or not aggregates:
@@ -123,7 +123,7 @@ class Series:
         return replace(series, sliced=sliced.drop("_totals"), heavy=heavy.drop("_totals"))
 
     def with_running(self, **totals: Running) -> "Series":
-        """Add aggregates over each row and all before it. They can use input columns and totals."""
+        """Add aggregates over each row and all before it, of input columns and of totals."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
         within_slice = {
             name: total.aggregate(F.when(~F.col("_is_copy"), total.value)).over(so_far)
@@ -211,14 +211,23 @@ def _with_zone(
     Zone 3n is the inside of slice n. Zone 3n+1 is its end and zone 3n+2 the start of slice n+1;
     rows in those two go to both slices.
     """
-    longest = pc.max(pc.list_value_length(bounds["_bounds"])).as_py()
-    table = F.broadcast(rows.sparkSession.createDataFrame(bounds))
-    zone, is_cut = F.col("_zone"), F.col("_bounds").isNotNull()
-    zoned = rows.join(table, list(key), "left").withColumns(
-        {"_zone": F.lit(0), "_is_cut": is_cut, "_position": F.when(is_cut, _position(order))}
+    spark, lists = rows.sparkSession, bounds["_bounds"].combine_chunks()
+    # All bounds form one constant, and rows get only their key's stretch of it. A joined list
+    # could be copied for every row.
+    flat = pa.ListArray.from_arrays([0, len(lists.values)], lists.values)
+    constant = spark.createDataFrame(pa.table({"bounds": flat})).scalar()
+    stretches = bounds.drop("_bounds").append_column("_from", lists.offsets[:-1])
+    stretches = spark.createDataFrame(stretches.append_column("_to", lists.offsets[1:]))
+
+    is_cut, reached = F.col("_from").isNotNull(), F.col("_reached")
+    searching = rows.join(F.broadcast(stretches), list(key), "left").withColumns(
+        {"_reached": F.col("_from"), "_position": F.when(is_cut, _position(order))}
     )
-    for bit in reversed(range(longest.bit_length())):
-        further = zone + (1 << bit)
-        reached = F.get("_bounds", further - 1) <= F.col("_position")
-        zoned = zoned.withColumn("_zone", F.when(reached, further).otherwise(zone))
-    return zoned.drop("_bounds", "_position")
+    for bit in reversed(range(pc.max(lists.value_lengths()).as_py().bit_length())):
+        further = F.least(reached + (1 << bit), "_to")
+        is_behind = F.element_at(constant, F.col("_next")) <= F.col("_position")
+        searching = searching.withColumn("_next", further).withColumn(
+            "_reached", F.when(is_behind, F.col("_next")).otherwise(reached)
+        )
+    zone = F.coalesce(reached - F.col("_from"), F.lit(0))
+    return searching.select(*rows.columns, zone.alias("_zone"), is_cut.alias("_is_cut"))

@@ -12,7 +12,7 @@ from wattsleuth.sources import files, scratch
 
 # The most pieces that a table's heavy keys are cut into. It bounds every table that describes
 # those keys, whatever the size of the data.
-MAX_SLICES = 65_536
+MAX_SLICES = 262_144
 PROBES_PER_SLICE = 256
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 

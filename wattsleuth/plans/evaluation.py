@@ -9,7 +9,7 @@ from wattsleuth.models import sensitivity
 from wattsleuth.models.store import load_model
 from wattsleuth.operators import inspections, metrics, selection
 from wattsleuth.operators.cohort import cohort_features
-from wattsleuth.operators.features import basic_features
+from wattsleuth.operators.features import basic_features, unlabelled_features
 from wattsleuth.operators.monitoring import OFFICE_MONTH
 from wattsleuth.operators.skew import has_key
 from wattsleuth.plans import inputs
@@ -93,3 +93,15 @@ def history_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir, EXTENDED_FOREST)
     recent = inputs.readings(spark, data_dir, "recent_readings")
     return sensitivity.history_cut_effect(recent, model, SCORING_MONTHS)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the three-feature forest's probabilities compare with the pilot's violation shares."""
+    return metrics.probability_calibration(inputs.scored_pilot(spark, data_dir))
+
+
+def inspection_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pilot's violators that each inspection budget finds, with accounts ranked label-free."""
+    model = load_model(spark, data_dir, BASIC_FOREST)
+    pilot = inputs.readings(spark, data_dir, "pilot_readings")
+    return metrics.inspection_gains(model.score(unlabelled_features(pilot)))

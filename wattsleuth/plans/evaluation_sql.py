@@ -119,12 +119,14 @@ FROM (
 )
 """
 
+PILOT_BY_SPIKES = sql.scored(sql.unlabelled(sql.PILOT), "basic_forest", sql.BASIC)
+
 SPIKE_STAND_IN_AGREEMENT = f"""
 SELECT history.inspected AS actual, history.predicted AS with_history,
        spikes.predicted AS with_spikes, count(*) AS row_count,
        count(*) / (SELECT count(*) FROM pilot_readings) AS row_share
 FROM {SCORED_PILOT} history
-JOIN {sql.scored(sql.unlabelled(sql.PILOT), "basic_forest", sql.BASIC)} spikes USING (row_no)
+JOIN {PILOT_BY_SPIKES} spikes USING (row_no)
 GROUP BY 1, 2, 3
 """
 
@@ -138,3 +140,27 @@ FROM {SCORED_RANGE} cut
 JOIN {sql.scored(RANGE_WITH_FULL_HISTORY, "extended_forest", sql.EXTENDED)} whole USING (row_no)
 GROUP BY cut.period
 """
+
+PROBABILITY_CALIBRATION = f"""
+SELECT least(floor(round(probability, 6) * 10), 9) / 10 AS band_start, count(*) AS row_count,
+       {VIOLATIONS} AS violations, avg(probability) AS mean_probability,
+       avg(inspected) AS violation_share
+FROM {SCORED_PILOT} GROUP BY band_start
+"""
+
+INSPECTION_GAINS = f"""
+WITH suspects AS (
+    SELECT round(max(probability), 6) AS level, max(inspected) AS violator
+    FROM {PILOT_BY_SPIKES} WHERE ca IS NOT NULL GROUP BY ca
+), queue AS (
+    SELECT row_number() OVER (ORDER BY level DESC) AS turn, count(*) OVER () AS accounts,
+           avg(violator) OVER (PARTITION BY level) AS chance
+    FROM suspects
+)
+SELECT budget_percent, ceil(accounts * budget_percent / 100)::BIGINT AS visits,
+       sum(chance) FILTER (100 * (turn - 1) < accounts * budget_percent) AS violators_found,
+       violators_found / nullif(sum(chance), 0) AS share_found,
+       share_found * accounts / visits AS lift
+FROM (SELECT *, unnest([1, 2, 5, 10, 20, 50, 100]) AS budget_percent FROM queue)
+GROUP BY budget_percent, accounts
+"""

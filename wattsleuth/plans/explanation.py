@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsleuth.jobs import explanation
-from wattsleuth.models import explain
+from wattsleuth.models import explain, sensitivity
 from wattsleuth.models.catalogue import Catalogue
 from wattsleuth.operators.features import unlabelled_features
-from wattsleuth.plans.inputs import BASIC_FOREST, EXTENDED_FOREST, readings, training_range
+from wattsleuth.plans.inputs import (
+    BASIC_FOREST,
+    EXTENDED_FOREST,
+    readings,
+    scoring_range,
+    training_range,
+)
 from wattsleuth.schema import with_older_names
 from wattsleuth.sources import exports, scratch, versions
 
@@ -57,3 +63,9 @@ def flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_older_names(
         reasons.select("row_no", "ca", "probability", "baseline", *credits, "main_feature")
     )
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F1 that the seven-feature forest loses on the later months without each feature."""
+    forest = Catalogue.read(spark, data_dir).model(EXTENDED_FOREST)
+    return sensitivity.permutation_importance(scoring_range(spark, data_dir), forest)

@@ -110,7 +110,7 @@ ROOTS = """(
 
 
 def visits(rows: str, model: str, features: str) -> str:
-    """One row per distinct list of `inputs` and node that it passes, with the step that led there."""
+    """One row per distinct list of `inputs` and node on its way, with the step to that node."""
     return f"""(
         WITH RECURSIVE nodes AS (
             SELECT *, w1 / (w0 + w1) AS share FROM tree_nodes WHERE model_name = '{model}'
@@ -131,9 +131,9 @@ def visits(rows: str, model: str, features: str) -> str:
 def scored(rows: str, model: str, features: str) -> str:
     return f"""(
         SELECT r.*, probability, predicted FROM {rows} r JOIN (
-            SELECT inputs, avg(share) AS probability,
-                   if(model_kind = 'forest', probability > 0.5,
-                      base_margin + sum(leaf_value) > 0)::INTEGER AS predicted
+            SELECT inputs, base_margin + sum(leaf_value) AS margin,
+                   if(model_kind = 'forest', avg(share), 1 / (1 + exp(-margin))) AS probability,
+                   if(model_kind = 'forest', probability > 0.5, margin > 0)::INTEGER AS predicted
             FROM {visits(rows, model, features)} JOIN saved_models USING (model_name)
             WHERE feature_index < 0 GROUP BY inputs, model_kind, base_margin
         ) ON inputs = [{features}]::DOUBLE[])"""

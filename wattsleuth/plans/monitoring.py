@@ -21,3 +21,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated accounts and violating accounts per month, per year and overall."""
     return monitoring.approx_account_counts(readings(spark, data_dir))
+
+
+def overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the accounts on which the training extract and the later extract disagree."""
+    recent = readings(spark, data_dir, "recent_readings")
+    return monitoring.overlap_conflicts(readings(spark, data_dir), recent)

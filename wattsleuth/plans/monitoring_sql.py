@@ -1,5 +1,6 @@
 """What the queries in `monitoring` return, in DuckDB SQL. The estimates have none."""
 
+from wattsleuth.plans import inputs_sql as sql
 from wattsleuth.plans.inputs_sql import EXTENDED, SCORING_RANGE, TRAINING_RANGE
 
 FEATURE_DRIFT = f"""
@@ -23,3 +24,16 @@ FROM (
     FROM long WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
 ) GROUP BY feature
 """
+
+ACCOUNT_MONTHS = f"""
+SELECT ca, period, count(*) AS n, round(sum(kwh_total), 3) AS kwh, {sql.VIOLATIONS} AS violations
+"""
+
+OVERLAP_CONFLICTS = f"""
+SELECT period, count(*) AS shared_accounts, count(*) FILTER (a.n <> b.n) AS rows_differ,
+       count(*) FILTER (a.kwh IS DISTINCT FROM b.kwh) AS kwh_differ,
+       count(*) FILTER (a.violations <> b.violations) AS violations_differ
+FROM ({ACCOUNT_MONTHS} FROM {sql.READINGS} GROUP BY ca, period) a
+JOIN ({ACCOUNT_MONTHS} FROM {sql.RECENT} GROUP BY ca, period) b USING (ca, period)
+GROUP BY period
+"""

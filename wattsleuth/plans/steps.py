@@ -8,14 +8,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsleuth.functions import periods, usage
+from wattsleuth.functions import numbers, periods, usage
+from wattsleuth.models.store import load_model
 from wattsleuth.operators import accounts, cohort, features, inspections, metrics, selection
 from wattsleuth.operators.accounts import ACCOUNT, FILE_ORDER, MONTH_ORDER
 from wattsleuth.operators.series import Series
 from wattsleuth.plans import inputs
 from wattsleuth.plans.inputs import readings
 from wattsleuth.schema import TOTAL_FEATURES
-from wattsleuth.sources import exports, scratch
+from wattsleuth.sources import exports, extracts, scratch
+
+
+def parse_period_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that boosted training sees: rows with a malformed period are set aside first."""
+    text = F.col("period_text")
+    kept = readings(spark, data_dir, "legacy_readings").where(~periods.is_malformed_period(text))
+    return kept.select("row_no", periods.parse_period_strict(text).alias("period"))
+
+
+def format_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of the later extract as exports write it."""
+    written = periods.format_period(F.col("period")).alias("period")
+    return readings(spark, data_dir, "recent_readings").select("row_no", written)
+
+
+def integer_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of an account key in the raw extracts, and the account that it is read as."""
+    lines = extracts.load_lines(spark, inputs.table_path(data_dir, "extract_lines"))
+    data_lines = extracts.match_headers(lines).where("is_data")
+    spellings = data_lines.select(F.col("ca").alias("key_text")).distinct()
+    return spellings.withColumn("ca", numbers.integer_key(F.col("key_text")))
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +143,13 @@ def cohort_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.cohort_accounts(readings(spark, data_dir))
 
 
+def score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved boosted model's probability for every pilot reading, in the cohort or not."""
+    model = load_model(spark, data_dir, inputs.COHORT_BOOSTER)
+    scored = model.score(features.basic_features(readings(spark, data_dir, "pilot_readings")))
+    return scored.select("row_no", "probability", "predicted")
+
+
 def attach_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores that were stored by `row_no` alone, given back their account, month and district."""
     scored = inputs.scored_pilot(spark, data_dir)
@@ -150,7 +179,9 @@ def f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly_counts(spark, data_dir).select("period", metrics.f1_score().alias("f1"))
 
 
-def _nearby(rows: DataFrame, order: Sequence[str], **steps: Callable[[Series], Column]) -> DataFrame:
+def _nearby(
+    rows: DataFrame, order: Sequence[str], **steps: Callable[[Series], Column]
+) -> DataFrame:
     series = Series.of(rows, ACCOUNT, order, reach=features.WIDTH)
     derived = series.with_columns(**{name: step(series) for name, step in steps.items()})
     return derived.rows().select("row_no", "ca", *steps)

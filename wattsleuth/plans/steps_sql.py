@@ -2,6 +2,7 @@
 
 from wattsleuth.plans import inputs_sql as sql
 from wattsleuth.plans.evaluation_sql import CONFUSION, F1, RECALL, SHARE_RIGHT
+from wattsleuth.plans.extracts_sql import PARSED_LINES
 from wattsleuth.plans.inputs_sql import READINGS, SCORED_PILOT, VIOLATIONS
 
 
@@ -14,6 +15,15 @@ def _per_reading(rows: str, **values: str) -> str:
     """
 
 
+PARSE_PERIOD_STRICT = f"""
+SELECT row_no, period FROM {sql.LEGACY}
+WHERE period IS NOT NULL OR coalesce(trim(period_text, ' '), '') = ''
+"""
+
+FORMAT_PERIOD = f"SELECT row_no, {sql.YYYYMM} AS period FROM {sql.RECENT}"
+
+INTEGER_KEY = f"SELECT DISTINCT key_text, ca FROM {PARSED_LINES} WHERE is_data"
+
 FILTER_PERIOD = f"""
 SELECT row_no, ca, period, kwh_total, inspected FROM {sql.RECENT} WHERE {sql.SCORING_MONTHS}
 """
@@ -82,6 +92,11 @@ SELECT ca, {VIOLATIONS} AS violations FROM readings WHERE ca IS NOT NULL
 GROUP BY ca HAVING violations BETWEEN 1 AND 7
 """
 
+SCORE = f"""
+SELECT row_no, probability, predicted
+FROM {sql.scored(sql.basic(sql.PILOT), "cohort_booster", sql.BASIC)}
+"""
+
 ATTACH_IDENTIFIERS = f"SELECT row_no, probability, predicted, ca, period, trsg FROM {SCORED_PILOT}"
 
 PREDICTION_TABLE = f"""

@@ -33,11 +33,12 @@ PREDICTIONS = "predictions"
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a prediction export, how it writes months, and the order of its rows."""
+    """An export's columns, how it writes months, its row order and its subfolders."""
 
     header: str
     period_as_date: bool = False
     order: tuple[str, ...] = ()
+    apart_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -53,6 +54,7 @@ LABELLED = Layout(
     "KWH_TOT,kwh_mean_6months,violation_count_6months,trsg,INSkey,period2,Actual,Predicted"
 )
 UNLABELLED = Layout("trsg,INSkey,period2,KWH_TOT,Predicted,mru")
+PER_FILE = Layout(UNLABELLED.header, order=("file_name", "line_no"), apart_by=("file_name",))
 DATED = Layout(
     "trsg,ca,installation,mru,kwh_total,period,Actual,Predicted", order=("ca", "period", "row_no")
 )
@@ -81,13 +83,12 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
     rows.write.options(**CSV_FORMAT, emptyValue="").partitionBy(*apart_by).csv(path)
 
 
-def write_predictions(
-    scored: DataFrame, layout: Layout, folder: str, apart_by: Sequence[str] = ()
-) -> None:
+def write_predictions(scored: DataFrame, layout: Layout, folder: str) -> None:
     """Write the export into the `folder` of a new output version (see `versions.replacing`)."""
     if layout.order:
         scored = scored.orderBy(*map(F.asc_nulls_last, layout.order))
-    write_csv(prediction_table(scored, layout, apart_by), f"{folder}/{PREDICTIONS}", apart_by)
+    table = prediction_table(scored, layout, keep=layout.apart_by)
+    write_csv(table, f"{folder}/{PREDICTIONS}", layout.apart_by)
 
 
 def replace_predictions(scored: DataFrame, layout: Layout, output_path: str) -> str:

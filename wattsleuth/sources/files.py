@@ -31,12 +31,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a Parquet file or a folder of them, going by the file names."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Whether `path` is a Parquet file or table, partitioned or not, going by the file names."""
+    if path.rstrip("/").endswith(".parquet") or any_match(spark, f"{path}/*.parquet"):
         return True
-    file_system, pattern = locate(spark, f"{path}/*.parquet")
-    return bool(file_system.globStatus(pattern))
+    partitions = f"{path}/*=*"
+    return any_match(spark, partitions) and is_parquet(spark, partitions)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -2,32 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsleuth.functions.numbers import finite
 from wattsleuth.functions.periods import format_period, parse_period
 from wattsleuth.operators.series import Running, Series
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import READING_TYPES, REQUIRED_FIELDS, current_name
-from wattsleuth.sources import extracts, files, scratch
+from wattsleuth.sources import extracts, files, scratch, versions
+
+# Where a job that produces readings puts them within its output.
+READINGS_TABLE = "readings.parquet"
+LINE_ORDER = ("file_name", "line_no")
 
 
 def load_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """The readings in a semicolon file with a header, a folder of such files, or a Parquet table.
 
-    Columns are found by name. A missing path is an error, and so is a missing key, period or
-    consumption column, a missing label column if `labelled`, and a line with too many fields.
+    The output path of an ingest or of a history export is such a table. Columns are found by name.
+    A missing path is an error, and so is a missing key, period or consumption column, a missing
+    label column if `labelled`, and a line with too many fields.
     """
     files.require(spark, path, "readings")
+    if versions.has_versions(spark, path):
+        path = f"{versions.current(spark, path).folder}/{READINGS_TABLE}"
     if files.is_parquet(spark, path):
-        return typed_readings(spark.read.parquet(path), labelled)
-
-    lines = extracts.number_lines(spark.read.text(path))
-    headers = extracts.file_headers(lines, _required(labelled))
-    matched = scratch.materialize(extracts.match_headers(lines, headers).drop("line_text"))
-    extracts.refuse_files(matched, ["missing_column", "too_many_fields"])
-    typed = extracts.read_readings(matched, keep_period_text=True)
-    return scratch.materialize(number_rows(typed, ["file_name", "line_no"]).select(*READING_TYPES))
+        table = spark.read.parquet(path)
+    else:
+        lines = extracts.number_lines(spark.read.text(path))
+        matched = extracts.match_headers(lines, extracts.file_headers(lines, _required(labelled)))
+        extracts.refuse_files(matched, ["missing_column", "too_many_fields"])
+        table = scratch.materialize(extracts.read_readings(matched, keep_period_text=True))
+    if "row_no" not in table.columns and set(LINE_ORDER) <= set(table.columns):
+        table = _chain_files(table)
+    return typed_readings(table, labelled)
 
 
 def typed_readings(table: DataFrame, labelled: bool = True) -> DataFrame:
@@ -41,20 +50,38 @@ def typed_readings(table: DataFrame, labelled: bool = True) -> DataFrame:
         raise extracts.RefusedExtract(f"the readings lack these columns: {', '.join(missing)}")
 
     columns = {name: F.col(name) if name in types else F.lit(None) for name in READING_TYPES}
-    if types["period"] == "date":
-        columns["period_text"] = format_period(F.col("period"))
-    else:
+    if types["period"] != "date":
         columns["period_text"] = F.col("period").cast("string")
         columns["period"] = parse_period(columns["period_text"])
+    elif "period_text" not in types:
+        columns["period_text"] = format_period(F.col("period"))
     columns["kwh_total"] = finite(F.col("kwh_total").cast("double"))
     return table.select(*(columns[n].cast(kind).alias(n) for n, kind in READING_TYPES.items()))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Set `row_no` to each row's place in the whole table, from 1, in the given unique order."""
+    counted = _running_total(rows, order, F.lit(1))
+    return counted.withColumn("row_no", F.col("_total")).drop("_total")
+
+
+def _chain_files(rows: DataFrame) -> DataFrame:
+    """Give the lines of several files one `row_no`, as if the files followed each other by name.
+
+    Only a summary per file is ordered, so the rows themselves need no sort.
+    """
+    first, last = F.min("line_no"), F.max("line_no")
+    spans = rows.groupBy("file_name").agg((last - first + 1).alias("span"), last.alias("last"))
+    ends = _running_total(scratch.materialize(spans), ["file_name"], F.col("span"))
+    offsets = ends.select("file_name", (F.col("_total") - F.col("last")).alias("_offset"))
+    placed = Lookup(offsets, ["file_name"]).join(rows, identity=["line_no"])
+    return placed.withColumn("row_no", F.col("line_no") + F.col("_offset")).drop("_offset")
+
+
+def _running_total(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
+    """Add `_total`, the sum of `value` up to each row of the whole table."""
     table = Series.of(rows.withColumn("_table", F.lit("all")), ["_table"], order)
-    numbered = table.with_running(_place=Running.count_if(F.lit(True))).rows()
-    return numbered.withColumn("row_no", F.col("_place")).drop("_table", "_place")
+    return table.with_running(_total=Running.sum(value)).rows().drop("_table")
 
 
 def _required(labelled: bool) -> tuple[str, ...]:

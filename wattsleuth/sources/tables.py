@@ -108,7 +108,8 @@ class KeyedTable(BatchTable):
             self._write(changes, batch, is_snapshot=not earlier)
             return
         snapshot, pending = self._layers(earlier)
-        merged = self._overlay(snapshot, pending.unionByName(scratch.materialize(changes)))
+        pending = pending.unionByName(scratch.materialize(changes))
+        merged = self._overlay(snapshot, pending, keys_recur=True)
         self._write(merged.where(~F.col("_deleted")), batch, is_snapshot=True)
 
     def read(
@@ -135,7 +136,7 @@ class KeyedTable(BatchTable):
         folders = [batch.folder for batch in batches]
         return self._scan(folders[-1:]), self._scan(folders[:-1])
 
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame, keys_recur: bool = True) -> DataFrame:
+    def _overlay(self, snapshot: DataFrame, changes: DataFrame, keys_recur: bool) -> DataFrame:
         """Each key's newest row. If the changes are few, the snapshot is not shuffled at all."""
         untouched = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
         if keys_recur:

@@ -45,6 +45,11 @@ def current(spark: SparkSession, path: str, what: str = "output") -> Version:
     return version
 
 
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a job's output. This stays cheap on a folder of a million other files."""
+    return files.any_match(spark, f"{path}/v[0-9]*-*/{MARKER}")
+
+
 def next_number(spark: SparkSession, path: str) -> int:
     version = latest(spark, path)
     return 0 if version is None else version.number + 1

@@ -16,7 +16,7 @@ from wattsleuth.sources.readings import load_readings
 from wattsleuth.sources.tables import AppendTable, KeyedTable
 from wattsleuth.streaming.batches import await_all, reading_stream
 from wattsleuth.streaming.ingest import ExtractIngest
-from wattsleuth.streaming.retraining import LatestModel, retrain
+from wattsleuth.streaming.retraining import MAX_F1_DROP, LatestModel, retrain
 from wattsleuth.streaming.scoring import DetectionRates, LabelledScoring
 from wattsleuth.streaming.totals import AccountProfiles, CohortMembers, MonthlyTotals
 
@@ -100,12 +100,12 @@ def retrain_on_stream(
     table_path: str,
     learner: Learner = BALANCED_FOREST,
     min_new_results: int = 1,
+    max_f1_drop: float = MAX_F1_DROP,
 ) -> JobResult:
     """Replace the model with one trained on an extract and on what a scoring stream has seen."""
     stream = LabelledScoring(spark, table_path, LatestModel(spark, model_path).score)
     matrix = basic_matrix(load_readings(spark, input_path))
-    replaced = retrain(matrix, stream.predictions, model_path, learner, min_new_results)
-    report = {"replaced": replaced, **store.model_card(spark, model_path)}
+    report = retrain(matrix, stream.predictions, model_path, learner, min_new_results, max_f1_drop)
     return JobResult(None, report, store.model_folder(spark, model_path))
 
 

@@ -9,12 +9,15 @@ honest record of every model version.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsleuth.models import store
+from wattsleuth.models import experiments, store
 from wattsleuth.models.training import BALANCED_FOREST, Learner, fit
 from wattsleuth.schema import BASIC_FEATURES
 from wattsleuth.sources import versions
 from wattsleuth.sources.tables import AppendTable
 
+MAX_F1_DROP = 0.02
+HOLD_OUT_ONE_IN = 5
+
 
 class LatestModel:
     """Scores with whichever model is saved at a path, and notes its `model_version` on each row."""
@@ -36,21 +39,38 @@ def retrain(
     model_path: str,
     learner: Learner = BALANCED_FOREST,
     min_new_results: int = 1,
-) -> bool:
+    max_f1_drop: float = MAX_F1_DROP,
+) -> dict:
     """Fit on a base training `matrix` and the results streamed so far, and replace the model.
 
-    A saved model is kept until `min_new_results` rows have come in since its fit, so this can be
-    run on any schedule, and again after a stop. Tells whether a model was saved.
+    Nothing is fitted until `min_new_results` rows have come in since the saved model's fit, so
+    this can be run on any schedule, and again after a stop. A fifth of those rows is held out, and
+    the saved model stays if the new one's F1 on them is clearly more than `max_f1_drop` lower.
+    They are trained on the next time. The answer tells what was decided, and on which figures.
     """
     spark = matrix.sparkSession
     columns = ["row_no", *BASIC_FEATURES, "inspected"]
-    rows, results = matrix.select(*columns), 0
-    if predictions.exists():
-        streamed = predictions.read().select(*columns)
-        rows, results = rows.unionByName(streamed), streamed.count()
-    card = store.model_card(spark, model_path)
-    if card and results - card.get("streamed_results", 0) < min_new_results:
-        return False
-    model = fit(rows, BASIC_FEATURES, learner)
-    store.save_model(spark, model, model_path, learner=learner, streamed_results=results)
-    return True
+    base = matrix.select(*columns)
+    streamed = predictions.read().select(*columns) if predictions.exists() else base.limit(0)
+    seen_up_to = store.model_card(spark, model_path).get("last_row_no")
+    is_new = F.lit(True) if seen_up_to is None else F.col("row_no") > seen_up_to
+    new_results, last_row_no = streamed.agg(F.count_if(is_new), F.max("row_no")).first()
+    figures = {"new_results": new_results, "last_row_no": last_row_no}
+
+    has_model = versions.latest(spark, model_path) is not None
+    if has_model and new_results < min_new_results:
+        return {"replaced": False, **figures}
+    ticket = F.xxhash64(F.lit(learner.seed), "row_no")
+    is_test = is_new & (F.pmod(ticket, F.lit(HOLD_OUT_ONE_IN)) == 0)
+    challenger = fit(base.unionByName(streamed.where(~is_test)), BASIC_FEATURES, learner)
+    if has_model:
+        models = {"saved_f1": store.load_model(spark, model_path), "new_f1": challenger}
+        board = experiments.compare_models(streamed.where(is_test), models)
+        entries = board.collect()
+        figures.update({entry.model_name: entry.f1 for entry in entries})
+        # About two standard errors, so that a small holdout can't keep a model out by chance.
+        noise = max(1, entries[0].tp + entries[0].fn) ** -0.5
+        if figures["saved_f1"] - figures["new_f1"] > max_f1_drop + noise:
+            return {"replaced": False, **figures}
+    store.save_model(spark, challenger, model_path, learner=learner, **figures)
+    return {"replaced": True, **figures}

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # The JVM only interprets longer methods, which is slower than Spark's unfused operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a window hold a slice of the default size in memory.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
 }
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,7 +171,8 @@ def train_period(
     card, folder = store.model_card(spark, model_path), store.model_folder(spark, model_path)
     report = {**card["training"], "tree_count": card["tree_count"]}
     log.info("%s: %s", folder, report)
-    return JobResult(spark.createDataFrame([report], TRAINING_REPORT_SCHEMA), report, folder)
+    table = spark.createDataFrame(pa.Table.from_pylist([report]), TRAINING_REPORT_SCHEMA)
+    return JobResult(table, report, folder)
 
 
 def _holdout_experiment(

@@ -122,16 +122,21 @@ def extended_features(readings: DataFrame, width: int = WIDTH) -> DataFrame:
             kwh_mean_6months=rolling_mean(series, width),
             violation_count_6months=recent_violations(series, width),
             prior_violations=prior_violations(series, width),
-            kwh_prev_next_diff_ratio=neighbour_ratio(previous_usage(series), next_usage(series)),
+            kwh_prev=previous_usage(series),
+            kwh_next=next_usage(series),
         )
+        # Aggregates of bare columns let Spark compute these totals in the same pass as the frames.
         .with_totals(
-            violation_count=accounts.total_violations(),
+            violation_count=F.sum("inspected"),
             month_counts=accounts.month_counts(),
             kwh_mean=accounts.usage_mean(),
             **accounts.usage_extremes(),
         )
         .with_totals(**accounts.high_and_low_usage())
-        .with_columns(**accounts.usage_ratios())
+        .with_columns(
+            **accounts.usage_ratios(),
+            kwh_prev_next_diff_ratio=neighbour_ratio(F.col("kwh_prev"), F.col("kwh_next")),
+        )
     )
     return fill_missing(series.rows(), [*ALL_FEATURES, "prior_violations", "inspected"])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from wattsleuth.operators.skew import has_key
 from wattsleuth.sources import scratch
 
 OFFICE_MONTH = ("office_code", "period")
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 5_000
+# At this size a quantile's rank is within 0.04% of the rows, 99 times in 100.
+KLL_SIZE = 8_192
+MERGE_GROUPS = 512
 # Sketches of 2^14 registers count distinct accounts with a standard error of 0.8%.
 SKETCH_BITS = 14
 # Sums of consumption are compared to the watt-hour.
@@ -54,7 +56,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[st
         )
         .with_running(**{f"{side}_so_far": Running.sum(F.col(side)) for side in sides})
     )
-    return (
+    drift = (
         series.rows()
         .groupBy("feature")
         .agg(
@@ -63,23 +65,29 @@ def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[st
             F.max(F.abs(share_so_far("train") - share_so_far("score"))).alias("ks_distance"),
         )
     )
+    every_feature = training.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
+    return every_feature.join(drift, "feature", "left")
 
 
 def approx_feature_quantiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Percentiles 1 to 99 of each feature, from mergeable summaries built in one pass."""
-    shares = F.array(*(F.lit(percent / 100) for percent in range(1, 100)))
-    summary = rows.agg(
-        F.count("*").alias("row_count"),
-        *(
-            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias(name)
-            for name in features
-        ),
+    """Percentiles 1 to 99 of each feature, from KLL sketches built in one pass.
+
+    The tasks' sketches are merged in two steps, so that no one task has to read them all.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group")
+    sketches = (F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in features)
+    merged = (
+        rows.select(group, *(F.col(name).cast("double") for name in features))
+        .groupBy("group")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .unpivot("row_count", list(features), "feature", "part")
+        .groupBy("feature")
+        .agg(F.sum("row_count").alias("row_count"), F.kll_merge_agg_double("part").alias("sketch"))
     )
-    values = summary.unpivot("row_count", list(features), "feature", "values").select(
-        "feature", "row_count", F.posexplode("values").alias("position", "feature_value")
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit(np.arange(1, 100) / 100))
+    return merged.select("*", F.posexplode(values).alias("position", "feature_value")).select(
+        "feature", (F.col("position") + 1).alias("percentile_no"), "feature_value", "row_count"
     )
-    percentile_no = (F.col("position") + 1).alias("percentile_no")
-    return values.select("feature", percentile_no, "feature_value", "row_count")
 
 
 def approx_account_counts(readings: DataFrame) -> DataFrame:

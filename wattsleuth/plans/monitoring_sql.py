@@ -13,16 +13,16 @@ WITH long AS (
 )
 SELECT feature, avg(x) FILTER (trains) AS train_mean, avg(x) FILTER (NOT trains) AS score_mean,
        stddev_pop(x) FILTER (trains) AS train_deviation,
-       stddev_pop(x) FILTER (NOT trains) AS score_deviation,
-       max(abs(train_share - score_share)) AS ks_distance
-FROM (
-    SELECT *,
-           count(*) FILTER (trains) OVER so_far
-               / nullif(count(*) FILTER (trains) OVER whole, 0) AS train_share,
-           count(*) FILTER (NOT trains) OVER so_far
-               / nullif(count(*) FILTER (NOT trains) OVER whole, 0) AS score_share
-    FROM long WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
-) GROUP BY feature
+       stddev_pop(x) FILTER (NOT trains) AS score_deviation, max(gap) AS ks_distance
+FROM long JOIN (
+    SELECT feature, x, abs(sum(train) OVER so_far / nullif(sum(train) OVER whole, 0)
+                           - sum(score) OVER so_far / nullif(sum(score) OVER whole, 0)) AS gap
+    FROM (SELECT feature, x, count_if(trains) AS train, count_if(NOT trains) AS score
+          FROM long GROUP BY feature, x)
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+) USING (feature, x)
+RIGHT JOIN (SELECT unnest(string_split('{EXTENDED}', ', ')) AS feature) USING (feature)
+GROUP BY feature
 """
 
 ACCOUNT_MONTHS = f"""

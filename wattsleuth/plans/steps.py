@@ -16,7 +16,7 @@ from wattsleuth.operators.series import Series
 from wattsleuth.plans import inputs
 from wattsleuth.plans.inputs import readings
 from wattsleuth.schema import TOTAL_FEATURES
-from wattsleuth.sources import exports, extracts, scratch
+from wattsleuth.sources import exports, extracts
 
 
 def parse_period_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +151,9 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores that were stored by `row_no` alone, given back their account, month and district."""
-    scored = inputs.scored_pilot(spark, data_dir)
-    stored = scratch.materialize(scored.select("row_no", "probability", "predicted"))
+    """The bare result of `score`, with each reading's account, month and district looked up."""
     pilot = readings(spark, data_dir, "pilot_readings")
-    return inspections.attach_identifiers(stored, pilot, ["ca", "period", "trsg"])
+    return inspections.attach_identifiers(score(spark, data_dir), pilot, ["ca", "period", "trsg"])
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:

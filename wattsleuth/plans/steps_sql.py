@@ -92,12 +92,11 @@ SELECT ca, {VIOLATIONS} AS violations FROM readings WHERE ca IS NOT NULL
 GROUP BY ca HAVING violations BETWEEN 1 AND 7
 """
 
-SCORE = f"""
-SELECT row_no, probability, predicted
-FROM {sql.scored(sql.basic(sql.PILOT), "cohort_booster", sql.BASIC)}
-"""
+BOOSTED_PILOT = sql.scored(sql.basic(sql.PILOT), "cohort_booster", sql.BASIC)
+
+SCORE = f"SELECT row_no, probability, predicted FROM {BOOSTED_PILOT}"
 
-ATTACH_IDENTIFIERS = f"SELECT row_no, probability, predicted, ca, period, trsg FROM {SCORED_PILOT}"
+ATTACH_IDENTIFIERS = f"SELECT row_no, probability, predicted, ca, period, trsg FROM {BOOSTED_PILOT}"
 
 PREDICTION_TABLE = f"""
 SELECT row_no, kwh_total AS kwh_tot, kwh_mean_6months, violation_count_6months, ca AS inskey,

@@ -4,6 +4,8 @@ They are written as tables to the cluster's shared checkpoint folder, so they ou
 executor, and later passes read only the columns they need.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
     It is made the context's checkpoint folder too, which MLlib needs to cut its own lineage.
-    Only a local session, where there is one machine, may leave it unset.
+    Only a local session, where there is one machine, may leave it unset; it then gets a
+    temporary folder that is removed at exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wattsleuth-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -42,11 +42,12 @@ def ordered_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFra
 
 
 def file_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """All `lines`, dealt into deliveries of whole files. A file that landed twice comes again."""
-    line = ["file_name", "line_no"]
-    landings = lines.groupBy(*line).count().groupBy("file_name").agg(F.min("count").alias("times"))
+    """All files, dealt whole into deliveries. A file's second copy comes in another delivery."""
+    copies = lines.groupBy("file_name", "line_no").count()
+    landings = copies.groupBy("file_name").agg(F.min("count").alias("times"))
+    repeated = Lookup(landings.where(F.col("times") > 1), ["file_name"])
     first = F.pmod(F.xxhash64("file_name"), F.lit(count))
-    lots = F.when(F.col("times") > 1, F.array(first, first + 1)).otherwise(F.array(first))
-    counted = Lookup(landings, ["file_name"]).join(lines, identity=["line_no"])
-    dealt = counted.withColumn("lot", F.explode(lots))
+    once = repeated.join(lines, "left_anti", identity=["line_no"]).withColumn("lot", first)
+    twice = repeated.filter(lines, identity=["line_no"]).distinct()
+    dealt = once.unionByName(twice.withColumn("lot", F.explode(F.array(first, first + 1))))
     return [part.select(*lines.columns) for part in deliveries_by(dealt, F.col("lot"), count)]

@@ -116,6 +116,12 @@ def test_labels_are_required_only_where_a_job_needs_them(spark, odd_dir, tmp_pat
         load_readings(spark, f"{odd_dir}/unlabelled_readings.parquet")
 
 
+def test_a_job_fails_rather_than_lose_an_overlong_line(spark, tmp_path):
+    text = write_files(tmp_path, {"a.csv": [HEADER, "1;202401;5;0", "", "1;202402;5;0;0"]})
+    with pytest.raises(RefusedExtract, match="a.csv, line 4: too_many_fields"):
+        load_readings(spark, text)
+
+
 @pytest.mark.parametrize("load", [load_readings, extracts.load_lines])
 def test_a_missing_input_is_an_error(spark, tmp_path, load):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):

@@ -15,6 +15,7 @@ from wattsleuth.operators import accounts, cohort, features
 from wattsleuth.operators.cohort import Cohort
 from wattsleuth.operators.selection import filter_period, select_features
 from wattsleuth.schema import ALL_FEATURES, BASIC_FEATURES, RATIOS
+from wattsleuth.sources.readings import load_readings
 
 # Account, period, kWh and label; then the mean, the prior and the recent violations, the recent
 # spikes, the account's months and violations, and the three ratios.
@@ -166,3 +167,13 @@ def test_the_cohort_includes_both_bounds_and_never_a_missing_account(spark, boun
     assert values(cohort.cohort_accounts(readings, chosen), "ca", by="ca") == members
     assert values(cohort.cohort_readings(readings, chosen), "ca") == sorted(members * 9)
     assert values(cohort.cohort_features(readings, chosen), "ca") == sorted(members * 9)
+
+
+def test_scans_read_only_what_is_needed(spark, configure, data_dir):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    readings = load_readings(spark, f"{data_dir}/readings.parquet")
+    plan = physical_plan(cohort.cohort_accounts(readings))
+    assert "EqualTo(inspected,1)" in plan
+    assert "ReadSchema: struct<ca:bigint,inspected:int>" in plan
+    plan = physical_plan(features.basic_features(readings).select("kwh_mean_6months"))
+    assert "ReadSchema: struct<row_no:bigint,ca:bigint,kwh_total:double>" in plan

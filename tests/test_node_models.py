@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import sample_data
-from tests.helpers import frame, physical_plan, values
+from tests.helpers import assert_same_rows, frame, physical_plan, values
 from tests.sample_data import INF, NAN
 from wattsleuth import settings
 from wattsleuth.models import explain, sensitivity
@@ -129,9 +129,22 @@ def test_unusable_models_are_refused(spark, configure, small):
         catalogue_of(spark, nodes, names=["x", "w"]).model().score(points(spark, [(1, 2, 3)]))
     with pytest.raises(ValueError, match="whole binary trees"):
         catalogue_of(spark, nodes[:-1]).model()
-    configure(settings.MODEL_NODES.name, 7)
-    with pytest.raises(ValueError, match="more than the 7 rows allowed"):
-        small.model()
+    configure(settings.MODEL_NODES.name, 4)
+    with pytest.raises(ValueError, match="the nodes of a tree: more than the 4 rows allowed"):
+        small.model().score(points(spark, [(1, 2, 3)]))
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_results_in_parts(spark, configure):
+    rng = random.Random(8)
+    nodes = [(tree_id, *node) for tree_id in range(7) for node in sample_data.tree(rng, 3, 10)]
+    rows = points(spark, [(rng.randrange(600), rng.randrange(600), 1) for _ in range(200)])
+    whole = catalogue_of(spark, nodes).model()
+    configure(settings.MODEL_NODES.name, 60)
+    parted = catalogue_of(spark, nodes).model()
+    assert (len(whole.parts), len(parted.parts), parted.tree_count) == (1, 3, 7)
+    assert_same_rows(parted.score(rows), whole.score(rows))
+    assert_same_rows(parted.leaf_counts(rows), whole.leaf_counts(rows))
+    assert_same_rows(*(explain.flag_reasons(model, rows, "abc") for model in (parted, whole)))
 
 
 def test_every_row_donates_once_and_not_to_itself(spark):

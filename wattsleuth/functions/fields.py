@@ -4,6 +4,8 @@ Every extract file has its own header, and the number of fields on a line is its
 lines are split into arrays instead of being bound to one schema by Spark's CSV reader.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ def split_fields(line: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names on a header line, in lower case and without a byte-order mark."""
-    return split_fields(F.lower(F.ltrim(line, F.lit(BYTE_ORDER_MARK))))
+    # Known names are ASCII, and `lower` would have each executor load Unicode tables for seconds.
+    lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    return split_fields(F.ltrim(lowered, F.lit(BYTE_ORDER_MARK)))
 
 
 def _unquote(field: Column) -> Column:

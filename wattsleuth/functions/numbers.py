@@ -29,7 +29,8 @@ def integer_key(text: Column) -> Column:
     The value never comes from a double, which would merge neighbouring keys above 2^53.
     """
     magnitude = F.abs(text.try_cast("double"))
-    whole_digits = F.when(~F.lower(text).contains("e"), F.substring_index(text, ".", 1))
+    has_exponent = text.contains("e") | text.contains("E")
+    whole_digits = F.when(~has_exponent, F.substring_index(text, ".", 1))
     scaled = F.when(magnitude < 0.5, 0).when(magnitude < 1e19, text.try_cast("decimal(38,19)"))
     key = F.coalesce(whole_digits.try_cast("bigint"), scaled.try_cast("bigint"))
     return F.when(text.rlike(NUMBER_PATTERN), key)

@@ -5,15 +5,19 @@ is a leaf. At any other, values at or below `threshold` go to `left_child`. `w0`
 training weights of the two classes at the node.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsleuth import settings
+from wattsleuth.models.leaf_index import LeafIndex
 from wattsleuth.models.node_model import NodeModel
 from wattsleuth.sources import files, scratch
 
+MAX_TREES = 1_000_000
 MODELS_TABLE = "saved_models.parquet"
 NODES_TABLE = "tree_nodes.parquet"
 MODEL_SCHEMA = (
@@ -84,11 +88,34 @@ class Catalogue:
             raise LookupError(f"the catalogue has no model {name or 'at all'}")
         if len(entries) > 1:
             raise LookupError("the catalogue has several models; name the one to use")
-        entry, limit = entries[0], settings.MODEL_NODES.of(self.nodes.sparkSession)
-        nodes = scratch.fetch(self.only(entry.model_name).nodes, limit, "the model's nodes")
-        if not nodes.num_rows:
-            raise LookupError(f"the catalogue has no trees for the model {entry.model_name}")
-        return NodeModel(entry.model_kind, entry.inputs, entry.base_margin, nodes.to_pandas())
+        entry = entries[0]
+        trees, parts = _in_parts(self.only(entry.model_name).nodes, entry.feature_count)
+        return NodeModel(entry.model_kind, tuple(entry.inputs), entry.base_margin, trees, parts)
+
+
+def _in_parts(nodes: DataFrame, width: int) -> tuple[int, list[Callable[[], LeafIndex]]]:
+    """A model's number of trees, and loaders for runs of them that each fit in a task."""
+    limit = settings.MODEL_NODES.of(nodes.sparkSession)
+    fetched = nodes.limit(limit + 1).toArrow()
+    if not fetched.num_rows:
+        raise LookupError("the catalogue has no trees for the model")
+    if fetched.num_rows <= limit:
+        whole = LeafIndex(fetched.to_pandas(), width)
+        return len(whole.roots), [lambda: whole]
+
+    def load(first: int, last: int) -> LeafIndex:
+        part = nodes.where(F.col("tree_id").between(first, last))
+        return LeafIndex(scratch.fetch(part, limit, "the nodes of a tree").to_pandas(), width)
+
+    sizes = scratch.fetch(nodes.groupBy("tree_id").count(), MAX_TREES, "the model's trees")
+    runs, room = [], 0
+    for tree in sizes.sort_by("tree_id").to_pylist():
+        if tree["count"] > room:
+            runs.append([])
+            room = limit
+        runs[-1].append(tree["tree_id"])
+        room -= tree["count"]
+    return sizes.num_rows, [partial(load, run[0], run[-1]) for run in runs]
 
 
 def _input_names() -> Column:

@@ -144,7 +144,7 @@ def flag_reasons(forest: NodeModel, rows: DataFrame, credit_names: Sequence[str]
     strongest = F.array_position(credits, F.array_max(credits)).cast("int")
     return forest.with_credits(flagged, credit_names).withColumns(
         {
-            "baseline": F.lit(forest.baseline),
+            "baseline": F.lit(forest.baseline()),
             "main_feature": F.element_at(F.lit(list(forest.features)), strongest),
         }
     )

@@ -1,95 +1,61 @@
 """Score readings with an ensemble that is stored as a table of nodes.
 
 Joining rows to nodes would multiply the data by the number of trees, once per level, and nested
-`when` expressions for thousands of nodes outgrow what the JVM will compile. So the model, whose
-size is checked, travels to the rows, and each Arrow batch is scored in place with no shuffle.
-
-A leaf is a box: one value range per feature. For each feature, a bitmap per gap between
-thresholds tells which leaves admit a value in that gap. AND-ing a row's bitmaps leaves one bit per
-tree, the leaf that it reaches (after Lucchese et al., "QuickScorer", SIGIR 2015). That is about
-ten times faster than walking the trees with NumPy.
-
-The functions that run in tasks are closures, so executors need NumPy but not this package.
+`when` expressions for thousands of nodes outgrow what the JVM will compile. So the trees travel to
+the rows, which are scored in place with no shuffle. A model that is too large to travel whole goes
+in parts, one pass over the rows for each.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattsleuth.models.leaf_index import LeafIndex
 from wattsleuth.operators.selection import label, require_features
-
-WORD_BITS = 64
-# A word has a slot for each of its bits and a last one for "no bit set".
-WORD_SLOTS = WORD_BITS + 1
-# Bitmaps are built for this many words at a time, which keeps their size linear in the model's.
-BLOCK_WORDS = 128
-# Rows scored together, few enough for their bitmaps to stay in the processor's cache.
-CHUNK_ROWS = 512
-
-SlotFinder = Callable[[Sequence[pa.Array]], Iterator[tuple[slice, np.ndarray]]]
+from wattsleuth.sources import scratch
 
 
+@dataclass(frozen=True)
 class NodeModel:
-    """A forest or a boosted model, ready to be applied to rows that have its features."""
-
-    def __init__(self, kind: str, features: Sequence[str], base_margin: float, nodes: pd.DataFrame):
-        self.kind, self.features, self.base_margin = kind, tuple(features), base_margin
-        nodes = nodes.sort_values(["tree_id", "node_id"], ignore_index=True)
-        nodes["share"] = nodes.w1 / (nodes.w0 + nodes.w1)
-        roots, lower, upper, credits = _trace_paths(nodes, len(features))
-        is_leaf = (nodes.feature_index < 0).to_numpy()
+    """A forest or a boosted model. Each of its `parts` loads some of its trees when called."""
 
-        self.tree_count = len(roots)
-        # A forest's violation probability before any feature is known.
-        self.baseline = float(nodes.share[roots].mean())
-        self._leaves, self._credits = nodes[is_leaf], credits[is_leaf]
-        self._slots, self._find = _index_leaves(self._leaves, lower[is_leaf], upper[is_leaf])
-        self._slot_count = self._slots.max() + WORD_SLOTS
+    kind: str
+    features: tuple[str, ...]
+    base_margin: float
+    tree_count: int
+    parts: Sequence[Callable[[], LeafIndex]]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, that of a violation, and `predicted`, 1 where it is above a half."""
         if self.kind == "forest":
-            probability = self._sum_over_trees(rows, self._leaves.share) / self.tree_count
-            scored = rows.withColumn("probability", probability)
-            return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
-        margin = self._sum_over_trees(rows, self._leaves.leaf_value) + self.base_margin
-        outputs = {
-            "probability": 1 / (1 + F.exp(-F.col("_margin"))),
-            "predicted": (F.col("_margin") > 0).cast("int"),
-        }
-        return rows.withColumn("_margin", margin).withColumns(outputs).drop("_margin")
+            vote, probability = "share", F.col("_votes") / self.tree_count
+            is_flagged = probability > 0.5
+        else:
+            vote, margin = "leaf_value", F.col("_votes") + self.base_margin
+            probability, is_flagged = 1 / (1 + F.exp(-margin)), margin > 0
+        voted = self._with_sums(rows, lambda trees: {"_votes": trees.leaves[vote]})
+        outputs = {"probability": probability, "predicted": is_flagged.cast("int")}
+        return voted.withColumns(outputs).drop("_votes")
+
+    def baseline(self) -> float:
+        """A forest's violation probability before any feature is known."""
+        return sum(float(load().roots.share.sum()) for load in self.parts) / self.tree_count
 
     def with_credits(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add, under `names`, how far each feature's splits move a forest from its `baseline`."""
-        credits = (self._sum_over_trees(rows, credit) for credit in self._credits.T)
-        return rows.withColumns(
-            {name: total / self.tree_count for name, total in zip(names, credits, strict=True)}
-        )
+        totals = self._with_sums(rows, lambda trees: dict(zip(names, trees.credits.T, strict=True)))
+        return totals.withColumns({name: F.col(name) / self.tree_count for name in names})
 
     def leaf_counts(self, rows: DataFrame) -> DataFrame:
         """The rows and the violations that reach each leaf, counted per task and then summed."""
-        find, slots, slot_count = self._find, self._slots, self._slot_count
-        ids = {name: self._leaves[name].to_numpy() for name in ("tree_id", "node_id")}
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reached, violations = np.zeros((2, slot_count), np.int64)
-            for batch in batches:
-                is_violation = batch.column(0).to_numpy() == 1
-                for chunk, hits in find(batch.columns[1:]):
-                    np.add.at(reached, hits.ravel(), 1)
-                    np.add.at(violations, hits[is_violation[chunk]].ravel(), 1)
-            counts = {"row_count": reached[slots], "violations": violations[slots]}
-            yield pa.record_batch({**ids, **counts}).filter(counts["row_count"] > 0)
-
-        schema = "tree_id bigint, node_id bigint, row_count bigint, violations bigint"
+        examples = rows.select(label().alias("inspected"), *self._inputs(rows))
+        *earlier, last = self.parts
+        counts = [scratch.materialize(load().counts(examples)) for load in earlier]
         return (
-            rows.select(label().alias("inspected"), *self._inputs(rows))
-            .mapInArrow(count, schema)
+            reduce(DataFrame.unionByName, counts, last().counts(examples))
             .groupBy("tree_id", "node_id")
             .agg(F.sum("row_count").alias("row_count"), F.sum("violations").alias("violations"))
         )
@@ -98,81 +64,16 @@ class NodeModel:
         require_features(rows, self.features)
         return [F.col(name).cast("double") for name in self.features]
 
-    def _sum_over_trees(self, rows: DataFrame, leaf_values: Sequence[float]) -> Column:
-        """For each row, the sum of the values of the leaves that it reaches."""
-        find, values = self._find, np.zeros(self._slot_count)
-        values[self._slots] = leaf_values
-
-        @F.arrow_udf("double")
-        def sum_over_trees(*columns: pa.Array) -> pa.Array:
-            totals = np.zeros(len(columns[0]))
-            for chunk, hits in find(columns):
-                totals[chunk] += values.take(hits).sum(axis=1)
-            return pa.array(totals)
-
-        # Without this mark, a filter on the score is pushed down as a second evaluation.
-        return sum_over_trees.asNondeterministic()(*self._inputs(rows))
-
-
-def _trace_paths(nodes: pd.DataFrame, width: int) -> tuple[np.ndarray, ...]:
-    """The roots, and per node and feature: the range that leads there, and its change in share."""
-    ids = pd.MultiIndex.from_frame(nodes[["tree_id", "node_id"]])
-    left, right = (
-        ids.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_id", side]]))
-        for side in ("left_child", "right_child")
-    )
-    feature, threshold = nodes.feature_index.to_numpy(), nodes.threshold.to_numpy()
-    children = np.concatenate([left[feature >= 0], right[feature >= 0]])
-    if (children < 0).any() or len(np.unique(children)) < len(children):
-        raise ValueError("the node table does not hold whole binary trees")
-
-    share, shape = nodes.share.to_numpy(), (len(nodes), width)
-    lower, upper, credits = np.full(shape, -np.inf), np.full(shape, np.inf), np.zeros(shape)
-    level = roots = np.setdiff1d(np.arange(len(nodes)), children)
-    while len(splits := level[feature[level] >= 0]):
-        tested = feature[splits]
-        for child in (left[splits], right[splits]):
-            for inherited in (lower, upper, credits):
-                inherited[child] = inherited[splits]
-            credits[child, tested] += share[child] - share[splits]
-        upper[left[splits], tested] = np.minimum(upper[splits, tested], threshold[splits])
-        lower[right[splits], tested] = np.maximum(lower[splits, tested], threshold[splits])
-        level = np.concatenate([left[splits], right[splits]])
-    return roots, lower, upper, credits
-
-
-def _index_leaves(
-    leaves: pd.DataFrame, lower: np.ndarray, upper: np.ndarray
-) -> tuple[np.ndarray, SlotFinder]:
-    """Give each leaf a slot, and return these with the function that finds the slots of rows.
-
-    No word is shared between trees, so a row sets at most one bit in each.
-    """
-    bit = leaves.groupby("tree_id").cumcount().to_numpy() % WORD_BITS
-    word = np.cumsum(bit == 0) - 1
-    blocks = []
-    for first in range(0, word[-1] + 1, BLOCK_WORDS):
-        inside = (word >= first) & (word < first + BLOCK_WORDS)
-        words, places = np.unique(word[inside]), (word[inside] - first) * WORD_BITS + bit[inside]
-        per_feature = []
-        for low, high in zip(lower[inside].T, upper[inside].T):
-            cuts = np.unique(np.concatenate([low[low > -np.inf], high, [np.inf]]))
-            admits = np.zeros((len(cuts), len(words) * WORD_BITS), bool)
-            admits[:, places] = (low < cuts[:, None]) & (cuts[:, None] <= high)
-            per_feature.append((cuts, np.packbits(admits, axis=1, bitorder="little").view("<u8")))
-        blocks.append((words * WORD_SLOTS, per_feature))
-
-    def find(columns: Sequence[pa.Array]) -> Iterator[tuple[slice, np.ndarray]]:
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        for first_slots, per_feature in blocks:
-            # Clipping files a missing value with the highest ones, so it goes right at every split.
-            gaps = [
-                (bitmaps, cuts.searchsorted(value).clip(max=len(cuts) - 1))
-                for (cuts, bitmaps), value in zip(per_feature, values)
-            ]
-            for start in range(0, len(values[0]), CHUNK_ROWS):
-                chunk = slice(start, start + CHUNK_ROWS)
-                hits = reduce(np.bitwise_and, (maps.take(gap[chunk], axis=0) for maps, gap in gaps))
-                yield chunk, first_slots + np.bitwise_count(hits - 1)
-
-    return word * WORD_SLOTS + bit, find
+    def _with_sums(
+        self, rows: DataFrame, leaf_values: Callable[[LeafIndex], Mapping[str, Sequence[float]]]
+    ) -> DataFrame:
+        """Add each named value of the leaves that a row reaches, summed over all trees."""
+        inputs = self._inputs(rows)
+        for place, load in enumerate(self.parts):
+            trees = load()
+            sums = {name: trees.total(inputs, each) for name, each in leaf_values(trees).items()}
+            if place > 0:
+                rows = scratch.materialize(rows)
+                sums = {name: F.col(name) + total for name, total in sums.items()}
+            rows = rows.withColumns(sums)
+        return rows

@@ -14,6 +14,8 @@ from wattsleuth.sources import files, scratch
 # those keys, whatever the size of the data.
 MAX_SLICES = 262_144
 PROBES_PER_SLICE = 256
+# Unlike any seed of a split, so that a probe is unrelated to which rows are held out.
+PROBE_SEED = -1
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -24,7 +26,7 @@ def has_key(key: Sequence[str]) -> Column:
 
 def probe(rows: DataFrame, identity: Sequence[str], one_in: int) -> DataFrame:
     """A repeatable one-in-`one_in` view of `rows`, for planning how to lay out all of them."""
-    return rows.where(F.pmod(F.xxhash64(F.lit("probe"), *identity), F.lit(one_in)) == 0)
+    return rows.where(F.pmod(F.xxhash64(F.lit(PROBE_SEED), *identity), F.lit(one_in)) == 0)
 
 
 class Lookup:

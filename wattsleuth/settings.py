@@ -22,5 +22,5 @@ SLICE_ROWS = Setting("spark.wattsleuth.sliceRows", 25_000)
 BROADCAST_ROWS = Setting("spark.wattsleuth.broadcastRows", 500_000)
 # Independent model fits, such as those of a cross-validation, that run at the same time.
 PARALLEL_FITS = Setting("spark.wattsleuth.parallelFits", 5)
-# The largest node table that is shipped to the executors for scoring.
+# The most nodes sent to the executors at once. A larger model is applied in several passes.
 MODEL_NODES = Setting("spark.wattsleuth.modelNodes", 1_000_000)

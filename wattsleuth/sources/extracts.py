@@ -27,7 +27,6 @@ TYPED_FIELDS = {
     "kwh_total": (parse_number, "bad_kwh"),
     "inspected": (parse_label, "bad_label"),
 }
-REFUSALS = ("missing_column", "no_rows", "too_many_fields", "bad_period")
 
 
 class RefusedExtract(ValueError):
@@ -80,8 +79,11 @@ def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
     header = header_names(F.min_by("line_text", "line_no"))
     names = F.transform(header, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
     places = {name: (F.array_position("names", name) - 1).cast("int") for name in EXTRACT_FIELDS}
+    # Finding the highest header line needs no text, and then spares reading the lines beyond it.
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
     return (
-        lines.groupBy("file_name")
+        lines.where(F.col("line_no") <= first_lines.agg(F.max("first")).scalar())
+        .groupBy("file_name")
         .agg(F.min("line_no").alias("header_line"), names.alias("names"))
         .select(
             "file_name",
@@ -127,7 +129,7 @@ def _data_lines(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("is_usable") & F.col("is_data"))
 
 
-def read_readings(matched: DataFrame, keep_period_text: bool = False) -> DataFrame:
+def typed_lines(matched: DataFrame) -> DataFrame:
     """One typed row per data line of a usable file. A value that can't be read becomes null.
 
     Lines with more fields than their header are skipped, as no field of them can be trusted.
@@ -138,8 +140,13 @@ def read_readings(matched: DataFrame, keep_period_text: bool = False) -> DataFra
         "line_no",
         *(parse(F.col(name)).alias(name) for name, (parse, _) in TYPED_FIELDS.items()),
         *CODE_FIELDS,
-        *([F.col("period").alias("period_text")] if keep_period_text else []),
-    ).distinct()
+        F.col("period").alias("period_text"),
+    )
+
+
+def read_readings(matched: DataFrame) -> DataFrame:
+    """The `typed_lines`, each once even if its file landed twice."""
+    return typed_lines(matched).drop("period_text").distinct()
 
 
 def line_faults(matched: DataFrame) -> DataFrame:
@@ -172,7 +179,7 @@ def skipped_lines(matched: DataFrame) -> DataFrame:
 
 
 def file_verdicts(matched: DataFrame) -> DataFrame:
-    """One row per file: its bad lines, and `accepted` or the first of `REFUSALS` that applies."""
+    """One row per file: its bad lines, and `accepted` or the first reason to refuse it."""
     is_data, is_usable = F.col("is_data"), F.col("is_usable")
     overlong, malformed = F.col("overlong"), F.col("malformed")
     checked = matched.select(
@@ -200,9 +207,9 @@ def file_verdicts(matched: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", verdict).drop("is_usable")
 
 
-def refuse_files(matched: DataFrame, verdicts: Sequence[str] = REFUSALS) -> None:
-    """Fail, naming a file and the reason, if any file has one of the given verdicts."""
-    refused = file_verdicts(matched).where(F.col("verdict").isin(*verdicts))
+def refuse_files(matched: DataFrame) -> None:
+    """Fail, naming a file and the reason, unless every file is accepted."""
+    refused = file_verdicts(matched).where(F.col("verdict") != "accepted")
     if first := refused.orderBy("file_name").first():
         place = "" if first.first_bad_line is None else f" (first bad line: {first.first_bad_line})"
         raise RefusedExtract(f"{first.file_name} is refused: {first.verdict}{place}")

@@ -32,8 +32,9 @@ def load_readings(spark: SparkSession, path: str, labelled: bool = True) -> Data
     else:
         lines = extracts.number_lines(spark.read.text(path))
         matched = extracts.match_headers(lines, extracts.file_headers(lines, _required(labelled)))
-        extracts.refuse_files(matched, ["missing_column", "too_many_fields"])
-        table = scratch.materialize(extracts.read_readings(matched, keep_period_text=True))
+        if lost := extracts.skipped_lines(matched).orderBy(*LINE_ORDER).first():
+            raise extracts.RefusedExtract(f"{lost.file_name}, line {lost.line_no}: {lost.reason}")
+        table = scratch.materialize(extracts.typed_lines(matched))
     if "row_no" not in table.columns and set(LINE_ORDER) <= set(table.columns):
         table = _chain_files(table)
     return typed_readings(table, labelled)

@@ -9,16 +9,18 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or a plain field with its separator. Possessive quantifiers keep long fields from
+# A separator with the quoted or plain field after it. Possessive quantifiers keep long fields from
 # exhausting the regular expression engine's stack.
-FIELD_PATTERN = r'\G("(?:[^"]++|"")*+"|[^;]*+);'
+FIELD_PATTERN = r';(?:"((?:[^"]++|"")*+)"(?=;|\z)|([^;]*+))'
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
     """The texts of the line's fields. Most lines have no quotes and take the cheap split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ";"))
+    # No field holds a line break, so that can stand in for the separators outside quotes.
+    one_per_line = F.regexp_replace(F.concat(F.lit(";"), line), FIELD_PATTERN, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ";"))
 
 
 def header_names(line: Column) -> Column:
@@ -26,9 +28,3 @@ def header_names(line: Column) -> Column:
     # Known names are ASCII, and `lower` would have each executor load Unicode tables for seconds.
     lowered = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
     return split_fields(F.ltrim(lowered, F.lit(BYTE_ORDER_MARK)))
-
-
-def _unquote(field: Column) -> Column:
-    is_quoted = field.like('"%"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

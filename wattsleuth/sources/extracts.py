@@ -98,8 +98,8 @@ def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
 def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines of the files in `headers` (by default all), each split by its file's header.
 
-    Adds `is_usable` (of the file), `is_data` (neither header nor blank), `extra_fields` (negative
-    for a short line) and the text of each known field, null where it is absent or empty.
+    Adds the file's `header_width` and `is_usable`, `is_data` (neither header nor blank),
+    `extra_fields` (negative for a short line) and each known field's text, null if it has none.
 
     A file that landed twice may still have its lines twice. The functions below drop such copies
     last, when there is the least left to shuffle.
@@ -113,6 +113,7 @@ def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         "file_name",
         "line_no",
         "line_text",
+        "header_width",
         "is_usable",
         ((F.col("line_no") > F.col("header_line")) & (F.trim(text) != "")).alias("is_data"),
         (F.size("fields") - F.col("header_width")).alias("extra_fields"),
@@ -174,7 +175,10 @@ def skipped_lines(matched: DataFrame) -> DataFrame:
     reason = F.when(~F.col("is_usable"), "missing_column").when(
         F.col("is_data") & _is_overlong(), "too_many_fields"
     )
-    skipped = matched.select("file_name", "line_no", reason.alias("reason"), "line_text")
+    # Counting semicolons clears nearly every line without splitting it.
+    semicolons = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(";")))
+    suspects = matched.where(~F.col("is_usable") | (semicolons >= F.col("header_width")))
+    skipped = suspects.select("file_name", "line_no", reason.alias("reason"), "line_text")
     return skipped.where(F.col("reason").isNotNull()).distinct()
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import sample_data
-from wattsleuth import settings
+from tests.helpers import AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +54,5 @@ def configure(spark):
 @pytest.fixture
 def at_scale(configure):
     """Make small tables take the paths of huge ones: sliced accounts and salted joins."""
-    configure(settings.SLICE_ROWS.name, 20)
-    configure(settings.BROADCAST_ROWS.name, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in AT_SCALE.items():
+        configure(name, value)

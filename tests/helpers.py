@@ -10,8 +10,15 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.sample_data import TYPES
+from wattsleuth import settings
 from wattsleuth.sources.readings import typed_readings
 
+AT_SCALE = {
+    settings.SLICE_ROWS.name: 20,
+    settings.BROADCAST_ROWS.name: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples. Going through Arrow keeps Python workers out of its plan."""

@@ -3,35 +3,51 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AT_SCALE, assert_same_rows, run_sql
 from wattsleuth import plans
 
 
 def stated_queries():
     for module in pkgutil.iter_modules(plans.__path__, "wattsleuth.plans."):
-        if module.name.endswith("_sql"):
+        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
             statements = vars(importlib.import_module(module.name))
             queries = importlib.import_module(module.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(queries, inspect.isfunction):
-                is_query = query.__module__ == queries.__name__ != "wattsleuth.plans.inputs"
-                if is_query and name.upper() in statements:
+                if query.__module__ == queries.__name__ and name.upper() in statements:
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+@pytest.fixture(scope="module")
+def setups(spark, data_dir, odd_dir):
+    """Sessions with their data. The odd tables are made to take the paths of huge ones."""
+    at_scale = spark.newSession()
+    for name, value in AT_SCALE.items():
+        at_scale.conf.set(name, value)
+    return {"realistic": (spark, data_dir), "odd_and_skewed": (at_scale, odd_dir)}
 
 
-@each_query
-def test_on_realistic_tables(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+@pytest.fixture(scope="module")
+def results(request, setups):
+    """The selected queries, run a few at a time, since each alone leaves most cores idle."""
 
+    def run(query, setup):
+        return query(*setups[setup]).toArrow()
 
-@each_query
-@pytest.mark.usefixtures("at_scale")
-def test_on_odd_and_skewed_tables(spark, odd_dir, query, sql):
-    expected = run_sql(odd_dir, sql)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["setup"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("setup", ["realistic", "odd_and_skewed"])
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_a_query_agrees_with_its_sql(setups, results, query, sql, setup):
+    _, folder = setups[setup]
+    expected = run_sql(folder, sql)
     assert expected.num_rows
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(results[query, setup].result(), expected)

@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -165,16 +164,16 @@ class Series:
             raise ValueError(f"this series reaches {self.reach} rows to either side, not {rows}")
 
 
-def _position(order: Sequence[str]) -> Column:
+def _position(key: Sequence[str], order: Sequence[str]) -> Column:
     """A value that compares as the rows sort. Structs put nulls first, hence the extra flags."""
     fields = ((F.isnull(name).alias(f"_no_{name}"), F.col(name)) for name in order)
-    return F.struct(*(field for pair in fields for field in pair))
+    return F.struct(*key, *(field for pair in fields for field in pair))
 
 
 def _slice_bounds(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int
 ) -> pa.Table | None:
-    """For each key that needs cutting, an ascending list with three positions per cut.
+    """Three ascending positions for each cut of each key, or None if no key needs cutting.
 
     They are where the overlap starts, the cut, and where the overlap ends. They lie `reach` probed
     rows apart, and so at least `reach` actual rows apart.
@@ -192,42 +191,36 @@ def _slice_bounds(
     rank, cut = F.col("_rank"), F.col("_cut")
     bounds = (
         probe(rows.where(has_key(key)), [key[0], order[-1]], one_in)
-        .select(*key, _position(order).alias("_position"))
+        .select(*key, _position(key, order).alias("_position"))
         .withColumns({"_rank": F.row_number().over(in_order), "_size": F.count("*").over(whole)})
         .withColumn("_cut", F.explode(F.array(rank + reach, rank, rank - reach)))
         .where((cut % per_slice == 0) & cut.between(per_slice, F.col("_size") - per_slice))
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_bounds"))
+        .select(*key, "_position")
+        .orderBy("_position")
     )
-    table = scratch.fetch(bounds, MAX_SLICES, "heavy keys")
+    table = scratch.fetch(bounds, 3 * MAX_SLICES, "bounds of slices")
     return table if table.num_rows else None
 
 
 def _with_zone(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], bounds: pa.Table
 ) -> DataFrame:
-    """Add `_zone`, the number of its key's bounds that a row has reached, by binary search.
+    """Add `_zone`, the number of bounds at or before a row of a cut key, by binary search.
 
     Zone 3n is the inside of slice n. Zone 3n+1 is its end and zone 3n+2 the start of slice n+1;
-    rows in those two go to both slices.
+    rows in those two go to both slices. Rows of other keys are in zone 0.
     """
-    spark, lists = rows.sparkSession, bounds["_bounds"].combine_chunks()
-    # All bounds form one constant, and rows get only their key's stretch of it. A joined list
-    # could be copied for every row.
-    flat = pa.ListArray.from_arrays([0, len(lists.values)], lists.values)
-    constant = spark.createDataFrame(pa.table({"bounds": flat})).scalar()
-    stretches = bounds.drop("_bounds").append_column("_from", lists.offsets[:-1])
-    stretches = spark.createDataFrame(stretches.append_column("_to", lists.offsets[1:]))
-
-    is_cut, reached = F.col("_from").isNotNull(), F.col("_reached")
-    searching = rows.join(F.broadcast(stretches), list(key), "left").withColumns(
-        {"_reached": F.col("_from"), "_position": F.when(is_cut, _position(order))}
+    spark, zone = rows.sparkSession, F.col("_zone")
+    cut_keys = spark.createDataFrame(bounds.select(key).group_by(key).aggregate([]))
+    marks = F.broadcast(cut_keys.withColumn("_is_cut", F.lit(True)))
+    zoned = rows.join(marks, list(key), "left").withColumns(
+        {"_zone": F.lit(0), "_position": F.when(F.col("_is_cut"), _position(key, order))}
     )
-    for bit in reversed(range(pc.max(lists.value_lengths()).as_py().bit_length())):
-        further = F.least(reached + (1 << bit), "_to")
-        is_behind = F.element_at(constant, F.col("_next")) <= F.col("_position")
-        searching = searching.withColumn("_next", further).withColumn(
-            "_reached", F.when(is_behind, F.col("_next")).otherwise(reached)
-        )
-    zone = F.coalesce(reached - F.col("_from"), F.lit(0))
-    return searching.select(*rows.columns, zone.alias("_zone"), is_cut.alias("_is_cut"))
+    # Each step finds one more bit of the zone. It gets just the bounds that it may have to look
+    # at, as a constant: a joined list could be copied for every row.
+    for bit in reversed(range(bounds.num_rows.bit_length())):
+        pivots = bounds["_position"][(1 << bit) - 1 :: 2 << bit].combine_chunks()
+        as_list = pa.table({"pivots": pa.ListArray.from_arrays([0, len(pivots)], pivots)})
+        is_beyond = F.get(spark.createDataFrame(as_list).scalar(), zone) <= F.col("_position")
+        zoned = zoned.withColumn("_zone", 2 * zone + is_beyond.eqNullSafe(True).cast("int"))
+    return zoned.drop("_position")

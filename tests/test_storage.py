@@ -122,6 +122,13 @@ def test_a_monthly_table_rewrites_and_reads_only_the_months_concerned(spark, tmp
     assert table.read([]).isEmpty()
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    table = MonthlyTable(spark, str(tmp_path))
+    table.replace(spark.range(8000).withColumn("period", F.lit(JANUARY)))
+    assert len(table.read().inputFiles()) == 8
+
+
 def test_a_scope_removes_its_own_intermediates_and_no_others(spark):
     kept = scratch.materialize(pairs(spark, (1, "a")))
     with scratch.scratch_scope(spark):

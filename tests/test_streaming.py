@@ -11,7 +11,7 @@ from wattsleuth.models.training import Forest
 from wattsleuth.operators import accounts, features, metrics, monitoring
 from wattsleuth.sources import extracts, files, versions
 from wattsleuth.sources.tables import AppendTable
-from wattsleuth.streaming import jobs, retraining
+from wattsleuth.streaming import backfill, jobs, retraining
 from wattsleuth.streaming.batches import reading_stream
 from wattsleuth.streaming.ingest import ExtractIngest
 from wattsleuth.streaming.retraining import LatestModel
@@ -164,3 +164,19 @@ def test_a_clearly_worse_model_does_not_replace_the_saved_one(spark, tmp_path):
     assert load_model(spark, model_path).tree_count == 5
     assert retraining.retrain(matrix, predictions, model_path, good)["replaced"]
     assert retraining.retrain(matrix, predictions, model_path, good)["new_results"] == 0
+
+
+def test_deliveries_hold_every_row_once(spark):
+    readings = typed(spark, ROWS)
+    in_order = [values(part, "row_no") for part in backfill.ordered_deliveries(readings)]
+    shuffled = [values(part, "row_no") for part in backfill.shuffled_deliveries(readings)]
+    assert all(in_order + shuffled)
+    assert sum(in_order, []) == sorted(sum(shuffled, [])) == values(readings, "row_no")
+
+
+def test_files_are_delivered_whole_and_a_second_copy_apart(spark, odd_dir):
+    lines = extracts.load_lines(spark, f"{odd_dir}/extract_lines.parquet")
+    parts = backfill.file_deliveries(lines)
+    arrivals = [tuple(row) for part in parts for row in part.groupBy("file_name").count().collect()]
+    sizes = {name: len(text) for name, text in sample_data.extract_files(6).items()}
+    assert sorted(arrivals) == sorted([*sizes.items(), ("ragged.csv", sizes["ragged.csv"])])

@@ -168,9 +168,9 @@ class MonthlyTable(BatchTable):
 
     def _write_months(self, rows: DataFrame, is_snapshot: bool) -> None:
         month = F.coalesce(F.col("period").cast("string"), F.lit("none"))
-        # Rebalancing gathers each month into few files, and splits a month too large for a task.
-        gathered = rows.withColumn("month", month).hint("rebalance", "month")
-        self._write(gathered, None, is_snapshot, partition_by=["month"])
+        # Ranges gather each month into few files, yet spread a large month over as many as needed.
+        gathered = rows.repartitionByRange("period", F.hash(*rows.columns))
+        self._write(gathered.withColumn("month", month), None, is_snapshot, partition_by=["month"])
 
 
 def _stamped(rows: DataFrame, batch: int, deleted: Column) -> DataFrame:

@@ -234,6 +234,13 @@ def test_a_query_runs_from_the_command_line(spark, odd_dir, paths, capsys):
     assert spark.read.parquet(run(capsys, line)["folder"]).count() == 19
 
 
+def test_a_study_runs_from_the_command_line(spark, extracts, paths, capsys):
+    line = f"yearly-backtest --input {extracts}/newer.csv --output {paths[1]} --trees 3"
+    (trial,) = run(capsys, f"{line} --first-year 2023 --test-years 2024")["report"]["trials"]
+    assert trial["test_year"] == 2024
+    assert trial["f1"] > 0.5
+
+
 def test_options_become_job_arguments():
     line = "boosted-experiment --input i --model m --output o --cohort 2-3 --learning-rate 0.1"
     job, arguments = cli.parse_job([*line.split(), "--no-cross-validate"])

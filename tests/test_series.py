@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, physical_plan
 from wattsleuth import settings
-from wattsleuth.operators import series as series_module
+from wattsleuth.operators import skew
 from wattsleuth.operators.series import Running, Series
 from wattsleuth.operators.skew import Lookup
 
@@ -86,7 +86,7 @@ def test_no_task_gets_a_heavy_key_or_all_keyless_rows(spark, configure):
 
 def test_slices_grow_with_the_table_so_that_their_number_is_bounded(spark, configure, monkeypatch):
     configure(settings.SLICE_ROWS.name, 1)
-    monkeypatch.setattr(series_module, "MAX_SLICES", 40)
+    monkeypatch.setattr(skew, "MAX_SLICES", 40)
     one_key = spark.range(50_000).withColumn("ca", F.lit("all"))
     slices = Series.of(one_key, ["ca"], ["id"]).sliced.select("_slice").distinct().count()
     assert 10 < slices <= 40

@@ -10,7 +10,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import SparkSession
 
 from wattsleuth.functions.periods import MonthRange
-from wattsleuth.jobs import explanation, feature_tables, history, ingest, scoring, training
+from wattsleuth.jobs import explanation, feature_tables, history, ingest, scoring, studies, training
 from wattsleuth.jobs.results import JobResult
 from wattsleuth.operators.cohort import Cohort
 from wattsleuth.sources import scratch, versions
@@ -50,6 +50,12 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     training.select_best_model,
     training.train_on_all,
     training.train_period,
+    studies.cross_validate_forest,
+    studies.cross_validate_boosted,
+    studies.compare_learners,
+    studies.compare_feature_sets,
+    studies.label_leakage_check,
+    studies.yearly_backtest,
     scoring.score_labelled,
     scoring.score_unlabelled,
     scoring.score_period,
@@ -87,6 +93,9 @@ OPTIONS = {
     "cohort": {"type": Cohort.parse, "help": "fewest and most violations (default: %(default)s)"},
     "feature_sets": {"type": json.loads, "help": "JSON that maps names to lists of features"},
     "candidates": {"nargs": "+", "help": "names of models; the earlier one wins a tie"},
+    "folds": {"type": int, "help": "default: %(default)s"},
+    "first_year": {"type": int, "help": "where training starts (default: %(default)s)"},
+    "test_years": {"type": int, "nargs": "+", "help": "default: %(default)s"},
     "length": {"type": int, "help": "accounts per route (default: %(default)s)"},
     "min_new_results": {"type": int, "help": "keep the model until this many rows have arrived"},
     "max_f1_drop": {"type": float, "help": "the loss of F1 that a new model may bring"},

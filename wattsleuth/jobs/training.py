@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,9 @@ def basic_matrix(readings: DataFrame) -> DataFrame:
     return scratch.materialize(select_features(basic_features(readings), BASIC_FEATURES))
 
 
-def extended_matrix(readings: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """A second-generation training set, materialized for the passes that splits and fits make."""
+def extended_matrix(readings: DataFrame, *feature_sets: Sequence[str]) -> DataFrame:
+    """A materialized training set with every second-generation feature that the sets name."""
+    features = list(dict.fromkeys(chain(*feature_sets)))
     keep = ("row_no", "office_code", "ca", "period")
     return scratch.materialize(select_features(extended_features(readings), features, keep))
 
@@ -103,9 +105,8 @@ def select_best_model(
     feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
 ) -> JobResult:
     """Train a forest per feature set on one split, and keep the one with the best holdout F1."""
-    wanted = (name for features in feature_sets.values() for name in features)
-    features = list(dict.fromkeys([*ALL_FEATURES, *wanted]))
-    split = stratified_split(extended_matrix(load_readings(spark, input_path), features))
+    readings = load_readings(spark, input_path)
+    split = stratified_split(extended_matrix(readings, ALL_FEATURES, *feature_sets.values()))
     board, trials = experiments.compare_feature_sets(split, feature_sets, learner)
     entries = [entry.asDict() for entry in board.collect()]
     best = next((entry["feature_set"] for entry in entries if entry["is_best"]), None)

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattsleuth import settings
-from wattsleuth.operators.skew import MAX_SLICES, PROBES_PER_SLICE, has_key, probe
+from wattsleuth.operators.skew import MAX_SLICES, PROBES_PER_SLICE, has_key, probe, slice_size
 from wattsleuth.sources import scratch
 
 
@@ -179,8 +178,7 @@ def _slice_bounds(
     rows apart, and so at least `reach` actual rows apart.
     """
     row_count = rows.count()
-    # Half of the allowance leaves room for chance in the probe.
-    slice_rows = max(settings.SLICE_ROWS.of(rows.sparkSession), row_count // (MAX_SLICES // 2))
+    slice_rows = slice_size(rows.sparkSession, row_count)
     if row_count < 2 * slice_rows:
         return None
     one_in = max(1, slice_rows // PROBES_PER_SLICE)

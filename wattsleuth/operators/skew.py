@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsleuth import settings
@@ -24,6 +24,11 @@ def has_key(key: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in key))
 
 
+def slice_size(spark: SparkSession, row_count: int) -> int:
+    """The rows per slice in a table of this size. Half of `MAX_SLICES` is left for chance."""
+    return max(settings.SLICE_ROWS.of(spark), row_count // (MAX_SLICES // 2))
+
+
 def probe(rows: DataFrame, identity: Sequence[str], one_in: int) -> DataFrame:
     """A repeatable one-in-`one_in` view of `rows`, for planning how to lay out all of them."""
     return rows.where(F.pmod(F.xxhash64(F.lit(PROBE_SEED), *identity), F.lit(one_in)) == 0)
@@ -44,46 +49,48 @@ class Lookup:
         self.is_small = is_compact and self.table.count() <= settings.BROADCAST_ROWS.of(spark)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", identity: Sequence[str] = ("row_no",)
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        identity: Sequence[str] = ("row_no",),
+        may_merge_copies: bool = False,
     ) -> DataFrame:
-        """Join `rows` to the table. `identity` names the columns that tell a key's rows apart."""
+        """Join `rows` to the table. `identity` names the columns that tell a key's rows apart.
+
+        No salt can spread exact copies of one row. If the caller has no use for copies, a join
+        that shuffles merges them first.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup can't be a {how} join")
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
-        return _salted_join(rows, self.table, self.key, how, identity)
+
+        # A heavy key gets one salt per slice of its rows, and its table row is copied to each.
+        heavy = F.broadcast(_salt_counts(rows, self.key, identity))
+        salts, spread = F.coalesce("_salts", F.lit(1)), F.xxhash64(*identity)
+        own_salt = F.when(has_key(self.key), F.pmod(spread, salts)).otherwise(spread)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(heavy, self.key, "left").withColumn("_salt", salt).drop("_salts")
+
+        left = salted(rows.distinct() if may_merge_copies else rows, own_salt)
+        return left.join(salted(self.table, every_salt), [*self.key, "_salt"], how).drop("_salt")
 
     def filter(self, rows: DataFrame, identity: Sequence[str] = ("row_no",)) -> DataFrame:
         """The `rows` whose key is in the table."""
         return self.join(rows, "left_semi", identity)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, identity: Sequence[str]
-) -> DataFrame:
-    """Give each heavy key one salt per slice of its rows, and copy its table row to every salt."""
-    heavy = F.broadcast(_salt_counts(rows, on, identity))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = F.xxhash64(*identity)
-    salt = F.when(has_key(on), F.pmod(spread, salts)).otherwise(spread)
-    salted = rows.join(heavy, on, "left").withColumn("_salt", salt).drop("_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = table.join(heavy, on, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
 def _salt_counts(rows: DataFrame, on: list[str], identity: Sequence[str]) -> DataFrame:
-    """The heaviest keys. Any other key holds under 1/MAX_SLICES of the rows and needs no salt."""
-    slice_rows = settings.SLICE_ROWS.of(rows.sparkSession)
-    one_in = max(1, slice_rows // PROBES_PER_SLICE)
-    slices = F.floor(F.count("*") * one_in / slice_rows)
-    heaviest = (
+    """The keys that fill at least two slices, with their number of slices."""
+    size = slice_size(rows.sparkSession, rows.count())
+    one_in = max(1, size // PROBES_PER_SLICE)
+    heavy = (
         probe(rows, [on[0], *identity], one_in)
         .where(has_key(on))
         .groupBy(*on)
-        .agg(F.least(slices, F.lit(MAX_SLICES)).alias("_salts"))
+        .agg(F.floor(F.count("*") * one_in / size).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SLICES)
     )
-    return scratch.pin(heaviest, MAX_SLICES, "heavy keys")
+    return scratch.pin(heavy, MAX_SLICES, "heavy keys")

@@ -5,25 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsleuth.functions.periods import TRAINING_MONTHS
-from wattsleuth.jobs import explanation, scoring, training
+from wattsleuth.jobs import explanation, scoring, studies, training
 from wattsleuth.jobs.results import JobResult
-from wattsleuth.models import experiments, sensitivity, store
-from wattsleuth.models.training import BALANCED_FOREST, BOOSTED, FOREST
-from wattsleuth.operators.sampling import stratified_split
-from wattsleuth.plans.inputs import (
-    as_exported,
-    basic_predictions,
-    readings,
-    scoring_range,
-    table_path,
-)
-from wattsleuth.schema import ALL_FEATURES, BASIC_FEATURES, EXTENDED_FEATURES
+from wattsleuth.models import sensitivity, store
+from wattsleuth.plans.inputs import as_exported, basic_predictions, scoring_range, table_path
+from wattsleuth.schema import ALL_FEATURES
 from wattsleuth.sources import exports
 from wattsleuth.sources.scratch import scratch_path
 
-BACKTEST_YEARS = (2022, 2023, 2024)
-
 
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest trained on nine tenths of the readings, with its predictions for the other tenth."""
@@ -105,42 +94,39 @@ def boost_then_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-feature forest's accuracy on five stratified folds, with mean and deviation."""
-    matrix = training.basic_matrix(readings(spark, data_dir, "legacy_readings"))
-    return experiments.cross_validate(matrix, BASIC_FEATURES, FOREST)
+    extract = table_path(data_dir, "legacy_readings")
+    return studies.cross_validate_forest(spark, extract, scratch_path(spark, "output")).table
 
 
 def cross_validate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's accuracy on five stratified folds of the cohort, with their mean."""
-    legacy = readings(spark, data_dir, "legacy_readings")
-    matrix = training.cohort_matrix(legacy, set_aside_malformed=True)
-    return experiments.cross_validate(matrix, BASIC_FEATURES, BOOSTED).drop("accuracy_deviation")
+    extract, output = table_path(data_dir, "legacy_readings"), scratch_path(spark, "output")
+    folds = studies.cross_validate_boosted(spark, extract, output, set_aside_malformed=True).table
+    return folds.drop("accuracy_deviation")
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A leaderboard of the two seven-feature sets on the same holdout."""
-    split = stratified_split(training.extended_matrix(readings(spark, data_dir)))
-    leaderboard, _ = experiments.compare_feature_sets(split)
-    return leaderboard
+    extract = table_path(data_dir, "readings")
+    return studies.compare_feature_sets(spark, extract, scratch_path(spark, "output")).table
 
 
 def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """A leaderboard of the plain forest, the balanced forest and boosted trees."""
-    split = stratified_split(training.basic_matrix(readings(spark, data_dir, "legacy_readings")))
-    learners = {"forest": FOREST, "balanced_forest": BALANCED_FOREST, "boosted": BOOSTED}
-    return experiments.compare_learners(split, BASIC_FEATURES, learners)
+    extract = table_path(data_dir, "legacy_readings")
+    return studies.compare_learners(spark, extract, scratch_path(spark, "output")).table
 
 
 def label_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the seven-feature forest's quality comes from a row's own label."""
-    features = [*EXTENDED_FEATURES, "prior_violations"]
-    matrix = training.extended_matrix(readings(spark, data_dir), features)
-    return experiments.label_leakage_check(stratified_split(matrix))
+    extract = table_path(data_dir, "readings")
+    return studies.label_leakage_check(spark, extract, scratch_path(spark, "output")).table
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period training repeated year by year, always judged on the year that follows."""
-    extract = readings(spark, data_dir)
-    return experiments.yearly_backtest(extract, TRAINING_MONTHS.first, BACKTEST_YEARS)
+    extract = table_path(data_dir, "readings")
+    return studies.yearly_backtest(spark, extract, scratch_path(spark, "output")).table
 
 
 def model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,7 @@ def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
     last, when there is the least left to shuffle.
     """
     known = Lookup(file_headers(lines) if headers is None else headers, ["file_name"])
-    # No salt can spread the copies of one line, so they are merged before a join that shuffles.
-    matched = known.join(lines if known.is_small else lines.distinct(), identity=["line_no"])
+    matched = known.join(lines, identity=["line_no"], may_merge_copies=True)
     text = F.col("line_text")
     # As a generator the split runs once per line. As a column, it would run again in each filter.
     fields = matched.withColumn("fields", F.explode(F.array(split_fields(text)))).select(

@@ -1,20 +1,21 @@
 """Streams end up with the batch result, even when they are stopped in the middle of a batch."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import sample_data
 from tests.helpers import assert_same_rows, typed, values, write_files
 from wattsleuth.jobs.training import basic_matrix
-from wattsleuth.models.store import load_model
+from wattsleuth.models.store import load_model, model_card
 from wattsleuth.models.training import Forest
 from wattsleuth.operators import accounts, features, metrics, monitoring
 from wattsleuth.sources import extracts, files, versions
-from wattsleuth.sources.tables import AppendTable
-from wattsleuth.streaming import backfill, jobs, retraining
+from wattsleuth.streaming import backfill, jobs
 from wattsleuth.streaming.batches import reading_stream
 from wattsleuth.streaming.ingest import ExtractIngest
-from wattsleuth.streaming.retraining import LatestModel
+from wattsleuth.streaming.retraining import LatestModel, Retraining, ScoringWithRetraining
 from wattsleuth.streaming.scoring import DetectionRates, LabelledScoring
 from wattsleuth.streaming.totals import MonthlyTotals
 
@@ -152,18 +153,41 @@ def test_a_running_stream_takes_up_each_retrained_model(spark, odd_dir, tmp_path
     assert values(job.predictions.read(), "model_version") == [0] * 100 + [1] * (len(ROWS) - 100)
 
 
+def test_scoring_does_not_wait_for_a_fit_under_way(spark, tmp_path, landing, folder, monkeypatch):
+    matrix, model_path = basic_matrix(typed(spark, sample_data.readings(53))), str(tmp_path / "m")
+    job = ScoringWithRetraining(spark, folder, Retraining(matrix, model_path, Forest(trees=3)))
+    may_finish, run = threading.Event(), Retraining.run
+    monkeypatch.setattr(Retraining, "run", lambda *given: may_finish.wait(300) and run(*given))
+    try:
+        for rows in (ROWS[:100], ROWS[100:200], ROWS[200:]):
+            deliver(landing, rows)
+            job.start(reading_stream(spark, str(landing))).awaitTermination()
+        assert values(job.predictions.read(), "model_version") == [0] * len(ROWS)
+    finally:
+        may_finish.set()
+    job.await_retraining()
+    assert model_card(spark, model_path)["last_row_no"] == ROWS[99]["row_no"]
+
+
+def test_a_restart_goes_on_with_the_saved_model(spark, odd_dir, tmp_path, landing, folder):
+    paths = (str(landing), f"{odd_dir}/legacy_readings.parquet", str(tmp_path / "model"), folder)
+    for rows in (ROWS[:100], ROWS[100:200], ROWS[200:]):
+        deliver(landing, rows)
+        table = jobs.stream_score_with_retraining(spark, *paths, Forest(trees=3, max_depth=3)).table
+    assert values(table, "model_version") == [0] * 200 + [1] * (len(ROWS) - 200)
+
+
 def test_a_clearly_worse_model_does_not_replace_the_saved_one(spark, tmp_path):
-    matrix = basic_matrix(typed(spark, sample_data.readings(53)))
-    predictions, model_path = AppendTable(spark, str(tmp_path / "seen")), str(tmp_path / "model")
-    good, blind = Forest(trees=5, max_depth=4), Forest(trees=1, max_depth=0)
-    assert retraining.retrain(matrix, predictions, model_path, good)["replaced"]
-    predictions.append(basic_matrix(typed(spark, sample_data.readings(54))))
+    matrix, results = (basic_matrix(typed(spark, sample_data.readings(seed))) for seed in (53, 54))
+    good = Retraining(matrix, str(tmp_path), Forest(trees=5, max_depth=4))
+    blind = Retraining(matrix, str(tmp_path), Forest(trees=1, max_depth=0))
+    assert good.run(None)["replaced"]
 
-    refused = retraining.retrain(matrix, predictions, model_path, blind)
+    refused = blind.run(results)
     assert (refused["replaced"], refused["new_f1"]) == (False, 0)
-    assert load_model(spark, model_path).tree_count == 5
-    assert retraining.retrain(matrix, predictions, model_path, good)["replaced"]
-    assert retraining.retrain(matrix, predictions, model_path, good)["new_results"] == 0
+    assert load_model(spark, str(tmp_path)).tree_count == 5
+    assert good.run(results)["replaced"]
+    assert good.run(results)["new_results"] == 0
 
 
 def test_deliveries_hold_every_row_once(spark):

@@ -72,6 +72,7 @@ JOBS: Sequence[Callable[..., JobResult]] = (
     streams.stream_score_labelled,
     streams.stream_detection_rates,
     streams.retrain_on_stream,
+    streams.stream_score_with_retraining,
     run_query,
 )
 
@@ -79,6 +80,7 @@ SWITCH = {"action": argparse.BooleanOptionalAction}
 # How each job parameter is read. `input_path` becomes the option `--input`, and so on.
 OPTIONS = {
     "input_path": {"help": "an extract: a semicolon file, a folder of them, or a Parquet table"},
+    "training_path": {"help": "the extract that every model is trained on, besides the stream"},
     "output_path": {"help": "where the results replace those of the run before"},
     "model_path": {"help": "where the model is saved, or a catalogue folder"},
     "model_name": {"help": "the model to use, if the catalogue has several"},

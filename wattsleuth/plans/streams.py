@@ -19,7 +19,7 @@ from wattsleuth.streaming.backfill import (
     shuffled_deliveries,
 )
 from wattsleuth.streaming.ingest import ExtractIngest
-from wattsleuth.streaming.retraining import LatestModel, retrain
+from wattsleuth.streaming.retraining import Retraining, ScoringWithRetraining
 from wattsleuth.streaming.scoring import DetectionRates, LabelledScoring
 from wattsleuth.streaming.totals import AccountProfiles, CohortMembers, MonthlyTotals
 
@@ -71,17 +71,18 @@ def stream_detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pilot readings, each scored by the forest that was the latest when it arrived.
 
-    The first forest knows the older training extract alone. Each later `model_version` has also
-    learnt from the inspection results of the deliveries before.
+    The first forest knows the older training extract alone. While a delivery is being scored, the
+    next `model_version` is fitted on the inspection results of the deliveries before it as well.
     """
     matrix = basic_matrix(readings(spark, data_dir, "legacy_readings"))
-    model_path = scratch_path(spark, "model")
-    latest = LatestModel(spark, model_path)
-    job = LabelledScoring(spark, scratch_path(spark, "stream"), latest.score)
+    retraining = Retraining(matrix, scratch_path(spark, "model"))
+    job = ScoringWithRetraining(spark, scratch_path(spark, "stream"), retraining)
 
-    def retrain_and_start(stream: DataFrame) -> StreamingQuery:
-        retrain(matrix, job.predictions, model_path)
+    def resume(stream: DataFrame) -> StreamingQuery:
+        # A backfill has no months between its deliveries in which a fit could finish.
+        job.await_retraining()
         return job.start(stream)
 
-    backfill(ordered_deliveries(readings(spark, data_dir, "pilot_readings")), retrain_and_start)
+    backfill(ordered_deliveries(readings(spark, data_dir, "pilot_readings"), count=4), resume)
+    job.await_retraining()
     return basic_predictions(job.predictions.read(), "probability", "predicted", "model_version")

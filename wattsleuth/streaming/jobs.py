@@ -16,7 +16,12 @@ from wattsleuth.sources.readings import load_readings
 from wattsleuth.sources.tables import AppendTable, KeyedTable
 from wattsleuth.streaming.batches import await_all, reading_stream
 from wattsleuth.streaming.ingest import ExtractIngest
-from wattsleuth.streaming.retraining import MAX_F1_DROP, LatestModel, retrain
+from wattsleuth.streaming.retraining import (
+    MAX_F1_DROP,
+    LatestModel,
+    Retraining,
+    ScoringWithRetraining,
+)
 from wattsleuth.streaming.scoring import DetectionRates, LabelledScoring
 from wattsleuth.streaming.totals import AccountProfiles, CohortMembers, MonthlyTotals
 
@@ -105,10 +110,32 @@ def retrain_on_stream(
     """Replace the model with one trained on an extract and on what a scoring stream has seen."""
     stream = LabelledScoring(spark, table_path, LatestModel(spark, model_path).score)
     matrix = basic_matrix(load_readings(spark, input_path))
-    report = retrain(matrix, stream.predictions, model_path, learner, min_new_results, max_f1_drop)
+    retraining = Retraining(matrix, model_path, learner, min_new_results, max_f1_drop)
+    report = retraining.run(stream.predictions.read() if stream.predictions.exists() else None)
     return JobResult(None, report, store.model_folder(spark, model_path))
 
 
+def stream_score_with_retraining(
+    spark: SparkSession,
+    input_path: str,
+    training_path: str,
+    model_path: str,
+    table_path: str,
+    learner: Learner = BALANCED_FOREST,
+    min_new_results: int = 1,
+    max_f1_drop: float = MAX_F1_DROP,
+    every: str | None = None,
+) -> JobResult:
+    """Score readings on arrival, and keep retraining the model in the same application."""
+    arrivals = reading_stream(spark, input_path)
+    matrix = basic_matrix(load_readings(spark, training_path))
+    retraining = Retraining(matrix, model_path, learner, min_new_results, max_f1_drop)
+    job = ScoringWithRetraining(spark, table_path, retraining)
+    await_all(job.start(arrivals, every))
+    job.await_retraining()
+    return _result(job.predictions)
+
+
 def _result(table: AppendTable | KeyedTable) -> JobResult:
     rows = table.read() if table.exists() else None
     return JobResult(rows, {"rows_stored": 0 if rows is None else rows.count()}, table.path)

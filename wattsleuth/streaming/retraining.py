@@ -1,11 +1,14 @@
 """Keep the model behind a scoring stream fresh.
 
-Scoring and training are separate jobs that share only a model path and a table of predictions.
-Saving replaces the model in one step, so the stream neither waits for a fit nor sees half a model.
-Each row is scored before its own inspection result is trained on, so the stored predictions are an
-honest record of every model version.
+Scoring and training share only a model path and a table of predictions, so they can run in one
+application or in two. Saving replaces the model in one step, so the stream neither waits for a fit
+nor sees half a model. Each row is scored before its own inspection result is trained on, so the
+stored predictions are an honest record of every model version.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from wattsleuth.models import experiments, store
 from wattsleuth.models.training import BALANCED_FOREST, Learner, fit
 from wattsleuth.schema import BASIC_FEATURES
 from wattsleuth.sources import versions
-from wattsleuth.sources.tables import AppendTable
+from wattsleuth.streaming.scoring import LabelledScoring
 
 MAX_F1_DROP = 0.02
 HOLD_OUT_ONE_IN = 5
@@ -33,44 +36,69 @@ class LatestModel:
         return self._model.score(rows).withColumn("model_version", F.lit(version.number))
 
 
-def retrain(
-    matrix: DataFrame,
-    predictions: AppendTable,
-    model_path: str,
-    learner: Learner = BALANCED_FOREST,
-    min_new_results: int = 1,
-    max_f1_drop: float = MAX_F1_DROP,
-) -> dict:
-    """Fit on a base training `matrix` and the results streamed so far, and replace the model.
+@dataclass(frozen=True)
+class Retraining:
+    """Fits on a base training `matrix` and the results streamed so far, and replaces the model.
 
     Nothing is fitted until `min_new_results` rows have come in since the saved model's fit, so
     this can be run on any schedule, and again after a stop. A fifth of those rows is held out, and
     the saved model stays if the new one's F1 on them is clearly more than `max_f1_drop` lower.
-    They are trained on the next time. The answer tells what was decided, and on which figures.
+    They are trained on the next time.
     """
-    spark = matrix.sparkSession
-    columns = ["row_no", *BASIC_FEATURES, "inspected"]
-    base = matrix.select(*columns)
-    streamed = predictions.read().select(*columns) if predictions.exists() else base.limit(0)
-    seen_up_to = store.model_card(spark, model_path).get("last_row_no")
-    is_new = F.lit(True) if seen_up_to is None else F.col("row_no") > seen_up_to
-    new_results, last_row_no = streamed.agg(F.count_if(is_new), F.max("row_no")).first()
-    figures = {"new_results": new_results, "last_row_no": last_row_no}
-
-    has_model = versions.latest(spark, model_path) is not None
-    if has_model and new_results < min_new_results:
-        return {"replaced": False, **figures}
-    ticket = F.xxhash64(F.lit(learner.seed), "row_no")
-    is_test = is_new & (F.pmod(ticket, F.lit(HOLD_OUT_ONE_IN)) == 0)
-    challenger = fit(base.unionByName(streamed.where(~is_test)), BASIC_FEATURES, learner)
-    if has_model:
-        models = {"saved_f1": store.load_model(spark, model_path), "new_f1": challenger}
-        board = experiments.compare_models(streamed.where(is_test), models)
-        entries = board.collect()
-        figures.update({entry.model_name: entry.f1 for entry in entries})
-        # About two standard errors, so that a small holdout can't keep a model out by chance.
-        noise = max(1, entries[0].tp + entries[0].fn) ** -0.5
-        if figures["saved_f1"] - figures["new_f1"] > max_f1_drop + noise:
+
+    matrix: DataFrame
+    model_path: str
+    learner: Learner = BALANCED_FOREST
+    min_new_results: int = 1
+    max_f1_drop: float = MAX_F1_DROP
+
+    def run(self, results: DataFrame | None) -> dict:
+        """Retrain on a stream's scored `results`, if it has any. Tells what was decided and why."""
+        spark, path = self.matrix.sparkSession, self.model_path
+        base = self.matrix.select("row_no", *BASIC_FEATURES, "inspected")
+        streamed = base.limit(0) if results is None else results.select(*base.columns)
+        seen_up_to = store.model_card(spark, path).get("last_row_no")
+        is_new = F.lit(True) if seen_up_to is None else F.col("row_no") > seen_up_to
+        new_results, last_row_no = streamed.agg(F.count_if(is_new), F.max("row_no")).first()
+        figures = {"new_results": new_results, "last_row_no": last_row_no}
+
+        has_model = versions.latest(spark, path) is not None
+        if has_model and new_results < self.min_new_results:
             return {"replaced": False, **figures}
-    store.save_model(spark, challenger, model_path, learner=learner, **figures)
-    return {"replaced": True, **figures}
+        ticket = F.xxhash64(F.lit(self.learner.seed), "row_no")
+        is_test = is_new & (F.pmod(ticket, F.lit(HOLD_OUT_ONE_IN)) == 0)
+        challenger = fit(base.unionByName(streamed.where(~is_test)), BASIC_FEATURES, self.learner)
+        if has_model:
+            models = {"saved_f1": store.load_model(spark, path), "new_f1": challenger}
+            entries = experiments.compare_models(streamed.where(is_test), models).collect()
+            figures.update({entry.model_name: entry.f1 for entry in entries})
+            # About two standard errors, so that a small holdout can't keep a model out by chance.
+            noise = max(1, entries[0].tp + entries[0].fn) ** -0.5
+            if figures["saved_f1"] - figures["new_f1"] > self.max_f1_drop + noise:
+                return {"replaced": False, **figures}
+        store.save_model(spark, challenger, path, learner=self.learner, **figures)
+        return {"replaced": True, **figures}
+
+
+class ScoringWithRetraining(LabelledScoring):
+    """A scoring stream that has its model retrained in the background, one fit at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, retraining: Retraining):
+        super().__init__(spark, folder, self._score_and_retrain)
+        self._retraining, self._latest = retraining, LatestModel(spark, retraining.model_path)
+        self._trainer, self._fit = ThreadPoolExecutor(max_workers=1), None
+        if versions.latest(spark, retraining.model_path) is None:
+            retraining.run(None)
+
+    def await_retraining(self) -> None:
+        """Wait for the fit under way, if there is one, and raise its error if it failed."""
+        if self._fit is not None:
+            self._fit.result()
+
+    def _score_and_retrain(self, rows: DataFrame) -> DataFrame:
+        """Give a batch the latest model, and only then start a fit on the batches before it."""
+        scored = self._latest.score(rows)
+        if self.predictions.exists() and (self._fit is None or self._fit.done()):
+            self.await_retraining()
+            self._fit = self._trainer.submit(self._retraining.run, self.predictions.read())
+        return scored

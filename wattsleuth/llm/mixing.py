@@ -5,12 +5,12 @@ in proportion. Projected gradient descent then fits one sampling rate per docume
 squares between the expected token totals and their targets.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import chunks, list_column, struct_column
@@ -55,21 +55,30 @@ class DomainModel:
 class Mixture:
     """The documents with their rates, and each domain's tokens before, as aimed at and as fitted.
 
-    `rows` adds `n_tokens`, `posteriors` (in the order of `domains`), the likeliest `domain`, the
-    `rate`, and `copies`, a draw that rounds the rate up or down without bias.
+    `fitted` is the input with one more column, a struct that `rows` spells out.
     """
 
-    rows: DataFrame
+    fitted: DataFrame
     domains: list[str]
     available: np.ndarray
     targets: np.ndarray
     expected: np.ndarray
 
+    @property
+    def rows(self) -> DataFrame:
+        """The input with `n_tokens`, `posteriors`, the likeliest `domain`, `rate` and `copies`.
+
+        Posteriors are in the order of `domains`. The copies are a draw that rounds the rate up or
+        down without bias.
+        """
+        fit = self.fitted.schema[-1]
+        return with_fields(self.fitted, F.col(fit.name), fit.dataType.names).drop(fit.name)
+
     def sample(self) -> DataFrame:
-        """Each row as often as it was drawn."""
-        copy = spare_name(self.rows)
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return self.rows.withColumn(copy, repeats).drop(copy)
+        """Each input row, unchanged, as often as it was drawn."""
+        fit = self.fitted.columns[-1]
+        repeats = F.array_repeat(F.lit(0), F.col(fit)["copies"].cast("int"))
+        return self.fitted.withColumn(fit, F.explode(repeats)).drop(fit)
 
 
 def fit_domains(
@@ -115,8 +124,10 @@ def mix_domains(
     """
     if min(weights.values(), default=0) < 0 or not 0 <= volume <= max_rate:
         raise ValueError("weights must not be negative, and the volume must be from 0 to max_rate")
-    rows = checkpoint(_with_posteriors(docs, model, tokenizer_path))
-    count = len(model.domains)
+    fit, count = spare_name(docs), len(model.domains)
+    classify = _classifier(docs.sparkSession, model, tokenizer_path)
+    classified = checkpoint(docs.withColumn(fit, classify("text")))
+    rows = classified.select(f"{fit}.*")
     (available,) = _expected_tokens(rows, ["1.0D"], count)
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
     expected = targets = volume * available
@@ -132,7 +143,7 @@ def mix_domains(
         if np.abs(error).max(initial=0) <= tolerance * targets.sum():
             break
         trials = [factor * error / size for factor in STEP_FACTORS]
-        current = rows.withColumn("rate", _rate(moves, volume, max_rate))
+        current = rows.withColumn("rate", _rate(F.col("posteriors"), moves, volume, max_rate))
         totals = _expected_tokens(current, [_step_sql(move, max_rate) for move in trials], count)
         losses = ((targets - totals) ** 2 / size).sum(axis=1)
         if losses.min() > (1 - tolerance) * (error**2 / size).sum():
@@ -140,9 +151,10 @@ def mix_domains(
         moves.append(trials[losses.argmin()])
         expected = totals[losses.argmin()]
 
-    copies = F.floor(F.col("rate") + uniform(F.lit("mix"), "doc_id", text_of()))
-    rated = rows.withColumn("rate", _rate(moves, volume, max_rate)).withColumn("copies", copies)
-    return Mixture(rated, model.domains, available, targets, expected)
+    rate = _rate(F.col(fit)["posteriors"], moves, volume, max_rate)
+    copies = F.floor(rate + uniform(F.lit("mix"), "doc_id", text_of()))
+    drawn = F.col(fit).withField("rate", rate).withField("copies", copies)
+    return Mixture(classified.withColumn(fit, drawn), model.domains, available, targets, expected)
 
 
 def _features(texts: pa.Array, words: Words) -> np.ndarray:
@@ -150,8 +162,10 @@ def _features(texts: pa.Array, words: Words) -> np.ndarray:
     return np.hstack([word_features(words, 12), gram_features(texts, 2, 10)])
 
 
-def _with_posteriors(docs: DataFrame, model: DomainModel, tokenizer_path: str | None) -> DataFrame:
-    encode = tokenizer_path and shared_encoder(docs.sparkSession, tokenizer_path)
+def _classifier(
+    spark: SparkSession, model: DomainModel, tokenizer_path: str | None
+) -> Callable[[str], Column]:
+    encode = tokenizer_path and shared_encoder(spark, tokenizer_path)
 
     def describe(texts: pa.Array) -> pa.Array:
         words = Words(texts, lower_case=True)
@@ -169,11 +183,10 @@ def _with_posteriors(docs: DataFrame, model: DomainModel, tokenizer_path: str |
         parts = chunks(texts, max_rows=FEATURE_ROWS)
         return pa.concat_arrays([describe(texts[rows]) for rows in parts])
 
-    verdict = classify.asNondeterministic()("text")
-    return with_fields(docs, verdict, ["n_tokens", "posteriors", "domain"])
+    return classify
 
 
-def _rate(moves: list[np.ndarray], start: float, max_rate: float) -> Column:
+def _rate(posteriors: Column, moves: list[np.ndarray], start: float, max_rate: float) -> Column:
     """A document's rate after the steps so far.
 
     A step is one number per domain, so replaying them is cheaper than storing every rate anew.
@@ -182,7 +195,7 @@ def _rate(moves: list[np.ndarray], start: float, max_rate: float) -> Column:
         return F.lit(float(start))
 
     def step(rate: Column, move: Column) -> Column:
-        pushes = F.zip_with("posteriors", move, lambda share, push: share * push)
+        pushes = F.zip_with(posteriors, move, lambda share, push: share * push)
         moved = F.aggregate(pushes, rate, lambda total, push: total + push)
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 

@@ -38,10 +38,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def domain_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix, which has each row at most once and few toxic or poor ones."""
-    columns = [F.col(f"`{name}`") for name in docs.columns]
-    packed = docs.select("doc_id", "text", F.struct(*columns).dropFields("text").alias("rest"))
-    drawn = training_mix(packed, read_table(spark, sf_dir, "labels")).sample()
-    return drawn.select("text", "rest.*").select(*columns)
+    return training_mix(docs, read_table(spark, sf_dir, "labels")).sample()
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tests import sample_data
 from tests.helpers import assert_beats_flagging_everything, assert_same_rows, frame, typed, values
 from wattsleuth.jobs.training import basic_matrix
 from wattsleuth.models import experiments, explain, store
-from wattsleuth.models.training import BoostedTrees, Forest, fit, training_cells
+from wattsleuth.models.training import BoostedTrees, Forest, fit, fitted_rows, training_cells
 from wattsleuth.operators.sampling import stratified_folds, stratified_split
 from wattsleuth.schema import BASIC_FEATURES
 
@@ -38,8 +38,33 @@ def test_cells_count_every_row_at_its_nearest_grid_point(spark):
     xs = [-9, 0, 5, 5.001, 10, 10, 20, 99]
     schema = "row_no int, x double, y int, inspected int"
     rows = frame(spark, [(row_no, x, 7, 0) for row_no, x in enumerate(xs)], schema)
-    cells = training_cells(rows, {"x": np.array([0.0, 10, 30]), "y": np.array([7.0])}, parts=1)
-    assert values(cells, "x", "y", "count", by="x") == [(0, 7, 3), (10, 7, 4), (30, 7, 1)]
+    grids = {"x": np.array([0.0, 10, 30]), "y": np.array([7.0])}
+    cells = training_cells(rows.withColumn("weight", F.lit(1.0)), grids)
+    assert values(cells, "x", "y", "weight", by="x") == [(0, 7, 3), (10, 7, 4), (30, 7, 1)]
+
+
+def test_a_rare_feature_value_survives_among_two_million_rows(spark):
+    rare = (F.col("id") % 200_000 == 7).cast("int")
+    columns = {"row_no": F.col("id"), "x": rare, "inspected": rare}
+    rows = spark.range(2_000_000).withColumns(columns)
+    model = fit(rows, ["x"], BoostedTrees(trees=1, max_depth=1))
+    assert values(model.score(rows.where("x = 1 OR id < 3")), "predicted") == [0] * 3 + [1] * 10
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_the_row_bound_keeps_rare_rows_and_the_weight_of_each_class(spark, balanced):
+    rows = spark.range(100_000).selectExpr("id AS row_no", "int(id % 200 = 0) AS inspected")
+
+    def drawn(**settings):
+        fitted = fitted_rows(rows, Forest(balanced=balanced, **settings))
+        totals = fitted.groupBy("inspected").agg(F.count("*").alias("rows"), F.sum("weight"))
+        return list(zip(*values(totals, "rows", "sum(weight)", by="inspected")))
+
+    (counts, weights), (all_counts, all_weights) = drawn(max_rows=10_000), drawn(max_rows=0)
+    assert all_counts == (99_500, 500)
+    assert counts == (pytest.approx(9500, rel=0.03), 500)
+    assert weights == pytest.approx(all_weights, rel=0.03)
+    assert drawn(max_rows=10_000)[0] == counts != drawn(max_rows=10_000, seed=1)[0]
 
 
 def test_boosting_on_cells_gives_the_model_that_the_rows_would(spark):

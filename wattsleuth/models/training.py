@@ -1,9 +1,11 @@
 """Fit forests and boosted trees with MLlib.
 
-MLlib sees a feature only through a fixed number of bins, and passes over its input once per tree
-level: hundreds of times for a boosted model. Rows in the same bins are alike to it, so they are
-first aggregated into weighted *cells*. Every row counts in a cell's weight, but with three
-features the number of cells is bounded however many readings there are.
+MLlib keeps its input in memory and passes over it once per tree level, so a learner's `max_rows`
+bounds the labelled rows that are fitted. It is the only bound, and 0 turns it off. Counts, metrics
+and scores always cover every row.
+
+Forests are fitted on the rows themselves. Boosting makes hundreds of passes and draws no rows, so
+rows that fall in the same bins are first merged into weighted *cells*, which gives the same trees.
 """
 
 import math
@@ -11,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
-from typing import ClassVar, TypeVar
+from typing import TypeVar
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -26,13 +28,14 @@ from wattsleuth import settings
 from wattsleuth.functions.usage import NOISE
 from wattsleuth.operators.sampling import SEED, class_sizes, class_weight
 from wattsleuth.operators.selection import label, require_features
-from wattsleuth.operators.skew import probe
 from wattsleuth.sources import scratch
 
-# About this many rows decide where the bins lie, as they would within MLlib.
-GRID_ROWS = 50_000
-MIN_CELLS_PER_TASK = 2_000
-MAX_CELLS_PER_TASK = 1_000_000
+MAX_ROWS = 5_000_000
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 50_000
+# Quantiles come from a histogram with this many steps for each of the 2,098 octaves of a double.
+STEPS_PER_OCTAVE = 512
+MAX_STEPS = 2 * 2_098 * STEPS_PER_OCTAVE + 1
 COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_weight"}
 # Declaring both classes gives every model two probabilities, even if it saw only one class.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -49,9 +52,7 @@ class Forest:
     balanced: bool = False
     bins: int = 128
     seed: int = SEED
-
-    # Bagging draws whole input rows, so a cell is dealt into parts that are drawn separately.
-    parts_per_cell: ClassVar[int] = 16
+    max_rows: int = MAX_ROWS
 
     def estimator(self, feature_count: int) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -75,8 +76,7 @@ class BoostedTrees:
     balanced: bool = False
     bins: int = 128
     seed: int = SEED
-
-    parts_per_cell: ClassVar[int] = 1
+    max_rows: int = MAX_ROWS
 
     def estimator(self, feature_count: int) -> GBTClassifier:
         return GBTClassifier(
@@ -117,33 +117,50 @@ class TrainedModel:
 
 
 def fit(rows: DataFrame, features: Sequence[str], learner: Learner) -> TrainedModel:
-    """Learn `inspected` from the features of all `rows`, which should be materialized.
+    """Learn `inspected` from the features of `rows`, which should be materialized.
 
     The model depends on the rows and the learner alone, not on how the rows are stored.
     """
     require_features(rows, features)
-    sizes = class_sizes(rows)
-    if not sizes:
-        raise ValueError("there are no rows to train on")
-    grids = _grids(rows, features, learner.bins, sum(sizes.values()))
     assembler = VectorAssembler(inputCols=list(features), outputCol=COLUMNS["featuresCol"])
-    # Weights of single precision add up exactly, so a pure node is recognised as one.
-    row_weight = class_weight(sizes).cast("float") if learner.balanced else F.lit(1)
-
     with scratch.scratch_scope(rows.sparkSession):
-        cells = scratch.materialize(training_cells(rows, grids, learner.parts_per_cell))
-        examples = _in_fixed_layout(cells).select(
+        fitted = fitted_rows(rows.select("row_no", *features, "inspected"), learner)
+        if isinstance(learner, BoostedTrees):
+            grids = feature_grids(fitted, features, learner.bins)
+            fitted = scratch.materialize(training_cells(fitted, grids))
+        examples = _in_fixed_layout(fitted).select(
             *features,
-            F.col("inspected").cast("double").alias(COLUMNS["labelCol"], metadata=TWO_CLASSES),
-            (F.col("count") * row_weight.cast("double")).alias(COLUMNS["weightCol"]),
+            label().cast("double").alias(COLUMNS["labelCol"], metadata=TWO_CLASSES),
+            F.col("weight").alias(COLUMNS["weightCol"]),
         )
         trees = learner.estimator(len(features)).fit(assembler.transform(examples))
     # The copy leaves out the training summary, which would drag the session into scoring tasks.
     return TrainedModel(PipelineModel([assembler, trees.copy()]))
 
 
-def training_cells(rows: DataFrame, grids: Mapping[str, np.ndarray], parts: int) -> DataFrame:
-    """Count the rows per class and nearest grid point of each feature, in up to `parts` parts.
+def fitted_rows(rows: DataFrame, learner: Learner) -> DataFrame:
+    """The rows that `learner` is fitted on, with their `weight`.
+
+    Beyond `max_rows`, about that many are drawn by a seeded hash, half of them from the rarer class
+    if it has enough. Weights give each class the total that it would have had with all its rows.
+    """
+    sizes = class_sizes(rows)
+    if not sizes:
+        raise ValueError("there are no rows to train on")
+    room, rates = learner.max_rows or math.inf, {0: 1.0, 1: 1.0}
+    for place, name in enumerate(sorted(sizes, key=sizes.get)):
+        drawn = min(sizes[name], room / (len(sizes) - place))
+        room, rates[name] = room - drawn, drawn / sizes[name]
+
+    rate = F.when(label() == 1, rates[1]).otherwise(rates[0])
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("fit"), F.lit(learner.seed), "row_no"), 11) / 2**53
+    weight = (class_weight(sizes) if learner.balanced else F.lit(1)) / rate
+    # Weights of single precision add up exactly, so a pure node is recognised as one.
+    return rows.where(draw < rate).withColumn("weight", weight.cast("float").cast("double"))
+
+
+def training_cells(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
+    """Add up the `weight` of the rows per class and nearest grid point of each feature.
 
     MLlib splits midway between neighbouring values, which is just where the nearest grid point
     changes. Trees grown on cells therefore send the original rows the same way.
@@ -162,37 +179,39 @@ def training_cells(rows: DataFrame, grids: Mapping[str, np.ndarray], parts: int)
         place = F.col(f"_bin_{name}").cast("int") if name in boundaries else 0
         return F.get(F.lit(grids[name]), place).alias(name)
 
-    part = F.pmod(F.xxhash64("row_no"), F.lit(parts)).alias("part")
-    return rows.groupBy(*map(nearest, grids), label().alias("inspected"), part).count()
+    cells = rows.groupBy(*map(nearest, grids), label().alias("inspected"))
+    return cells.agg(F.sum("weight").alias("weight"))
 
 
-def _grids(
-    rows: DataFrame, features: Sequence[str], bins: int, row_count: int
-) -> dict[str, np.ndarray]:
-    """Per feature, fewer than `bins` ascending values: all that it takes, or else its quantiles."""
-    probed = probe(rows, ["row_no"], math.ceil(row_count / GRID_ROWS)).select(*features)
-    table = scratch.fetch(probed, 2 * GRID_ROWS, "rows probed for the bins")
+def feature_grids(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, np.ndarray]:
+    """Per feature, fewer than `bins` ascending values: all that any row has, or else quantiles."""
+    value = F.col("value")
+    step = F.signum(value), F.floor(F.log2(F.abs(value)) * STEPS_PER_OCTAVE)
     grids = {}
     for name in features:
-        values = table[name].to_numpy().astype(float)
-        grid = np.unique(values)
-        if len(grid) >= bins:
-            grid = np.unique(np.quantile(values, np.linspace(0, 1, bins - 1), method="nearest"))
+        values = rows.select(F.col(name).cast("double").alias("value"))
+        grid = np.sort(values.distinct().limit(bins).toArrow()["value"])
+        if len(grid) == bins:
+            steps = values.groupBy(*step).agg(F.min(value).alias("low"), F.count("*").alias("rows"))
+            table = scratch.fetch(steps.select("low", "rows"), MAX_STEPS, "steps").sort_by("low")
+            reached = np.cumsum(table["rows"])
+            places = np.searchsorted(reached, np.linspace(0, reached[-1], bins - 1))
+            grid = np.unique(table["low"].to_numpy()[places])
         # Values that differ only by floating-point noise have no boundary between them.
         grids[name] = grid[np.diff(grid, prepend=-np.inf) > NOISE * np.abs(grid)]
     return grids
 
 
-def _in_fixed_layout(cells: DataFrame) -> DataFrame:
-    """Partition and sort cells by their content alone, because bagging is seeded per partition.
+def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """Partition and sort rows by their content alone, because bagging is seeded per partition.
 
     Every task also emits statistics for every open node, so the number of tasks only doubles when
-    the cells quadruple, until the tasks are full.
+    the rows quadruple, until the tasks are full.
     """
-    count = cells.count()
-    doublings = int(math.log(max(1, count / MIN_CELLS_PER_TASK), 4))
-    tasks = max(2**doublings, math.ceil(count / MAX_CELLS_PER_TASK))
-    return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+    count = rows.count()
+    doublings = math.ceil(math.log(max(1, count / MIN_ROWS_PER_TASK), 4))
+    tasks = max(2**doublings, math.ceil(count / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

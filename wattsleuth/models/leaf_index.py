@@ -8,7 +8,7 @@ ten times faster than walking the trees with NumPy.
 The functions that run in tasks are closures, so executors need NumPy but not this package.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 WORD_BITS = 64
 # A word has a slot for each of its bits and a last one for "no bit set".
@@ -44,17 +45,21 @@ class LeafIndex:
         self._slots, self._find = _index_leaves(self.leaves, lower[is_leaf], upper[is_leaf])
         self._slot_count = self._slots.max() + WORD_SLOTS
 
-    def total(self, inputs: Sequence[Column], leaf_values: Sequence[float]) -> Column:
-        """For each row, the sum of the values of the leaves that it reaches."""
-        find, values = self._find, np.zeros(self._slot_count)
-        values[self._slots] = leaf_values
+    def totals(
+        self, inputs: Sequence[Column], leaf_values: Mapping[str, Sequence[float]]
+    ) -> Column:
+        """A struct with each named value, summed over the leaves that a row reaches."""
+        find, names = self._find, list(leaf_values)
+        values = np.zeros((len(names), self._slot_count))
+        values[:, self._slots] = list(leaf_values.values())
 
-        @F.arrow_udf("double")
+        @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
         def sum_over_trees(*columns: pa.Array) -> pa.Array:
-            totals = np.zeros(len(columns[0]))
+            totals = np.zeros((len(names), len(columns[0])))
             for chunk, hits in find(columns):
-                totals[chunk] += values.take(hits).sum(axis=1)
-            return pa.array(totals)
+                for total, of_leaves in zip(totals, values):
+                    total[chunk] += of_leaves.take(hits).sum(axis=1)
+            return pa.StructArray.from_arrays(list(totals), names)
 
         # Without this mark, a filter on the score is pushed down as a second evaluation.
         return sum_over_trees.asNondeterministic()(*inputs)

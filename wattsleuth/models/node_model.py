@@ -71,9 +71,11 @@ class NodeModel:
         inputs = self._inputs(rows)
         for place, load in enumerate(self.parts):
             trees = load()
-            sums = {name: trees.total(inputs, each) for name, each in leaf_values(trees).items()}
+            values = leaf_values(trees)
+            sums = {name: F.col("_sums")[name] for name in values}
             if place > 0:
                 rows = scratch.materialize(rows)
                 sums = {name: F.col(name) + total for name, total in sums.items()}
-            rows = rows.withColumns(sums)
+            rows = rows.withColumn("_sums", trees.totals(inputs, values))
+            rows = rows.withColumns(sums).drop("_sums")
         return rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, values
 from tests.sample_data import ODD_CODES
 from wattsleuth.sources import exports, scratch, tables, versions
+from wattsleuth.sources.publishing import ForeignFiles, publishing
 from wattsleuth.sources.tables import AppendTable, KeyedTable, MonthlyTable
 
 # Identifiers that are made up to trip a CSV writer.
@@ -40,7 +41,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_older_one(spark, tmp_pa
     ]
     older = frame(spark, [(0, "old", 1, "old", "old", 1.0, JANUARY, 0, 0)], SCORED)
     exports.replace_predictions(older, exports.DATED, str(tmp_path))
-    folder = exports.replace_predictions(frame(spark, rows, SCORED), exports.DATED, str(tmp_path))
+    exports.replace_predictions(frame(spark, rows, SCORED), exports.DATED, str(tmp_path))
 
     in_order = sorted(rows, key=lambda row: (row[2] is None, row[2], row[0]))
     expected = [
@@ -49,14 +50,59 @@ def test_an_export_reads_back_unchanged_and_replaces_the_older_one(spark, tmp_pa
     ]
     read_back = exports.read_predictions(spark, str(tmp_path), exports.DATED).collect()
     assert sorted(map(tuple, read_back), key=repr) == sorted(expected, key=repr)
+    assert spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"').count() == len(rows)
 
-    (part,) = Path(folder).glob("predictions/*.csv")
+    (part,) = tmp_path.glob("**/*.csv")
     with part.open(newline="", encoding="utf-8") as text:
         header, *records = csv.reader(text, strict=True)
     assert header == exports.DATED.columns
     assert [record[:2] for record in records] == [[r[0] or "", str(r[1] or "")] for r in expected]
 
 
+def test_a_stopped_run_leaves_the_older_export_readable(spark, tmp_path):
+    path = str(tmp_path / "export")
+    with publishing(spark, path) as folder:
+        exports.write_csv(pairs(spark, (1, "old")), folder)
+    with pytest.raises(KeyboardInterrupt), publishing(spark, path) as folder:
+        exports.write_csv(pairs(spark, (2, "new")), folder)
+        raise KeyboardInterrupt
+    assert spark.read.csv(path, header=True).collect() == [("1", "old")]
+
+
+@pytest.mark.parametrize("has_export", [False, True])
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path, has_export):
+    if has_export:
+        with publishing(spark, str(tmp_path)) as folder:
+            exports.write_csv(pairs(spark, (1, "old")), folder)
+    (tmp_path / "notes.txt").write_text("not ours")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ForeignFiles, match="notes.txt"), publishing(spark, str(path)):
+            pass
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
+def test_long_runs_keep_few_folders_and_spare_those_of_earlier_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 4)
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
+
+    def run(batches):
+        log = AppendTable(spark, str(tmp_path / "log"))
+        latest = KeyedTable(spark, str(tmp_path / "latest"), ["key"])
+        for number in batches:
+            log.append(pairs(spark, (number, "row")), number)
+            latest.upsert(pairs(spark, (number % 2, str(number))), number)
+            assert all(len(list(table.iterdir())) <= 16 for table in tmp_path.iterdir())
+        return log, latest
+
+    run(range(1))
+    of_first_run = list(tmp_path.glob("*/*"))
+    log, latest = run(range(1, 40))
+    assert values(log.read(), "key", by="key") == list(range(40))
+    assert values(log.read(before=39), "key", by="key") == list(range(39))
+    assert sorted(latest.read().collect()) == [(0, "38"), (1, "39")]
+    assert all(folder.exists() for folder in of_first_run)
+
+
 def test_a_write_that_stops_midway_leaves_the_older_version_in_force(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="no complete output"):

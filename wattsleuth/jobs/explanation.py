@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from wattsleuth.jobs.results import JobResult, write_report
 from wattsleuth.models import explain, store
-from wattsleuth.sources import exports, scratch, versions
+from wattsleuth.sources import exports, scratch
+from wattsleuth.sources.publishing import DETAILS, publishing
 
 MAX_REPORTED_FEATURES = 10_000
 
@@ -20,11 +21,11 @@ def explain_model(
     report = {"features": [feature.asDict() for feature in sorted(summary.collect())]}
     if not report["features"]:
         raise LookupError(f"{model_path} has no forest {model_name or 'at all'}")
-    with versions.replacing(spark, output_path) as folder:
+    with publishing(spark, output_path) as folder:
         rules = explain.tree_rules(catalogue.forests().first_trees())
-        exports.write_rules(rules, f"{folder}/rules")
-        write_report(spark, folder, report)
-    return JobResult(summary, report, folder)
+        exports.write_rules(rules, folder)
+        write_report(spark, f"{folder}/{DETAILS}", report)
+    return JobResult(summary, report, output_path)
 
 
 def export_model(spark: SparkSession, model_path: str) -> JobResult:

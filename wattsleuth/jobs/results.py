@@ -1,7 +1,7 @@
 """What a job leaves behind.
 
-A run writes one new version of its output path, holding its tables, its CSV export and
-`report.json`. They replace those of the run before together, and only if the run succeeds.
+The files of an export lie directly in its output path, and the job's tables and `report.json` in
+`_details` below. They replace those of the run before together, and only if the run succeeds.
 """
 
 import logging
@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsleuth.operators import metrics
-from wattsleuth.sources import exports, files, scratch, versions
+from wattsleuth.sources import exports, files, scratch
+from wattsleuth.sources.publishing import DETAILS, publishing, require_export
 
 REPORT = "report.json"
-SCORES = "scores.parquet"
+SCORES = f"{DETAILS}/scores.parquet"
 
 log = logging.getLogger("wattsleuth")
 
@@ -54,14 +55,16 @@ def publish_scores(
 ) -> JobResult:
     """Store scored rows, then export and summarise the stored rows, so scoring runs once."""
     spark = scored.sparkSession
-    with versions.replacing(spark, output_path) as folder:
+    with publishing(spark, output_path) as folder:
         stored = scratch.store(scored, f"{folder}/{SCORES}")
         exports.write_predictions(stored, layout, folder)
         report = {**summarise(stored), **figures}
-        write_report(spark, folder, report)
-    return JobResult(stored, report, folder)
+        write_report(spark, f"{folder}/{DETAILS}", report)
+    table = spark.read.schema(stored.schema).parquet(f"{output_path}/{SCORES}")
+    return JobResult(table, report, output_path)
 
 
 def stored_scores(spark: SparkSession, output_path: str) -> DataFrame:
     """The scored rows of the latest successful run at `output_path`."""
-    return spark.read.parquet(f"{versions.current(spark, output_path).folder}/{SCORES}")
+    require_export(spark, output_path)
+    return spark.read.parquet(f"{output_path}/{SCORES}")

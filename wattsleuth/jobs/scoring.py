@@ -24,7 +24,8 @@ from wattsleuth.operators.cohort import VIOLATORS, Cohort, cohort_features
 from wattsleuth.operators.features import basic_features, extended_features, unlabelled_features
 from wattsleuth.operators.selection import filter_period
 from wattsleuth.schema import BASIC_FEATURES
-from wattsleuth.sources import exports, extracts, scratch, versions
+from wattsleuth.sources import exports, extracts, scratch
+from wattsleuth.sources.publishing import DETAILS, publishing
 from wattsleuth.sources.readings import load_readings
 
 ALWAYS_STORED = ("row_no", "ca", "period", "probability", "predicted")
@@ -97,8 +98,8 @@ def score_extract_files(
 ) -> JobResult:
     """Score a folder of raw extracts without labels, each file on its own and to its own export.
 
-    All files go through one plan: the file name is simply part of the account's key. The output
-    also has the tables `scored_files`, with each file's flagged share, and `skipped_files`.
+    All files go through one plan: the file name is simply part of the account's key. The output's
+    details list `scored_files`, each with its flagged share even if it is empty, and `skipped_files`.
     """
     model = store.load_model(spark, model_path, model_name)
     lines = extracts.load_lines(spark, input_path)
@@ -108,18 +109,21 @@ def score_extract_files(
     features = unlabelled_features(
         scratch.materialize(readings), key=["file_name", "ca"], order=["line_no"]
     )
-    with versions.replacing(spark, output_path) as folder:
+    with publishing(spark, output_path) as folder:
         scored = model.score(features).select(*columns, "probability", "predicted")
         stored = scratch.store(scored, f"{folder}/{SCORES}")
         exports.write_predictions(stored, exports.PER_FILE, folder)
 
-        shares = stored.groupBy("file_name").agg(*metrics.flag_counts())
-        exports.write_csv(shares.select("*", metrics.flagged_percent()), f"{folder}/scored_files")
+        details = f"{folder}/{DETAILS}"
+        counts = stored.groupBy("file_name").agg(*metrics.flag_counts())
+        usable = headers.where("is_usable").select("file_name")
+        shares = usable.join(counts, "file_name", "left").fillna(0)
+        exports.write_csv(shares.select("*", metrics.flagged_percent()), f"{details}/scored_files")
         skipped = headers.where(~F.col("is_usable")).select("file_name")
-        exports.write_csv(skipped, f"{folder}/skipped_files")
+        exports.write_csv(skipped, f"{details}/skipped_files")
         report = {**workload_report(stored), "skipped_files": skipped.count()}
-        write_report(spark, folder, report)
-    return JobResult(stored, report, folder)
+        write_report(spark, details, report)
+    return JobResult(stored_scores(spark, output_path), report, output_path)
 
 
 def promote_best_model(
@@ -157,10 +161,10 @@ def write_shortlist(
 
 def publish_shortlist(shortlist: DataFrame, output_path: str) -> JobResult:
     """Replace the shortlist at `output_path`."""
-    spark = shortlist.sparkSession
-    with versions.replacing(spark, output_path) as folder:
-        stored = scratch.store(shortlist, f"{folder}/shortlist.parquet")
-        exports.write_csv(stored, f"{folder}/shortlist")
+    spark, table = shortlist.sparkSession, f"{DETAILS}/shortlist.parquet"
+    with publishing(spark, output_path) as folder:
+        stored = scratch.store(shortlist, f"{folder}/{table}")
+        exports.write_csv(stored, folder)
         report = {"accounts_listed": stored.count()}
-        write_report(spark, folder, report)
-    return JobResult(stored, report, folder)
+        write_report(spark, f"{folder}/{DETAILS}", report)
+    return JobResult(spark.read.parquet(f"{output_path}/{table}"), report, output_path)

@@ -14,7 +14,8 @@ from wattsleuth.plans.inputs import (
     training_range,
 )
 from wattsleuth.schema import with_older_names
-from wattsleuth.sources import exports, scratch, versions
+from wattsleuth.sources import exports, scratch
+from wattsleuth.sources.publishing import publishing
 
 
 def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first tree of each saved forest as one rule per leaf, also written as text."""
     first_trees = Catalogue.read(spark, data_dir).forests().first_trees()
     rules = explain.tree_rules(first_trees).drop("tree_id")
-    with versions.replacing(spark, scratch.scratch_path(spark, "output")) as folder:
-        exports.write_rules(rules, f"{folder}/rules")
+    with publishing(spark, scratch.scratch_path(spark, "output")) as folder:
+        exports.write_rules(rules, folder)
     return rules
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattsleuth.functions.periods import format_period
 from wattsleuth.schema import READING_TYPES, current_name
-from wattsleuth.sources import versions
+from wattsleuth.sources.publishing import publishing, require_export
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer spaces.
 CSV_FORMAT = {
@@ -28,7 +28,6 @@ EXPORT_TYPES = {
     "actual": "int",
     "predicted": "int",
 }
-PREDICTIONS = "predictions"
 
 
 @dataclass(frozen=True)
@@ -79,23 +78,22 @@ def prediction_table(scored: DataFrame, layout: Layout, keep: Sequence[str] = ()
 
 
 def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
-    """Write a new folder of comma CSV files, in subfolders by the `apart_by` columns."""
-    rows.write.options(**CSV_FORMAT, emptyValue="").partitionBy(*apart_by).csv(path)
+    """Add comma CSV files to a folder, in subfolders by the `apart_by` columns."""
+    rows.write.options(**CSV_FORMAT, emptyValue="").partitionBy(*apart_by).csv(path, mode="append")
 
 
 def write_predictions(scored: DataFrame, layout: Layout, folder: str) -> None:
-    """Write the export into the `folder` of a new output version (see `versions.replacing`)."""
+    """Write the export into a `folder` that is being published."""
     if layout.order:
         scored = scored.orderBy(*map(F.asc_nulls_last, layout.order))
     table = prediction_table(scored, layout, keep=layout.apart_by)
-    write_csv(table, f"{folder}/{PREDICTIONS}", layout.apart_by)
+    write_csv(table, folder, layout.apart_by)
 
 
-def replace_predictions(scored: DataFrame, layout: Layout, output_path: str) -> str:
-    """Make `scored` the export at `output_path` in place of any older one. Gives its folder."""
-    with versions.replacing(scored.sparkSession, output_path) as folder:
+def replace_predictions(scored: DataFrame, layout: Layout, output_path: str) -> None:
+    """Make `scored` the export at `output_path` in place of any older one."""
+    with publishing(scored.sparkSession, output_path) as folder:
         write_predictions(scored, layout, folder)
-    return folder
 
 
 def read_predictions(spark: SparkSession, output_path: str, layout: Layout) -> DataFrame:
@@ -104,9 +102,9 @@ def read_predictions(spark: SparkSession, output_path: str, layout: Layout) -> D
     schema = ", ".join(
         f"{header.lower()} {types.get(current_name(header), 'double')}" for header in layout.columns
     )
-    folder = versions.current(spark, output_path, "export").folder
+    require_export(spark, output_path)
     reader = spark.read.options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(schema).csv(f"{folder}/{PREDICTIONS}")
+    return reader.schema(schema).csv(output_path)
 
 
 def write_rules(rules: DataFrame, path: str) -> None:

@@ -12,6 +12,24 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its store."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in `path`, counted from the top of its store."""
+    return locate(spark, qualified(spark, path))[1].depth()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. It is an error if `target` exists."""
+    file_system, location = locate(spark, path)
+    if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

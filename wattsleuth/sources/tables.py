@@ -2,10 +2,15 @@
 
 A batch is a version in the sense of `versions`. A stream passes its own batch number, so a batch
 that is replayed after a stop is recognised and not applied twice.
+
+Batches are merged from time to time. A table object then removes the folders that it wrote itself
+and that were already superseded at the merge before, which leaves readers time to finish. Folders
+of earlier runs are never removed.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from itertools import takewhile
 
@@ -19,6 +24,8 @@ from wattsleuth.sources.versions import Version
 DESCRIPTION = "_batch.json"
 # A keyed table is written out in full after this many batches, so a read never merges more.
 BATCHES_PER_SNAPSHOT = 16
+# A growing table merges this many parts of one tier into one of the next.
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -27,6 +34,8 @@ class BatchTable:
 
     spark: SparkSession
     path: str
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
+    _superseded: set[str] = field(default_factory=set, init=False, compare=False)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch was applied, or any with a number below `before`."""
@@ -50,13 +59,24 @@ class BatchTable:
         batch: int | None,
         is_snapshot: bool = False,
         partition_by: Sequence[str] = (),
+        **notes: object,
     ) -> None:
         with versions.replacing(self.spark, self.path, batch) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
+            self._written.add(folder)
             schema = rows.drop(*partition_by).schema.jsonValue()
-            description = {"is_snapshot": is_snapshot, "schema": schema}
+            description = {"is_snapshot": is_snapshot, "schema": schema, **notes}
             files.write_json(self.spark, f"{folder}/{DESCRIPTION}", description)
 
+    def _supersede(self, folders: Sequence[str]) -> None:
+        """Note that `folders` are no longer part of the table, and remove those noted before."""
+        for folder in self._written & self._superseded:
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._written.remove(folder)
+        self._superseded.clear()
+        self._superseded.update(folders)
+
     def _since_snapshot(self, before: int | None = None) -> list[Version]:
         """The batches that make up the table, newest first."""
         batches = []
@@ -73,14 +93,42 @@ class BatchTable:
 
 
 class AppendTable(BatchTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Each batch lists the parts that precede it. Parts are merged in tiers, so both their number and
+    the times that a row is rewritten grow with the logarithm of the number of batches.
+    """
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if batch is None or not self.has_batch(batch):
-            self._write(rows, batch)
+        if batch is not None and self.has_batch(batch):
+            return
+        parts, merged = self._parts(batch), []
+        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE][1] == parts[-1][1]:
+            tier, name = parts[-1][1] + 1, f"merged-{uuid.uuid4().hex}"
+            folders = self._folders(parts[-PARTS_PER_MERGE:])
+            self._scan(folders).write.parquet(f"{self.path}/{name}")
+            self._written.add(f"{self.path}/{name}")
+            parts[-PARTS_PER_MERGE:] = [(name, tier)]
+            merged += folders
+        self._write(rows, batch, earlier_parts=parts)
+        if merged:
+            self._supersede(merged)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan([batch.folder for batch in self._batches(before)])
+        return self._scan(self._folders(self._parts(before)))
+
+    def _parts(self, before: int | None) -> list[tuple[str, int]]:
+        """The name and tier of each folder of the table, oldest first."""
+        newest = next(self._batches(before), None)
+        if newest is None:
+            return []
+        earlier = self._description(newest).get("earlier_parts")
+        if earlier is None:
+            raise ValueError(f"{self.path} is no table that batches are appended to")
+        return [*earlier, (newest.folder.rpartition("/")[2], 0)]
+
+    def _folders(self, parts: Sequence[tuple[str, int]]) -> list[str]:
+        return [f"{self.path}/{name}" for name, _ in parts]
 
 
 @dataclass(frozen=True)
@@ -111,6 +159,7 @@ class KeyedTable(BatchTable):
         pending = pending.unionByName(scratch.materialize(changes))
         merged = self._overlay(snapshot, pending, keys_recur=True)
         self._write(merged.where(~F.col("_deleted")), batch, is_snapshot=True)
+        self._supersede([version.folder for version in earlier])
 
     def read(
         self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows

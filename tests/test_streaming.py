@@ -1,12 +1,15 @@
 """Streams end up with the batch result, even when they are stopped in the middle of a batch."""
 
 import threading
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import sample_data
 from tests.helpers import assert_same_rows, typed, values, write_files
+from wattsleuth.jobs.scoring import score_labelled
 from wattsleuth.jobs.training import basic_matrix
 from wattsleuth.models.store import load_model, model_card
 from wattsleuth.models.training import Forest
@@ -126,9 +129,30 @@ def test_a_file_that_lands_again_is_ingested_once(spark, tmp_path, landing, fold
 
     each_once = write_files(tmp_path / "all", texts)
     matched = extracts.match_headers(extracts.load_lines(spark, each_once))
-    assert_same_rows(table, extracts.read_readings(matched))
+    base_name = {"file_name": F.substring_index("file_name", "/", -1)}
+    assert_same_rows(table.withColumns(base_name), extracts.read_readings(matched))
     quarantined = ExtractIngest(spark, folder).quarantine.read()
-    assert_same_rows(quarantined, extracts.skipped_lines(matched))
+    assert_same_rows(quarantined.withColumns(base_name), extracts.skipped_lines(matched))
+
+
+def test_files_of_one_name_all_arrive_and_can_be_scored(spark, odd_dir, tmp_path, landing, folder):
+    names = []
+    for regions in (["north", "south"], ["west"]):
+        for region in regions:
+            lines = ["ca;period;kwh_total;inspected", f"{len(names)};202401;5;0"]
+            write_files(landing / region, {"data.csv": lines})
+            names.append(f"{region}/data.csv")
+        table = jobs.stream_ingest(spark, str(landing), folder).table
+    assert values(table, "file_name", by="ca") == names
+    output = str(tmp_path / "output")
+    scored = score_labelled(spark, f"{folder}/readings", odd_dir, output, "basic_forest").table
+    assert values(scored, "ca") == [0, 1, 2]
+
+
+def test_running_totals_checkpoint_only_their_changes(spark, landing, folder):
+    deliver(landing, ROWS)
+    jobs.stream_cohort(spark, str(landing), folder)
+    assert list(Path(folder).glob("checkpoint/state/**/*.changelog"))
 
 
 def test_a_running_stream_takes_up_each_retrained_model(spark, odd_dir, tmp_path, landing, folder):

@@ -11,7 +11,14 @@ from wattsleuth.operators.selection import filter_period, select_features
 from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import ALL_FEATURES, EXTENDED_FEATURES
 from wattsleuth.sources import scratch, versions
-from wattsleuth.sources.readings import load_readings
+from wattsleuth.sources.extracts import RefusedExtract
+from wattsleuth.sources.readings import (
+    chain_files,
+    is_by_file,
+    load_readings,
+    load_table,
+    typed_readings,
+)
 from wattsleuth.sources.tables import KeyedTable
 
 
@@ -19,7 +26,8 @@ class FeatureTable:
     """The `extended_features` of all readings so far, kept current one account at a time.
 
     `row_change` tells what last happened to a row. `kwh_as_read` keeps the consumption from before
-    the zero fill, so that a refresh needs nothing but this table and the arriving rows.
+    the zero fill, so that a refresh needs nothing but this table and the arriving rows. `delivery`
+    identifies the file that a row came in, if it came in one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,8 +47,13 @@ class FeatureTable:
         """Insert the arriving rows and derive their accounts' older rows anew, in one step.
 
         Rows of other accounts are neither derived nor written. A row that arrives again replaces
-        itself, so a refresh can be repeated.
+        itself, so a refresh can be repeated. If its `row_no` is that of a stored row of another
+        account or month, the refresh is refused.
         """
+        stored = self.read().select("row_no", F.struct("ca", "period").alias("stored"))
+        again = arriving.join(stored, "row_no")
+        if clash := again.where(F.struct("ca", "period") != F.col("stored")).first():
+            raise RefusedExtract(f"row {clash.row_no} is stored with another account or month")
         affected = self._table.read(only=Lookup(arriving.select("ca").distinct(), ACCOUNT).filter)
         older = affected.join(arriving.select("row_no"), "row_no", "left_anti")
         rows = _inputs(older, F.col("kwh_as_read"), "refreshed").unionByName(
@@ -48,13 +61,30 @@ class FeatureTable:
         )
         self._table.upsert(_features(scratch.materialize(rows)))
 
+    def new_readings(self, lines: DataFrame) -> DataFrame:
+        """The readings of the files that the table does not have yet, numbered after its rows.
+
+        A file is known by its name and content. The table is its own ledger, so the two can't
+        disagree after a stop.
+        """
+        content = F.bit_xor(F.xxhash64(F.to_json(F.struct(*lines.drop("period_text").columns))))
+        deliveries, last = lines.groupBy("file_name").agg(content.alias("delivery")), 0
+        if self.exists():
+            stored = self.read()
+            deliveries = deliveries.join(stored.select("delivery").distinct(), "delivery", "anti")
+            last = stored.agg(F.max("row_no")).first()[0] or 0
+        new = chain_files(Lookup(deliveries, ["file_name"]).join(lines, identity=["line_no"]))
+        return typed_readings(new.withColumn("row_no", F.col("row_no") + last), keep=["delivery"])
+
 
 def refresh_feature_table(spark: SparkSession, input_path: str, table_path: str) -> JobResult:
     """Bring a feature table up to date with an extract of new rows, or start it with them.
 
-    Rows are told apart by `row_no`, so all extracts for one table must share one numbering.
+    The rows of files are added after the stored ones, unless the same file was added before.
+    Parquet extracts with their own `row_no` must share one numbering.
     """
-    table, readings = FeatureTable(spark, table_path), load_readings(spark, input_path)
+    table, rows = FeatureTable(spark, table_path), load_table(spark, input_path)
+    readings = table.new_readings(rows) if is_by_file(rows) else typed_readings(rows)
     is_new = not table.exists()
     if is_new:
         table.start(readings)
@@ -75,9 +105,11 @@ def build_feature_matrix(
 
 def _inputs(rows: DataFrame, kwh: Column, change: str) -> DataFrame:
     columns = {"kwh_total": kwh, "kwh_as_read": kwh, "row_change": F.lit(change)}
+    delivery = F.col("delivery") if "delivery" in rows.columns else F.lit(None)
+    columns["delivery"] = delivery.cast("bigint")
     return rows.withColumns(columns).select("row_no", "ca", "period", "inspected", *columns)
 
 
 def _features(inputs: DataFrame) -> DataFrame:
-    keep = ("row_no", "ca", "period", "kwh_as_read", "row_change")
+    keep = ("row_no", "ca", "period", "kwh_as_read", "row_change", "delivery")
     return select_features(extended_features(inputs), ALL_FEATURES, keep)

@@ -49,17 +49,9 @@ class Lookup:
         self.is_small = is_compact and self.table.count() <= settings.BROADCAST_ROWS.of(spark)
 
     def join(
-        self,
-        rows: DataFrame,
-        how: str = "inner",
-        identity: Sequence[str] = ("row_no",),
-        may_merge_copies: bool = False,
+        self, rows: DataFrame, how: str = "inner", identity: Sequence[str] = ("row_no",)
     ) -> DataFrame:
-        """Join `rows` to the table. `identity` names the columns that tell a key's rows apart.
-
-        No salt can spread exact copies of one row. If the caller has no use for copies, a join
-        that shuffles merges them first.
-        """
+        """Join `rows` to the table. `identity` names the columns that tell a key's rows apart."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup can't be a {how} join")
         if self.is_small:
@@ -74,7 +66,7 @@ class Lookup:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.join(heavy, self.key, "left").withColumn("_salt", salt).drop("_salts")
 
-        left = salted(rows.distinct() if may_merge_copies else rows, own_salt)
+        left = salted(rows, own_salt)
         return left.join(salted(self.table, every_salt), [*self.key, "_salt"], how).drop("_salt")
 
     def filter(self, rows: DataFrame, identity: Sequence[str] = ("row_no",)) -> DataFrame:

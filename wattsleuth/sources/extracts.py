@@ -5,8 +5,10 @@ file's lowest line is its header. A huge file is thus spread over tasks like any
 `match_headers` turns lines into *matched lines*, from which readings, faults and verdicts follow.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import dropwhile
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +22,7 @@ from wattsleuth.schema import CODE_FIELDS, EXTRACT_FIELDS, OLDER_NAMES, REQUIRED
 from wattsleuth.sources import files, scratch
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
+GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 # For each typed field, how it is read and the fault of a value that can't be.
 TYPED_FIELDS = {
     "ca": (integer_key, "bad_key"),
@@ -38,19 +41,20 @@ def load_lines(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "extract")
     if files.is_parquet(spark, path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return number_lines(spark.read.text(path))
+    return number_lines(spark.read.text(path), path)
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, root: str) -> DataFrame:
     """Turn a scan of text files into lines, numbered from 1 in each file.
 
+    A file is named by its path below `root`, so equal names in different folders stay apart.
     Spark reads a large file in blocks and counts up within each, so adding the sizes of the
     blocks before gives the line number with no sort. The scan is stored first, because those
     counters hold for one scan only.
     """
     scanned = scratch.materialize(
         text.select(
-            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line_text"),
@@ -58,8 +62,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
     up_to_here = Window.partitionBy("file").orderBy("block")
     offset = F.sum("lines").over(up_to_here) - F.col("last_counter")
-    # Spark reports names as in a URI, where a plus sign stands for itself and not for a space.
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    file_name = _name_below(F.col("file"), files.depth(text.sparkSession, root), root)
     blocks = (
         scanned.groupBy("file", "block")
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
@@ -70,24 +73,37 @@ def number_lines(text: DataFrame) -> DataFrame:
     return placed.select("file_name", line_no, "line_text")
 
 
+def _name_below(uri: Column, root_depth: int, root: str) -> Column:
+    """The part of a file's path that `root` leaves open, or its name if `root` is that file."""
+    parts = root.rstrip("/").split("/")
+    fixed = root_depth - len(list(dropwhile(lambda part: not GLOB_CHARACTERS.search(part), parts)))
+    names = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/")
+    below = F.slice(names, F.least(F.lit(fixed + 1), F.size(names)), F.size(names))
+    # In a URI, a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
+
+
 def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """One row per file: its header's line and width, and where each known field stands in it.
 
-    Places count from 0, and -1 means absent. `is_usable` says that all `required` fields are there.
+    Places count from 0, and -1 means absent. `is_usable` says that all `required` fields are there,
+    and `has_copies` that some line is there more than once.
     """
     renamed = F.map_from_arrays(F.lit(list(OLDER_NAMES)), F.lit(list(OLDER_NAMES.values())))
     header = header_names(F.min_by("line_text", "line_no"))
     names = F.transform(header, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
     places = {name: (F.array_position("names", name) - 1).cast("int") for name in EXTRACT_FIELDS}
     # Finding the highest header line needs no text, and then spares reading the lines beyond it.
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
+    numbering = scratch.materialize(_line_numbering(lines))
     return (
-        lines.where(F.col("line_no") <= first_lines.agg(F.max("first")).scalar())
+        lines.where(F.col("line_no") <= numbering.agg(F.max("header_line")).scalar())
         .groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line"), names.alias("names"))
+        .agg(names.alias("names"))
+        .join(numbering, "file_name")
         .select(
             "file_name",
             "header_line",
+            "has_copies",
             F.size("names").alias("header_width"),
             F.struct(*(place.alias(name) for name, place in places.items())).alias("places"),
             reduce(and_, (places[name] >= 0 for name in required)).alias("is_usable"),
@@ -95,17 +111,28 @@ def file_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
     )
 
 
+def _line_numbering(lines: DataFrame) -> DataFrame:
+    """Each file's lowest line, and whether any repeats. Bitmaps tell without shuffling lines."""
+    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    return (
+        lines.groupBy("file_name", F.bitmap_bucket_number("line_no"))
+        .agg(F.min("line_no").alias("lowest"), (F.count("*") > different).alias("repeats"))
+        .groupBy("file_name")
+        .agg(F.min("lowest").alias("header_line"), F.bool_or("repeats").alias("has_copies"))
+    )
+
+
 def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines of the files in `headers` (by default all), each split by its file's header.
 
-    Adds the file's `header_width` and `is_usable`, `is_data` (neither header nor blank),
+    Adds the file's `header_width`, `is_usable` and `has_copies`, `is_data` (no header or blank),
     `extra_fields` (negative for a short line) and each known field's text, null if it has none.
 
     A file that landed twice may still have its lines twice. The functions below drop such copies
     last, when there is the least left to shuffle.
     """
     known = Lookup(file_headers(lines) if headers is None else headers, ["file_name"])
-    matched = known.join(lines, identity=["line_no"], may_merge_copies=True)
+    matched = known.join(lines, identity=["line_no"])
     text = F.col("line_text")
     # As a generator the split runs once per line. As a column, it would run again in each filter.
     fields = matched.withColumn("fields", F.explode(F.array(split_fields(text)))).select(
@@ -114,6 +141,7 @@ def match_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         "line_text",
         "header_width",
         "is_usable",
+        "has_copies",
         ((F.col("line_no") > F.col("header_line")) & (F.trim(text) != "")).alias("is_data"),
         (F.size("fields") - F.col("header_width")).alias("extra_fields"),
         *(F.get("fields", f"places.{name}").alias(name) for name in EXTRACT_FIELDS),
@@ -129,13 +157,14 @@ def _data_lines(matched: DataFrame) -> DataFrame:
     return matched.where(F.col("is_usable") & F.col("is_data"))
 
 
-def typed_lines(matched: DataFrame) -> DataFrame:
-    """One typed row per data line of a usable file. A value that can't be read becomes null.
+def readable_lines(matched: DataFrame) -> DataFrame:
+    """The data lines of usable files, but for overlong ones, of which no field can be trusted."""
+    return _data_lines(matched).where(~_is_overlong())
 
-    Lines with more fields than their header are skipped, as no field of them can be trusted.
-    """
-    typed = _data_lines(matched).where(~_is_overlong())
-    return typed.select(
+
+def typed_lines(matched: DataFrame) -> DataFrame:
+    """One typed row for each of the `readable_lines`. A value that can't be read becomes null."""
+    return readable_lines(matched).select(
         "file_name",
         "line_no",
         *(parse(F.col(name)).alias(name) for name, (parse, _) in TYPED_FIELDS.items()),
@@ -145,8 +174,9 @@ def typed_lines(matched: DataFrame) -> DataFrame:
 
 
 def read_readings(matched: DataFrame) -> DataFrame:
-    """The `typed_lines`, each once even if its file landed twice."""
-    return typed_lines(matched).drop("period_text").distinct()
+    """The `typed_lines`, each once. Only files that landed twice are shuffled for that."""
+    repeated = typed_lines(matched.where("has_copies")).drop("period_text").distinct()
+    return typed_lines(matched.where("NOT has_copies")).drop("period_text").union(repeated)
 
 
 def line_faults(matched: DataFrame) -> DataFrame:

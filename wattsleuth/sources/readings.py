@@ -11,6 +11,7 @@ from wattsleuth.operators.series import Running, Series
 from wattsleuth.operators.skew import Lookup
 from wattsleuth.schema import READING_TYPES, REQUIRED_FIELDS, current_name
 from wattsleuth.sources import extracts, files, scratch, versions
+from wattsleuth.sources.tables import AppendTable
 
 # Where a job that produces readings puts them within its output.
 READINGS_TABLE = "readings.parquet"
@@ -20,27 +21,38 @@ LINE_ORDER = ("file_name", "line_no")
 def load_readings(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
     """The readings in a semicolon file with a header, a folder of such files, or a Parquet table.
 
-    The output path of an ingest or of a history export is such a table. Columns are found by name.
-    A missing path is an error, and so is a missing key, period or consumption column, a missing
-    label column if `labelled`, and a line with too many fields.
+    The output path of an ingest or of a history export is such a table, and so is the `readings`
+    folder of a streaming ingest. Columns are found by name. A missing path is an error, and so is a
+    missing key, period or consumption column, a missing label column if `labelled`, and a line with
+    too many fields.
     """
+    table = load_table(spark, path, labelled)
+    return typed_readings(chain_files(table) if is_by_file(table) else table, labelled)
+
+
+def load_table(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """What `load_readings` starts from: rows that have either a `row_no` or a file and a line."""
     files.require(spark, path, "readings")
     if versions.has_versions(spark, path):
-        path = f"{versions.current(spark, path).folder}/{READINGS_TABLE}"
+        table = f"{versions.current(spark, path).folder}/{READINGS_TABLE}"
+        if not files.exists(spark, table):
+            return AppendTable(spark, path).read()
+        path = table
     if files.is_parquet(spark, path):
-        table = spark.read.parquet(path)
-    else:
-        lines = extracts.number_lines(spark.read.text(path))
-        matched = extracts.match_headers(lines, extracts.file_headers(lines, _required(labelled)))
-        if lost := extracts.skipped_lines(matched).orderBy(*LINE_ORDER).first():
-            raise extracts.RefusedExtract(f"{lost.file_name}, line {lost.line_no}: {lost.reason}")
-        table = scratch.materialize(extracts.typed_lines(matched))
-    if "row_no" not in table.columns and set(LINE_ORDER) <= set(table.columns):
-        table = _chain_files(table)
-    return typed_readings(table, labelled)
-
-
-def typed_readings(table: DataFrame, labelled: bool = True) -> DataFrame:
+        return spark.read.parquet(path)
+    lines = extracts.number_lines(spark.read.text(path), path)
+    matched = extracts.match_headers(lines, extracts.file_headers(lines, _required(labelled)))
+    if lost := extracts.skipped_lines(matched).orderBy(*LINE_ORDER).first():
+        raise extracts.RefusedExtract(f"{lost.file_name}, line {lost.line_no}: {lost.reason}")
+    return scratch.materialize(extracts.typed_lines(matched))
+
+
+def is_by_file(table: DataFrame) -> bool:
+    """Whether rows are known by their file and line, and have yet to get a `row_no`."""
+    return "row_no" not in table.columns and set(LINE_ORDER) <= set(table.columns)
+
+
+def typed_readings(table: DataFrame, labelled: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Give a table or stream of readings the library's names and types, and clean its values.
 
     It needs a unique `row_no` that rises in file order. Its period can be text or a date.
@@ -57,7 +69,8 @@ def typed_readings(table: DataFrame, labelled: bool = True) -> DataFrame:
     elif "period_text" not in types:
         columns["period_text"] = format_period(F.col("period"))
     columns["kwh_total"] = finite(F.col("kwh_total").cast("double"))
-    return table.select(*(columns[n].cast(kind).alias(n) for n, kind in READING_TYPES.items()))
+    typed = (columns[name].cast(kind).alias(name) for name, kind in READING_TYPES.items())
+    return table.select(*typed, *keep)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -66,7 +79,7 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return counted.withColumn("row_no", F.col("_total")).drop("_total")
 
 
-def _chain_files(rows: DataFrame) -> DataFrame:
+def chain_files(rows: DataFrame) -> DataFrame:
     """Give the lines of several files one `row_no`, as if the files followed each other by name.
 
     Only a summary per file is ordered, so the rows themselves need no sort.

@@ -1,8 +1,7 @@
 """Ingest extract files as they land, each of them once."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattsleuth.sources import extracts, scratch
@@ -10,13 +9,12 @@ from wattsleuth.sources.tables import AppendTable, KeyedTable
 from wattsleuth.streaming.batches import for_each_batch
 
 FILES_PER_BATCH = 10_000
-GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 
 
 class ExtractIngest:
     """Appends typed rows to `readings`, and unusable files and overlong lines to `quarantine`.
 
-    Files arrive whole, so a `ledger` of file names is enough to recognise a repeated delivery,
+    Files arrive whole, so a `ledger` of files is enough to recognise a repeated delivery,
     however late it comes; no state is kept per line.
     """
 
@@ -24,21 +22,25 @@ class ExtractIngest:
         self.spark, self.folder = spark, folder
         self.readings = AppendTable(spark, f"{folder}/readings")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", key=["file_name"])
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", key=["delivery"])
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Ingest a stream of lines in which no file is divided between batches."""
+        """Ingest a stream of lines in which no file is divided between batches or renamed."""
         return for_each_batch(lines, self.apply, self.folder, every)
 
     def watch(self, landing_path: str, every: str | None = None) -> StreamingQuery:
-        """Ingest the text files that land in a folder or below it."""
+        """Ingest the text files that land in a folder or below it, named by their path there.
+
+        A file with the base name and the content of an earlier one is a repeat, wherever it lands.
+        """
 
         def read_files(batch: DataFrame, number: int) -> None:
             # Only names are streamed, at most FILES_PER_BATCH of them. The text is read in blocks.
-            paths = {row.path.rpartition("/")[2]: row.path for row in sorted(batch.collect())}
+            paths = [extracts.GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in batch.collect()]
             if paths:
-                literal = [GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths.values()]
-                self.apply(extracts.number_lines(self.spark.read.text(literal)), number)
+                lines = extracts.number_lines(self.spark.read.text(paths), landing_path)
+                headers = extracts.file_headers(lines).join(_distinct_files(lines), "file_name")
+                self._ingest(lines, headers, number)
 
         arrivals = (
             self.spark.readStream.format("binaryFile")
@@ -50,11 +52,22 @@ class ExtractIngest:
 
     def apply(self, lines: DataFrame, number: int) -> None:
         """Ingest one batch of lines."""
-        headers = extracts.file_headers(lines)
+        headers = extracts.file_headers(lines).withColumn("delivery", F.col("file_name"))
+        self._ingest(lines, headers, number)
+
+    def _ingest(self, lines: DataFrame, headers: DataFrame, number: int) -> None:
         if self.ledger.exists(before=number):
-            headers = headers.join(self.ledger.read(before=number), "file_name", "left_anti")
+            headers = headers.join(self.ledger.read(before=number), "delivery", "left_anti")
         headers = scratch.materialize(headers)
         matched = extracts.match_headers(lines, headers)
         self.readings.append(extracts.read_readings(matched), number)
         self.quarantine.append(extracts.skipped_lines(matched), number)
-        self.ledger.upsert(headers.select("file_name", "is_usable"), number)
+        self.ledger.upsert(headers.select("delivery", "file_name", "is_usable"), number)
+
+
+def _distinct_files(lines: DataFrame) -> DataFrame:
+    """The first file of each `delivery`, which is a base name with a checksum of the content."""
+    checksum = F.hex(F.bit_xor(F.xxhash64("line_no", "line_text")))
+    delivery = F.concat_ws("#", F.substring_index("file_name", "/", -1), checksum)
+    named = lines.groupBy("file_name").agg(delivery.alias("delivery"))
+    return named.groupBy("delivery").agg(F.min("file_name").alias("file_name"))

@@ -17,6 +17,14 @@ from wattsleuth.operators.skew import has_key
 from wattsleuth.sources.tables import AppendTable, KeyedTable
 from wattsleuth.streaming.batches import for_each_batch
 
+# State has a row per account for good, so it is kept on disk and checkpointed by its changes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _Totals:
     """A streaming aggregate whose changed rows are upserted into `table` after each batch."""
@@ -35,6 +43,9 @@ class _Totals:
             else:
                 self.table.upsert(changed, number, delete_where)
 
+        for name, value in STATE_STORE.items():
+            if totals.sparkSession.conf.get(name, None) is None:
+                totals.sparkSession.conf.set(name, value)
         return for_each_batch(totals, upsert, self.folder, every, output_mode="update")
 
 

@@ -10,7 +10,7 @@ from tests import sample_data
 from tests.helpers import assert_same_rows, typed, values, write_files
 from wattsleuth import cli
 from wattsleuth.jobs import explanation, history, scoring, training
-from wattsleuth.jobs.feature_tables import FeatureTable
+from wattsleuth.jobs.feature_tables import FeatureTable, refresh_feature_table
 from wattsleuth.models import store
 from wattsleuth.models.training import BoostedTrees, Forest
 from wattsleuth.operators.cohort import Cohort
@@ -61,7 +61,7 @@ def stop_before_completing(monkeypatch):
     return arm
 
 
-def exported(folder, name="predictions"):
+def exported(folder, name=""):
     parts = sorted(Path(folder, name).glob("*.csv"))
     return pd.concat(pd.read_csv(part, dtype=str, keep_default_na=False) for part in parts)
 
@@ -78,7 +78,7 @@ def test_a_forest_experiment_saves_the_fit_that_it_reports_on(spark, extracts, p
     assert values(rescored, "predicted") == values(holdout, "predicted")
 
     export = exported(result.folder)
-    report = json.loads(Path(result.folder, "report.json").read_text())
+    report = json.loads(Path(result.folder, "_details", "report.json").read_text())
     assert ",".join(export.columns) == HOLDOUT_HEADER
     assert export.period2.str.fullmatch(r"(\d{4}-\d\d-01)?").all()
     assert report["row_count"] == len(export)
@@ -95,7 +95,7 @@ def test_boosting_refuses_malformed_periods_unless_told_to_set_them_aside(spark,
     training.boosted_experiment(*arguments, set_aside_malformed=True, cross_validate=False)
     result = scoring.score_cohort(*arguments[:4])
     assert ",".join(exported(result.folder).columns) == HOLDOUT_HEADER
-    assert versions.current(spark, paths[1]) == (1, result.folder)
+    assert len(exported(paths[1])) == result.table.count()
 
 
 def test_model_selection_exports_the_winners_features(spark, extracts, paths):
@@ -145,7 +145,7 @@ def test_training_and_scoring_a_period_from_the_command_line(spark, extracts, pa
 
     explained = run(capsys, f"explain-model --model {model} --output {output}")
     assert sum(row["importance"] for row in explained["report"]["features"]) == pytest.approx(1)
-    (rules,) = Path(explained["folder"]).glob("rules/*/*.txt")
+    (rules,) = Path(explained["folder"]).glob("*/*.txt")
     assert all(line[:-1].endswith(" => class ") for line in rules.read_text().splitlines())
 
 
@@ -164,19 +164,21 @@ def test_the_production_forest_scores_both_kinds_of_extract(spark, extracts, pat
     assert result.report["flagged_percent"] == pytest.approx(100 * (flags.Predicted == "1").mean())
 
     shortlist = scoring.write_shortlist(spark, paths[1], str(tmp_path / "shortlist"), length=2)
-    assert set(exported(shortlist.folder, "shortlist").place) == {"1", "2"}
+    assert set(exported(shortlist.folder).place) == {"1", "2"}
 
 
 def test_each_extract_file_gets_its_own_export(spark, odd_dir, tmp_path, paths):
-    texts = sample_data.extract_files(43)
+    texts = {**sample_data.extract_files(43), "bare.csv": ["ca;period;kwh_total"]}
     landing = write_files(tmp_path / "in", texts)
     result = scoring.score_extract_files(spark, landing, odd_dir, paths[1], "basic_forest")
-    own_export = exported(result.folder, "predictions/file_name=clean.csv")
+    own_export = exported(result.folder, "file_name=clean.csv")
     in_file_order = [line.split(";")[1:3] for line in texts["clean.csv"][1:]]
     assert own_export[["INSkey", "period2"]].to_numpy().tolist() == in_file_order
-    assert set(exported(result.folder, "skipped_files").file_name) == {"commas.csv", "no_kwh.csv"}
-    shares = exported(result.folder, "scored_files").set_index("file_name")
+    unusable = {"commas.csv", "no_kwh.csv"}
+    assert set(exported(result.folder, "_details/skipped_files").file_name) == unusable
+    shares = exported(result.folder, "_details/scored_files").set_index("file_name")
     assert int(shares.flagged["clean.csv"]) == (own_export.Predicted == "1").sum()
+    assert shares.loc["bare.csv"].tolist() == ["0", "0", ""]
 
 
 def test_a_missing_model_fails_the_job(spark, odd_dir, extracts, paths):
@@ -229,6 +231,34 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, tmp_path, stop_before_comp
     assert set(values(once.where("row_change != 'kept'"), "ca")) == {1, 2}
 
 
+def test_files_add_up_in_a_feature_table_and_a_repeat_changes_nothing(spark, tmp_path):
+    header, stored = "ca;period;kwh_total;inspected", str(tmp_path / "features")
+    months = [["1;202401;10;0", "2;202401;20;1", "3;202401;30;0"], ["3;202402;50;1", "4;202402;;"]]
+    for lines, new_rows in zip([*months, *months], [3, 2, 0, 0]):
+        folder = write_files(tmp_path / "in", {"month.csv": [header, *lines]})
+        result = refresh_feature_table(spark, f"{folder}/month.csv", stored)
+        assert result.report["rows_read"] == new_rows
+    together = write_files(tmp_path / "all", {"all.csv": [header, *months[0], *months[1]]})
+    columns = ["ca", "period", *ALL_FEATURES]
+    expected = extended_features(load_readings(spark, together)).select(columns)
+    assert_same_rows(result.table.select(columns), expected)
+
+
+def test_a_row_number_of_another_account_is_refused(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path))
+    table.start(typed(spark, [(1, "202401", 10.0, 0)]))
+    with pytest.raises(RefusedExtract, match="row 1 is stored with another account"):
+        table.refresh(typed(spark, [(2, "202401", 20.0, 0)]))
+    assert values(table.read(), "ca") == [1]
+
+
+def test_a_period_model_can_do_without_the_rows_own_label(spark, extracts, paths, capsys):
+    common = f"--input {extracts}/newer.csv --model {paths[0]}"
+    run(capsys, f"train-period {common} --trees 3 --features kwh_total prior_violations")
+    assert store.load_model(spark, paths[0]).features == ("kwh_total", "prior_violations")
+    assert run(capsys, f"score-period {common} --output {paths[1]}")["report"]["f1"] > 0
+
+
 def test_a_query_runs_from_the_command_line(spark, odd_dir, paths, capsys):
     line = f"run-query --query evaluation.threshold_sweep --data-dir {odd_dir} --output {paths[1]}"
     assert spark.read.parquet(run(capsys, line)["folder"]).count() == 19

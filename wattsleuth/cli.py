@@ -93,6 +93,7 @@ OPTIONS = {
     "query": {"help": "a query of wattsleuth.plans, such as evaluation.threshold_sweep"},
     "months": {"type": MonthRange.parse, "help": "first and last month (default: %(default)s)"},
     "cohort": {"type": Cohort.parse, "help": "fewest and most violations (default: %(default)s)"},
+    "features": {"nargs": "+", "help": "the model's inputs, in order (default: %(default)s)"},
     "feature_sets": {"type": json.loads, "help": "JSON that maps names to lists of features"},
     "candidates": {"nargs": "+", "help": "names of models; the earlier one wins a tie"},
     "folds": {"type": int, "help": "default: %(default)s"},
@@ -108,6 +109,15 @@ OPTIONS = {
     "set_aside_malformed": {**SWITCH, "help": "leave out rows with a malformed period"},
     "follow_retraining": {**SWITCH, "help": "switch to each newly saved model"},
 }
+LEARNER_HELP = {
+    "trees": "the number of trees",
+    "max_depth": "the most splits on the way to a leaf",
+    "learning_rate": "the weight of each further tree",
+    "balanced": "give both classes the same total weight",
+    "bins": "the most ranges that a feature is cut into",
+    "seed": "the seed of all random choices",
+    "max_rows": "fit on a weighted draw of about this many rows if there are more; 0 fits on all",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -148,7 +158,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.set_defaults(learner=default)
         for field, value in asdict(default).items():
             how = SWITCH if isinstance(value, bool) else {"type": type(value)}
-            command.add_argument(_flag(field), default=value, help="default: %(default)s", **how)
+            text = f"{LEARNER_HELP[field]} (default: %(default)s)"
+            command.add_argument(_flag(field), default=value, help=text, **how)
     elif default is inspect.Parameter.empty:
         command.add_argument(_flag(name), dest=name, required=True, **OPTIONS[name])
     else:

@@ -149,11 +149,13 @@ def train_period(
     learner: Learner = BALANCED_FOREST,
     months: MonthRange = TRAINING_MONTHS,
     resume: bool = False,
+    features: Sequence[str] = EXTENDED_FEATURES,
 ) -> JobResult:
     """Train the seven-feature forest on a range of months, and report its fit on those rows.
 
-    With `resume`, a model already saved for the same input, range and learner is kept, so a
-    workflow that stopped after its training step restarts without another fit.
+    With `prior_violations` among the `features` in place of `violation_count_6months`, a row's own
+    result is no input. With `resume`, a model already saved for the same input and settings is
+    kept, so a workflow that stopped after its training step restarts without another fit.
     """
     files.require(spark, input_path, "readings")
     recipe = {
@@ -161,11 +163,12 @@ def train_period(
         "input_state": files.fingerprint(spark, input_path),
         "months": str(months),
         "learner": str(learner),
+        "features": list(features),
     }
     if not (resume and store.model_card(spark, model_path).get("recipe") == recipe):
         readings = filter_period(load_readings(spark, input_path), months)
-        matrix = extended_matrix(readings, EXTENDED_FEATURES)
-        model = fit(matrix, EXTENDED_FEATURES, learner)
+        matrix = extended_matrix(readings, features)
+        model = fit(matrix, features, learner)
         quality = metrics.quality(model.score(matrix)).first().asDict()
         store.save_model(spark, model, model_path, recipe=recipe, training=quality)
 

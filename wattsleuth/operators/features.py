@@ -2,7 +2,8 @@
 
 "Six months" means six rows of the account, whatever their months, except in
 `calendar_month_features`. Missing consumption is skipped, and becomes 0 only once every feature
-has been derived. Readings without an account stay, with 0 for each derived feature.
+has been derived. Readings without an account stay, with 0 for each derived feature. Where a
+function takes a `key`, any columns can stand for the account, such as `installation`.
 
 Models know their third input as `violation_count_6months`, but three different things go by that
 name: `prior_violations`, `recent_violations` and `rolling_spikes`.
@@ -78,14 +79,14 @@ def order_readings(readings: DataFrame) -> DataFrame:
 
 
 def basic_features(
-    readings: DataFrame, width: int = WIDTH, **account_totals: Column
+    readings: DataFrame, width: int = WIDTH, key: Sequence[str] = ACCOUNT, **account_totals: Column
 ) -> DataFrame:
     """The three first-generation features, in file order.
 
     Neither later rows nor a row's own label affect them. Any `account_totals` are added on the
     same shuffle.
     """
-    series = Series.of(readings, ACCOUNT, FILE_ORDER, reach=width)
+    series = Series.of(readings, key, FILE_ORDER, reach=width)
     series = series.with_columns(
         kwh_mean_6months=rolling_mean(series, width),
         violation_count_6months=prior_violations(series, width),
@@ -109,14 +110,16 @@ def unlabelled_features(
     return fill_missing(series.rows(), [*BASIC_FEATURES, "spike"])
 
 
-def extended_features(readings: DataFrame, width: int = WIDTH) -> DataFrame:
+def extended_features(
+    readings: DataFrame, width: int = WIDTH, key: Sequence[str] = ACCOUNT
+) -> DataFrame:
     """All second-generation features, in month order.
 
     They are retrospective: the account totals and the neighbour ratio see later rows, and both
     violation counts include the row's own label. `prior_violations` is added as the leak-free
     alternative to `violation_count_6months`. Columns that go unused are never computed.
     """
-    series = Series.of(readings, ACCOUNT, MONTH_ORDER, reach=width)
+    series = Series.of(readings, key, MONTH_ORDER, reach=width)
     series = (
         series.with_columns(
             kwh_mean_6months=rolling_mean(series, width),

@@ -106,12 +106,15 @@ def approx_account_counts(readings: DataFrame) -> DataFrame:
         )
     )
     spans = F.array(format_period(F.col("period")), F.year("period").cast("string"), F.lit("all"))
+    # The overall row must be there even if no month is.
+    nothing = readings.sparkSession.sql("SELECT 'all' AS time_span, 0L AS row_count")
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
         for name in ("accounts", "violating_accounts")
     )
     return (
         months.withColumn("time_span", F.explode(spans))
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("time_span")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
     )

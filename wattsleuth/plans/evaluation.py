@@ -50,10 +50,7 @@ def detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pilot's true violations, with their probability and whether the forest caught them."""
-    model = load_model(spark, data_dir, BASIC_FOREST)
-    features = basic_features(inputs.readings(spark, data_dir, "pilot_readings"))
-    caught = (F.col("predicted") == 1).alias("caught")
-    cases = model.score(selection.positive_cases(features))
+    cases, caught = _scored_violations(spark, data_dir), (F.col("predicted") == 1).alias("caught")
     return with_older_names(
         cases.select("row_no", "ca", "period", *BASIC_FEATURES, "probability", caught)
     )
@@ -68,7 +65,7 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pilot's runs of violation months, and how many months in the forest caught each."""
-    return with_older_names(inspections.violation_episodes(inputs.scored_pilot(spark, data_dir)))
+    return with_older_names(inspections.violation_episodes(_scored_violations(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +102,9 @@ def inspection_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir, BASIC_FOREST)
     pilot = inputs.readings(spark, data_dir, "pilot_readings")
     return metrics.inspection_gains(model.score(unlabelled_features(pilot)))
+
+
+def _scored_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pilot's violations alone go through the model, after features were derived from all."""
+    features = basic_features(inputs.readings(spark, data_dir, "pilot_readings"))
+    return load_model(spark, data_dir, BASIC_FOREST).score(selection.positive_cases(features))

@@ -16,7 +16,7 @@ from wattsleuth.operators.series import Series
 from wattsleuth.plans import inputs
 from wattsleuth.plans.inputs import readings
 from wattsleuth.schema import TOTAL_FEATURES
-from wattsleuth.sources import exports, extracts
+from wattsleuth.sources import exports, extracts, scratch
 
 
 def parse_period_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def format_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def integer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an account key in the raw extracts, and the account that it is read as."""
     lines = extracts.load_lines(spark, inputs.table_path(data_dir, "extract_lines"))
-    data_lines = extracts.match_headers(lines).where("is_data")
-    spellings = data_lines.select(F.col("ca").alias("key_text")).distinct()
+    readable = extracts.readable_lines(extracts.match_headers(lines))
+    spellings = readable.select(F.col("ca").alias("key_text")).distinct()
     return spellings.withColumn("ca", numbers.integer_key(F.col("key_text")))
 
 
@@ -151,9 +151,10 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bare result of `score`, with each reading's account, month and district looked up."""
+    """Scores that were stored by `row_no` alone, given back their account, month and district."""
+    stored = scratch.store(score(spark, data_dir), scratch.scratch_path(spark, "scores"))
     pilot = readings(spark, data_dir, "pilot_readings")
-    return inspections.attach_identifiers(score(spark, data_dir), pilot, ["ca", "period", "trsg"])
+    return inspections.attach_identifiers(stored, pilot, ["ca", "period", "trsg"])
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:

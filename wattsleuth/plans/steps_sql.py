@@ -22,7 +22,9 @@ WHERE period IS NOT NULL OR coalesce(trim(period_text, ' '), '') = ''
 
 FORMAT_PERIOD = f"SELECT row_no, {sql.YYYYMM} AS period FROM {sql.RECENT}"
 
-INTEGER_KEY = f"SELECT DISTINCT key_text, ca FROM {PARSED_LINES} WHERE is_data"
+INTEGER_KEY = f"""
+SELECT DISTINCT key_text, ca FROM {PARSED_LINES} WHERE usable AND is_data AND extra <= 0
+"""
 
 FILTER_PERIOD = f"""
 SELECT row_no, ca, period, kwh_total, inspected FROM {sql.RECENT} WHERE {sql.SCORING_MONTHS}

@@ -43,7 +43,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_the_end_of_a_text_counts_and_an_even_mix_is_ambiguous(spark, model):
     rng = random.Random(15)
-    mixes = [f"{prose(rng, 200 - n, LETTERS['aa'])} {prose(rng, n, LETTERS['bb'])}" for n in range(200)]
+    first, second = LETTERS["aa"], LETTERS["bb"]
+    mixes = [f"{prose(rng, 200 - n, first)} {prose(rng, n, second)}" for n in range(200)]
     found = identify_languages(documents(spark, list(enumerate(mixes))), model).collect()
     assert (found[10].lang_pred, found[190].lang_pred) == ("aa", "bb")
     unsure = [row.doc_id for row in found if row.ambiguous]

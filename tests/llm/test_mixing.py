@@ -62,6 +62,17 @@ def test_a_target_out_of_reach_is_approached_within_the_bounds(docs, model):
     assert np.mean([row.rate for row in pure if row.domain != "code"]) < 0.02
 
 
+def test_a_few_telling_words_in_long_texts_give_the_domain_away(spark):
+    rng = random.Random(22)
+    # Insults that are made up for the test.
+    endings = ["", "", "", "Grobnik!", "(snarl)"]
+    docs = documents(spark, [(n, f"{prose(rng, 300)} {endings[n % 5]}") for n in range(400)])
+    truth = ["toxic" if endings[n % 5] else "clean" for n in range(400)]
+    model = fit_domains(docs, frame(spark, list(enumerate(truth[:300])), LABELS))
+    rows = mix_domains(docs, model, {}).rows.collect()
+    assert all(row.domain == truth[row.doc_id] for row in rows)
+
+
 def test_a_tokenizer_can_count_the_tokens(spark, model):
     path, text = tokenizer_file("byte_bpe_50k.json"), prose(random.Random(19), 30_000)
     mixture = mix_domains(documents(spark, [(1, text)]), model, {}, tokenizer_path=path)

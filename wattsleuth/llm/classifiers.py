@@ -1,5 +1,7 @@
 """Small linear text classifiers: hashed features, a bounded training sample, and the fit."""
 
+import math
+import string
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -10,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import as_matrix, binary_rows, padded_bytes, text_chunks
-from wattsleuth.llm.frames import uniform
-from wattsleuth.llm.words import Words, sliding_numbers
+from wattsleuth.llm.frames import checkpoint, uniform
+from wattsleuth.llm.words import LETTERS_ONLY, Words, sliding_numbers
 from wattsleuth.sources import scratch
 
 MAX_CLASSES = 1024
+MARKER_SIGNIFICANCE = 1e-4
 # Rows per chunk for dense feature matrices.
 FEATURE_ROWS = 256
 # Odd 32-bit multipliers from xxHash, one for each n-gram length.
@@ -26,12 +29,34 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Sample(NamedTuple):
-    """Examples whose `labels` index `classes`. `totals` counts all labelled rows of each class."""
+    """A bounded table of `label` and `text`, and the number of all labelled rows in each class."""
 
-    classes: list
-    totals: np.ndarray
-    features: np.ndarray
+    rows: DataFrame
+    totals: dict
+
+    def fetch(self, featurize: Callable[[pa.Array], np.ndarray]) -> "Examples":
+        """Turn the texts into features on the executors, and bring only those here."""
+
+        def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches, max_rows=FEATURE_ROWS):
+                features = binary_rows(featurize(chunk["text"]).astype(np.float16))
+                yield chunk.select(["label", "draw"]).append_column("features", features)
+
+        described = self.rows.mapInArrow(describe, "label string, draw double, features binary")
+        table = described.toArrow().sort_by("draw")
+        if not len(table):
+            return Examples([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
+        classes, labels = np.unique(table["label"].to_numpy(), return_inverse=True)
+        features = as_matrix(table["features"].combine_chunks(), np.float16).astype(np.float32)
+        return Examples(classes.tolist(), labels, features)
+
+
+class Examples(NamedTuple):
+    """A row of `features` for each of the `labels`, which index `classes`."""
+
+    classes: list[str]
     labels: np.ndarray
+    features: np.ndarray
 
 
 class LinearModel(NamedTuple):
@@ -45,54 +70,74 @@ class LinearModel(NamedTuple):
 def gram_features(
     texts: pa.Array, longest: int, bits: int, byte_map: np.ndarray = ALL_BYTES
 ) -> np.ndarray:
-    """Hashed byte n-grams of each whole text, of 1 to `longest` (at most 4) bytes."""
+    """Hashed byte n-grams of each whole text, of 1 to `longest` (at most 4) bytes.
+
+    Taking square roots of their frequencies gives vectors of length 1, however long a text is.
+    """
     data, offsets = padded_bytes(texts, b" ", b"    ")
     data = byte_map.take(data)
     # No n-gram starts with two spaces, so none reaches into the next text.
     places = np.flatnonzero((data[:-1] != 0x20) | (data[1:] != 0x20))
     grams = sliding_numbers(data, "<u4")[places]
-    per_text = np.diff(np.searchsorted(places, offsets))
-    buckets = (
-        (grams & ((1 << 8 * length) - 1)) * factor >> (32 - bits)
-        for length, factor in enumerate(GRAM_FACTORS[:longest], 1)
-    )
-    return _root_frequencies(buckets, per_text, bits)
+    rows = np.repeat(np.arange(len(texts)) << bits, np.diff(np.searchsorted(places, offsets)))
+    counts = np.zeros((len(texts), 1 << bits), np.float32)
+    for length, factor in enumerate(GRAM_FACTORS[:longest], 1):
+        buckets = (grams & ((1 << 8 * length) - 1)) * factor >> (32 - bits)
+        counts += np.bincount(rows + buckets, minlength=counts.size).reshape(counts.shape)
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def word_features(words: Words, bits: int) -> np.ndarray:
-    """Hashed words of each whole text."""
-    buckets = (words.hashes() >> (64 - bits)).astype(np.int64)
-    return _root_frequencies([buckets], words.counts, bits)
+def marker_features(texts: pa.Array, markers: np.ndarray) -> np.ndarray:
+    """Which of some words, given by their ascending hashes, occur in each whole text."""
+    present = np.zeros((len(texts), len(markers)), np.float32)
+    if len(markers):
+        words = Words(texts, LETTERS_ONLY)
+        hashes, text = words.hashes(), np.repeat(np.arange(len(texts)), words.counts)
+        nearest = markers.searchsorted(hashes).clip(max=len(markers) - 1)
+        is_marker = markers[nearest] == hashes
+        present[text[is_marker], nearest[is_marker]] = 1
+    return present
 
 
-def draw_sample(
-    examples: DataFrame, featurize: Callable[[pa.Array], np.ndarray], max_rows: int
-) -> Sample:
-    """The features of at most `max_rows` distinct rows of `label` and `text`.
+def marker_words(sample: Sample, at_most: int) -> list[str]:
+    """The words, read as `LETTERS_ONLY`, that tell most about the label beyond chance.
+
+    They are ranked by the chi-squared statistic of the texts that have them.
+    """
+    sizes = dict(sample.rows.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return []
+    lower_case = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_distinct(F.regexp_extract_all(lower_case, F.lit(r"[a-z\P{ASCII}]+"), 0))
+    texts = sample.rows.select("label", F.explode(words).alias("word")).groupBy("word", "label")
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("label")]
+    total = sum(sizes.values())
+    share = F.sum("count") / total
+    spread = F.sum(F.col("count") ** 2 / size) - total * share**2
+    chi_squared = F.round(F.try_divide(spread, share * (1 - share)), 6).alias("chi_squared")
+    # Laurent and Massart's bound on what the statistic reaches by chance.
+    freedom, surprise = len(sizes) - 1, -math.log(MARKER_SIGNIFICANCE)
+    by_chance = freedom + 2 * math.sqrt(freedom * surprise) + 2 * surprise
+    telling = texts.count().groupBy("word").agg(chi_squared).where(F.col("chi_squared") > by_chance)
+    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").head(at_most)]
+
+
+def draw_sample(examples: DataFrame, max_rows: int) -> Sample:
+    """At most `max_rows` distinct rows of `label` and `text`.
 
     Classes get equal room. The rows are chosen by a hash of their content, so ids and the layout
     of the table have no effect. Rows without a label or a text are ignored.
     """
-    examples = examples.select("label", "text").dropna()
+    examples = examples.select(F.col("label").cast("string"), "text").dropna()
     counted = scratch.fetch(examples.groupBy("label").count(), MAX_CLASSES, "classes")
     totals = dict(zip(counted["label"].to_pylist(), counted["count"].to_pylist()))
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, max_rows=FEATURE_ROWS):
-            features = binary_rows(featurize(chunk["text"]).astype(np.float16))
-            yield chunk.select(["label", "draw"]).append_column("features", features)
-
     counts = F.broadcast(examples.sparkSession.createDataFrame(counted))
     draw = uniform("label", "text") * F.col("count") * len(totals) / max_rows
     drawn = examples.join(counts, "label").select("label", draw.alias("draw"), "text")
-    schema = drawn.select("label", "draw", F.lit(None).cast("binary").alias("features")).schema
-    described = drawn.where("draw < 1").distinct().mapInArrow(describe, schema)
-    table = described.orderBy("draw").limit(max_rows).toArrow()
-    if not len(table):
-        return Sample([], np.zeros(0), featurize(pa.array([""]))[:0], np.zeros(0, np.int64))
-    classes, labels = np.unique(table["label"].to_numpy(), return_inverse=True)
-    features = as_matrix(table["features"].combine_chunks(), np.float16).astype(np.float32)
-    return Sample(classes.tolist(), np.array([totals[name] for name in classes]), features, labels)
+    # The draw gives about `max_rows`; cutting off the highest draws makes that a bound.
+    drawn = checkpoint(drawn.where("draw < 1").distinct())
+    beyond = drawn.select("draw").orderBy("draw").offset(max_rows).first()
+    return Sample(drawn.where(F.col("draw") < (beyond.draw if beyond else 1)), totals)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -164,11 +209,3 @@ def _minimize(objective: Callable, point: np.ndarray, steps: int = 100) -> np.nd
             history.append((direction, new_gradient - gradient))
         point, value, gradient = point + direction, new_value, new_gradient
     return point
-
-
-def _root_frequencies(buckets: Iterable[np.ndarray], per_text: np.ndarray, bits: int) -> np.ndarray:
-    """Square roots of relative frequencies: vectors of length 1, whatever the length of a text."""
-    rows = np.repeat(np.arange(len(per_text)) << bits, per_text)
-    counts = sum(np.bincount(rows + each, minlength=len(per_text) << bits) for each in buckets)
-    counts = counts.reshape(len(per_text), -1).astype(np.float32)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattsleuth.operators.skew import Lookup
 from wattsleuth.sources import scratch
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,12 +14,13 @@ FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def store(rows: DataFrame, path: str, **options: int) -> DataFrame:
     """Write a new Parquet table and return it, freeing the shuffle files that led to it."""
     spark = rows.sparkSession
-    before = spark.conf.get(FREE_SHUFFLE_FILES)
+    was_off = spark.conf.get(FREE_SHUFFLE_FILES).lower() != "true"
     spark.conf.set(FREE_SHUFFLE_FILES, "true")
     try:
         rows.write.options(**options).parquet(path, compression="zstd")
     finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(FREE_SHUFFLE_FILES, "false")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -30,6 +32,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return store(rows, scratch.scratch_path(rows.sparkSession, "corpus"))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure a table that is to be joined to texts, and broadcast it if it is small."""
+    measured = Lookup(table, table.columns[:1])
+    return F.broadcast(measured.table) if measured.is_small else measured.table
+
+
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

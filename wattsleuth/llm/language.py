@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import as_bytes, chunks, struct_column
@@ -25,17 +25,10 @@ from wattsleuth.llm.classifiers import (
     softmax,
 )
 from wattsleuth.llm.frames import spare_name, with_fields
+from wattsleuth.llm.words import LETTERS_ONLY
 
 UNDETERMINED = "und"
 VERDICT = "lang_pred string, score double, ambiguous boolean"
-# ASCII letters in lower case, the rest of ASCII as a space, and all other bytes as they are.
-LETTER_BYTES = np.array(
-    [
-        ord(chr(byte).lower() if chr(byte).isalpha() else " ") if byte < 128 else byte
-        for byte in range(256)
-    ],
-    np.uint8,
-)
 
 
 @dataclass(frozen=True)
@@ -78,10 +71,8 @@ def fit_languages(
     Languages count equally, however rare. With one language every text gets it, and with none
     every text is undetermined.
     """
-    labelled = examples.where(F.col("text").rlike(r"\p{L}")).select(
-        F.col("lang").cast("string").alias("label"), "text"
-    )
-    sample = draw_sample(labelled, lambda texts: _features(texts, hash_bits), max_examples)
+    labelled = examples.where(F.col("text").rlike(r"\p{L}")).selectExpr("lang AS label", "text")
+    sample = draw_sample(labelled, max_examples).fetch(lambda texts: _features(texts, hash_bits))
     code = codewords(len(sample.classes))
     if len(sample.classes) < 2:
         untrained = LinearModel(np.zeros((1 << hash_bits, 0)), np.zeros(0))
@@ -114,7 +105,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are clearly in one of `languages`, by default any learned one."""
     verdict = spare_name(docs)
-    wanted = F.col(verdict)["lang_pred"].isin(*(model.languages if languages is None else languages))
+    wanted = F.lit(True) if languages is None else F.col(verdict)["lang_pred"].isin(*languages)
     judged = docs.withColumn(verdict, _verdict(model, min_margin))
     return judged.where(wanted & ~F.col(verdict)["ambiguous"]).drop(verdict)
 
@@ -130,7 +121,7 @@ def codewords(classes: int) -> np.ndarray:
     return min(drawn, key=lambda code: (code @ code.T)[np.triu_indices(classes, 1)].max())
 
 
-def _verdict(model: LanguageModel, min_margin: float):
+def _verdict(model: LanguageModel, min_margin: float) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         parts = chunks(texts, max_rows=FEATURE_ROWS)
         return pa.concat_arrays([model.judge(texts[rows], min_margin) for rows in parts])
@@ -140,7 +131,7 @@ def _verdict(model: LanguageModel, min_margin: float):
 
 
 def _features(texts: pa.Array, hash_bits: int) -> np.ndarray:
-    return gram_features(texts, 4, hash_bits, LETTER_BYTES)
+    return gram_features(texts, 4, hash_bits, LETTERS_ONLY)
 
 
 def _has_letter(text: pa.Scalar) -> bool:

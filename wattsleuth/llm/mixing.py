@@ -20,11 +20,13 @@ from wattsleuth.llm.classifiers import (
     draw_sample,
     fit_linear,
     gram_features,
+    marker_features,
+    marker_words,
     softmax,
     softmax_loss,
-    word_features,
 )
 from wattsleuth.llm.frames import (
+    broadcast_if_small,
     checkpoint,
     constant_array,
     spare_name,
@@ -34,21 +36,25 @@ from wattsleuth.llm.frames import (
 )
 from wattsleuth.llm.tokens import shared_encoder
 from wattsleuth.llm.words import Words
-from wattsleuth.operators.skew import Lookup
 
+# The size of a marker word's feature, where the byte features together have length 1.
+MARKER_WEIGHT = 0.2
 # Multiples of the safe step size. One pass over the data tries them all.
 STEP_FACTORS = (1, 2, 4, 8, 16, 64, 256, 1024)
 
 
 @dataclass(frozen=True)
 class DomainModel:
+    """A softmax regression. `markers` are the ascending hashes of the words that it looks for."""
+
     domains: list[str]
+    markers: np.ndarray
     classifier: LinearModel | None
 
-    def posteriors(self, texts: pa.Array, words: Words) -> np.ndarray:
+    def posteriors(self, texts: pa.Array) -> np.ndarray:
         if self.classifier is None:
             return np.zeros((len(texts), 0))
-        return softmax(self.classifier.scores(_features(texts, words))).round(9)
+        return softmax(self.classifier.scores(_features(texts, self.markers))).round(9)
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,11 @@ class Mixture:
 
 
 def fit_domains(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 4096, penalty: float = 1e-6
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 8192,
+    max_markers: int = 1024,
+    penalty: float = 1e-5,
 ) -> DomainModel:
     """Learn from at most `max_examples` documents that `labels` (`doc_id`, `domain`) covers.
 
@@ -90,16 +100,15 @@ def fit_domains(
     is an example of each. Examples are weighted back to the shares of all labelled rows.
     """
     distinct = labels.select("doc_id", F.col("domain").alias("label")).dropna().distinct()
-    lookup = Lookup(distinct, ["doc_id"])
-    table = F.broadcast(lookup.table) if lookup.is_small else lookup.table
-    examples = docs.select("doc_id", "text").join(table, "doc_id")
-    sample = draw_sample(examples, lambda texts: _features(texts, Words(texts, True)), max_examples)
-    if not sample.classes:
-        return DomainModel([], None)
-    shares = (sample.totals / np.bincount(sample.labels))[sample.labels]
-    loss = softmax_loss(np.eye(len(sample.classes))[sample.labels])
-    classifier = fit_linear(sample.features, shares, len(sample.classes), loss, penalty)
-    return DomainModel(sample.classes, classifier)
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(distinct), "doc_id")
+    sample = draw_sample(labelled, max_examples)
+    markers = np.sort(Words(pa.array([" ".join(marker_words(sample, max_markers))])).hashes())
+    domains, places, features = sample.fetch(lambda texts: _features(texts, markers))
+    if not domains:
+        return DomainModel([], markers, None)
+    shares = np.divide([sample.totals[domain] for domain in domains], np.bincount(places))[places]
+    loss = softmax_loss(np.eye(len(domains))[places])
+    return DomainModel(domains, markers, fit_linear(features, shares, len(domains), loss, penalty))
 
 
 def mix_domains(
@@ -157,9 +166,9 @@ def mix_domains(
     return Mixture(classified.withColumn(fit, drawn), model.domains, available, targets, expected)
 
 
-def _features(texts: pa.Array, words: Words) -> np.ndarray:
-    """Words tell the subject of a text, and pairs of bytes its form."""
-    return np.hstack([word_features(words, 12), gram_features(texts, 2, 10)])
+def _features(texts: pa.Array, markers: np.ndarray) -> np.ndarray:
+    """Marker words tell the subject of a text, and pairs of bytes its form."""
+    return np.hstack([MARKER_WEIGHT * marker_features(texts, markers), gram_features(texts, 2, 10)])
 
 
 def _classifier(
@@ -168,12 +177,11 @@ def _classifier(
     encode = tokenizer_path and shared_encoder(spark, tokenizer_path)
 
     def describe(texts: pa.Array) -> pa.Array:
-        words = Words(texts, lower_case=True)
-        belief = model.posteriors(texts, words)
+        belief = model.posteriors(texts)
         owners = np.repeat(np.arange(len(texts)), belief.shape[1])
         likeliest = [model.domains[row.argmax()] if len(row) else None for row in belief]
         return struct_column(
-            n_tokens=np.diff(encode(texts)[1]) if encode else words.counts,
+            n_tokens=np.diff(encode(texts)[1]) if encode else Words(texts).counts,
             posteriors=list_column(belief.ravel(), owners, len(texts)),
             domain=pa.array(likeliest, pa.string()),
         )

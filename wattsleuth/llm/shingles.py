@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from wattsleuth.llm.batches import flat_bytes, offsets_of, ragged
-from wattsleuth.llm.words import GOLDEN, Words, gram_hashes, mix
+from wattsleuth.llm.words import GOLDEN, LOWER_CASE, Words, gram_hashes, mix
 
 MINHASHES = 128
 SKETCH_BITS_PER_HASH = 4
@@ -17,7 +17,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A to Z count as a to z. A text with fewer than `width` words has them all as one shingle.
     """
-    words = Words(texts, lower_case=True)
+    words = Words(texts, LOWER_CASE)
     text, _ = ragged(words.counts)
     # Blanks after each text keep shingles from running on, and fill up those of short texts.
     spaced = np.zeros(len(text) + width * len(texts), np.uint64)
@@ -58,7 +58,7 @@ def estimate_deviation(similarity: float) -> float:
 
 
 def similar_sets(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarray:
-    """Which packed sets of `left` have a Jaccard similarity of `threshold` with which of `right`."""
+    """Which packed sets of `left` and of `right` reach a Jaccard similarity of `threshold`."""
     sides = [_by_shingle(left)]
     sides.append(sides[0] if left.equals(right) else _by_shingle(right))
     (left_shingles, _, left_sizes), (right_shingles, _, right_sizes) = sides
@@ -96,7 +96,7 @@ def _incidence(
     shingles: np.ndarray, owners: np.ndarray, sizes: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
     """A matrix of ones and zeros that says which set has which of the ascending `wanted`."""
-    span = slice(np.searchsorted(shingles, wanted[0]), np.searchsorted(shingles, wanted[-1], "right"))
+    span = slice(shingles.searchsorted(wanted[0]), shingles.searchsorted(wanted[-1], "right"))
     columns = np.searchsorted(wanted, shingles[span])
     is_wanted = wanted[columns] == shingles[span]
     matrix = np.zeros((len(sizes), len(wanted)), np.float32)

@@ -1,15 +1,22 @@
 """Find and hash the words of many texts at once. A word is a run without ASCII white space."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
 from wattsleuth.llm.batches import offsets_of, padded_bytes, ragged
 
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Ways to read the bytes of a text: with A to Z as a to z, and with the rest of ASCII as spaces too.
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+LETTERS_ONLY = np.frombuffer(re.sub(rb"[^a-z\x80-\xff]", b" ", LOWER_CASE.tobytes()), np.uint8)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -37,10 +44,10 @@ def gram_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 class Words:
     """The words of some texts, numbered through. Text i has `counts[i]`, from `firsts[i]` on."""
 
-    def __init__(self, texts: pa.Array, lower_case: bool = False):
+    def __init__(self, texts: pa.Array, byte_map: np.ndarray | None = None):
         data, self.text_offsets = padded_bytes(texts, b"", b" ")
-        if lower_case:
-            data = data | ((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5
+        if byte_map is not None:
+            data = byte_map.take(data)
         in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         self.data, self.starts, self.ends = data, edges[0::2], edges[1::2]

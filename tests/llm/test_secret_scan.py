@@ -44,8 +44,8 @@ def entropy(window):
 
 def test_shapes_are_found_as_a_plain_scan_finds_them(spark):
     rng = random.Random(4)
-    parts = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', "AKIA", "A1B2C3D4", "😀", "\n"]
-    parts += ["0a1b2c3d4e5f", "abc", " ", "token=token : abcdefgh"]
+    parts = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', "AKIA", "A1B2C3D4"]
+    parts += ["😀", "\n", "0a1b2c3d4e5f", "abc", " ", "token=token : abcdefgh"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randint(1, 60)))) for n in range(300)]
     rows += [*ODD_ROWS, (500, "é token=0a1b2c3d4e5f0a1b2c3d4e5f " * 3000)]
     scanned = scan_secrets(with_clutter(documents(spark, rows), "secrets"), Rules(classes=()))
@@ -68,10 +68,11 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
 
 
 def test_entropy_finds_unmarked_keys_and_the_allow_list_excuses_harmless_strings(spark):
-    secrets = [RANDOM_KEY, f"{'a' * 200}{RANDOM_KEY}{'a' * 200}", "9F3A7C1E5B8D2046A1C9E7B35D80F264"]
+    secrets = [RANDOM_KEY, RANDOM_KEY.center(424, "a"), "9F3A7C1E5B8D2046A1C9E7B35D80F264"]
     excused = [string.ascii_lowercase, "QuickBrownFoxJumpsOverLazyDog", f"EXAMPLE{RANDOM_KEY}"]
     excused += ["docs/2024/quick-brown-fox-jumps", "1f3a7c9e-5b8d-4026-a1c9-e7b35d80f264"]
-    docs = documents(spark, [(1, text) for text in [*secrets, *excused, "xy12" * 30, "z" * 100_000]])
+    monotonous = ["xy12" * 30, "z" * 100_000]
+    docs = documents(spark, [(1, text) for text in secrets + excused + monotonous])
 
     def flagged(rules):
         return {row.text for row in scan_secrets(docs, rules).collect() if row.secrets}
@@ -82,14 +83,15 @@ def test_entropy_finds_unmarked_keys_and_the_allow_list_excuses_harmless_strings
 
 def test_redaction_masks_overlapping_findings_once_and_leaves_the_rest(spark):
     cases = {
-        f'😀 token = "{RANDOM_KEY}"﻿ and AKIA{"A1" * 8}': '😀 token = "#"﻿ and #',
-        f"{'0a1b' * 6}﻿, password: example.com": "#﻿, password: #",
+        f'😀 token = "{RANDOM_KEY}"\ufeff and AKIA{"A1" * 8}': '😀 token = "#"\ufeff and #',
+        f"{'0a1b' * 6}\ufeff, password: example.com": "#\ufeff, password: #",
         "é secret=abcdef " * 3000: "é secret=# " * 3000,
     }
     rows = [(1, text, -1) for text in [*cases, "clean", "", None]]
     docs = with_clutter(documents(spark, rows, "doc_id long, text string, n_chars long"))
     redacted = redact_secrets(docs, mask="#", length_column="n_chars")
-    expected = [(text, len(text)) for text in cases.values()] + [("clean", -1), ("", -1), (None, -1)]
+    expected = [(text, len(text)) for text in cases.values()]
+    expected += [("clean", -1), ("", -1), (None, -1)]
     assert redacted.select("text", "n_chars").collect() == expected
     assert redacted.dtypes == docs.dtypes
 

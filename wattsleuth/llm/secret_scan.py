@@ -36,6 +36,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self):
+        if not 0 < self.window < 256:
+            raise ValueError("a window has 1 to 255 characters")
+
 
 SHAPES = (
     Shape(
@@ -117,7 +121,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The highest Shannon entropy, in bits per character, of any full window of `candidate`.
 
     With c for the count of each symbol, a window's entropy is log2(w) - sum(c log2 c) / w. Each
-    step takes one symbol out and one in, and changes only those two terms of the sum.
+    step takes one symbol out and one in, and changes only those two terms of the sum. The counts
+    are the characters of a string, which SQL can change in one place without visiting the others.
     """
     width = characters.window
     terms = [count * math.log2(max(count, 1)) for count in range(width + 1)]
@@ -127,8 +132,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
     def recount(old: Column, symbol: Column, change: int) -> Column:
-        count = old["counts"][symbol]
-        counts = F.transform(old["counts"], lambda c, at: c + change * (at == symbol).cast("int"))
+        count = F.ascii(F.substring(old["counts"], symbol, 1))
+        counts = F.overlay(old["counts"], F.char(count + change), symbol)
         return state(counts, old["total"] + term[count + change] - term[count], old["lowest"])
 
     def note_lowest(new: Column) -> Column:
@@ -140,12 +145,12 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             grown = _let(shrunk, lambda rest: recount(rest, symbols[at], 1))
             return _let(grown, lambda new: F.when(at < width - 1, new).otherwise(note_lowest(new)))
 
-        zeros = constant_array([0] * len(characters.alphabet), "int")
+        zeros = F.repeat(F.char(F.lit(0)), len(characters.alphabet))
         start = state(zeros, F.lit(0.0), F.lit(terms[width]))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide)["lowest"]
 
     alphabet = F.lit(characters.alphabet)
-    symbols = F.transform(F.split(candidate, ""), lambda each: F.position(each, alphabet) - 1)
+    symbols = F.transform(F.split(candidate, ""), lambda each: F.position(each, alphabet))
     return math.log2(width) - _let(symbols, lowest_sum) / width
 
 

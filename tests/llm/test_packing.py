@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clutter
 from wattsleuth.llm.cutting_stock import first_fit, plan_patterns, solve_relaxation
-from wattsleuth.llm.packing import pack_documents
+from wattsleuth.llm.packing import assemble_sequences, pack_documents
 from wattsleuth.llm.tokens import tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -62,9 +62,10 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
     assert list(contents) == list(range(len(contents)))
     assert sum(piece.length for piece in pieces) > 0.98 * 256 * len(contents)
     padded = {number: ids.ljust(1024, b"\0") for number, ids in contents.items()}
-    assert {row.sequence_id: row.token_ids for row in packing.sequences().collect()} == padded
+    sequences = assemble_sequences(packing.placed_pieces(), 256).collect()
+    assert {row.sequence_id: row.token_ids for row in sequences} == padded
 
 
 def test_an_empty_table_gives_no_sequences(spark):
     packing = pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), end_id=1)
-    assert packing.sequences().collect() == []
+    assert assemble_sequences(packing.placed_pieces(), 2048).collect() == []

@@ -29,25 +29,10 @@ class Packing:
 
     pieces: DataFrame
     placements: DataFrame
-    capacity: int
 
     def placed_pieces(self) -> DataFrame:
         return self.pieces.join(self.placements, "piece").drop("piece")
 
-    def sequences(self, pad_id: int = 0) -> DataFrame:
-        """`sequence_id`, its padded `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
-        content = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
-        padding = F.lit(np.full(self.capacity, pad_id, ID_TYPE).tobytes())
-        ids = F.aggregate("content.token_ids", F.lit(b""), lambda done, more: F.concat(done, more))
-        padded = F.substring(F.concat(ids, padding), 1, self.capacity * ID_TYPE.itemsize)
-        gathered = self.placed_pieces().groupBy("sequence_id").agg(content.alias("content"))
-        return gathered.select(
-            "sequence_id",
-            padded.alias("token_ids"),
-            F.col("content.doc_id").alias("doc_ids"),
-            F.col("content.length").alias("lengths"),
-        )
-
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, classes: int = 512
@@ -56,17 +41,18 @@ def pack_documents(
 
     Only a document that is longer than a sequence is cut: into full sequences and a rest. Lengths
     are rounded up to at most `classes` sizes, and their histogram is all that the plan is made
-    from. Pieces are then ranked by size, and each pattern takes a range of ranks. The ids are not
-    shuffled until sequences are asked for.
+    from; more classes give less padding and a slower plan. Pieces are then ranked by size, and each
+    pattern takes a range of ranks. The ids are not shuffled until sequences are asked for.
 
     A null or empty text is a piece with the end id alone. Every row is packed, also if its id is
     null or repeated; equal sizes are ranked by id. Other columns are ignored, and an empty table
     gives no sequences.
     """
-    grain = next(step for step in range(-(-capacity // classes), capacity + 1) if capacity % step == 0)
+    classes = min(classes, capacity)
     pieces = _pieces(docs, tokenizer_path, end_id, capacity)
-    sized = pieces.drop("token_ids").withColumn("size", F.ceil(F.col("length") / grain))
-    patterns = plan_patterns(dict(sized.groupBy("size").count().collect()), capacity // grain)
+    size = F.ceil(F.col("length") * classes / capacity)
+    sized = pieces.drop("token_ids").withColumn("size", size)
+    patterns = plan_patterns(dict(sized.groupBy("size").count().collect()), classes)
 
     order = ["size", F.asc_nulls_last("doc_id"), "text_hash", "start"]
     in_sequence = Window.partitionBy("sequence_id").orderBy("rank")
@@ -78,7 +64,21 @@ def pack_documents(
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .select("piece", "sequence_id", "offset")
     )
-    return Packing(pieces.drop("text_hash"), placements, capacity)
+    return Packing(pieces.drop("text_hash"), placements)
+
+
+def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
+    """From placed pieces: `sequence_id`, its padded `token_ids`, `doc_ids` and `lengths`."""
+    content = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    padding = F.lit(np.full(capacity, pad_id, ID_TYPE).tobytes())
+    ids = F.aggregate("content.token_ids", F.lit(b""), lambda done, more: F.concat(done, more))
+    gathered = placed.groupBy("sequence_id").agg(content.alias("content"))
+    return gathered.select(
+        "sequence_id",
+        F.substring(F.concat(ids, padding), 1, capacity * ID_TYPE.itemsize).alias("token_ids"),
+        F.col("content.doc_id").alias("doc_ids"),
+        F.col("content.length").alias("lengths"),
+    )
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:

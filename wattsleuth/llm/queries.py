@@ -20,6 +20,7 @@ from wattsleuth.llm.tokens import tokenizer_file
 from wattsleuth.sources import scratch
 
 SHARDS = 16
+SEQUENCE_LENGTH = 2048
 # The training mix: its shares of tokens, and its size as a share of the corpus.
 DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.06, "toxic": 0.04}
 MIX_VOLUME = 0.8
@@ -41,7 +42,8 @@ def training_mix(docs: DataFrame, labels: DataFrame) -> Mixture:
 
 
 def training_sequences(docs: DataFrame) -> Packing:
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, capacity=2048)
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer, end_id=1, capacity=SEQUENCE_LENGTH)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

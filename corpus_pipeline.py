@@ -5,22 +5,29 @@ Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder
 table stays empty. Null ids, null fields and repeated rows are allowed throughout.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsleuth.llm.frames import checkpoint
+from wattsleuth.llm.frames import store
 from wattsleuth.llm.language import fit_languages, keep_identified
 from wattsleuth.llm.near_dedup import ChosenPath, drop_near_duplicates
-from wattsleuth.llm.queries import read_table, training_mix, training_sequences
+from wattsleuth.llm.packing import assemble_sequences
+from wattsleuth.llm.queries import SEQUENCE_LENGTH, read_table, training_mix, training_sequences
 from wattsleuth.llm.secret_scan import redact_secrets
+from wattsleuth.sources import scratch
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that `lang` names anywhere.
 
-    A document's own `lang` may be null. Texts that are null, without letters or ambiguous go.
+    A document's own `lang` may be null. Texts that are null, without letters or ambiguous go. If no
+    document names a language, there is nothing to judge by and all stay.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +68,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch.scratch_path(spark, name)
+        with scratch.scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    with scratch.scratch_scope(spark):
+        sequences = assemble_sequences(run(spark, arguments.data_dir), SEQUENCE_LENGTH)
+        store(sequences, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -17,7 +17,7 @@ ODD_ROWS = [
     (9004, "the very same row"),
     (9005, "one text under this id"),
     (9005, "another text under this id"),
-    (-7, "﻿Été 😀 naïve words stay whole é \x00 ΣΑΣ"),
+    (-7, "\ufeffÉté 😀 naïve\u00a0words\u2003stay whole e\u0301 \x00 ΣΑΣ"),
 ]
 # Names that the operators use while they work.
 WORKING_NAMES = ["_work", "_work_", "digest", "node", "order", "count", "label", "rank", "a.b"]

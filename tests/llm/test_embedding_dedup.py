@@ -37,7 +37,8 @@ def test_links_equal_those_of_all_pairs(spark, block_rows):
     rng = np.random.default_rng(11)
     centres = rng.normal(size=(60, 48))[[*rng.integers(60, size=200), *[0] * 100]]
     points = centres + rng.normal(size=centres.shape) * rng.uniform(0.05, 0.22, (300, 1))
-    rows = [(int(n), point.tolist(), int(n % 7 == 0)) for n, point in zip(rng.permutation(300), points)]
+    ids = rng.permutation(300).tolist()
+    rows = [(n, point, int(n % 7 == 0)) for n, point in zip(ids, points.tolist())]
     rows += [rows[0], (None, *rows[1][1:]), (400, rows[2][1], None), (401, rows[2][1], None)]
     rows += [(402, [1.0], 0), (403, [3e38], 0), (404, [-1.0], 0), (405, [1.0, 0.0], 0)]
     rows += [(500 + n, vector, 0) for n, vector in enumerate(UNUSABLE * 2)] + [(None, None, None)]

@@ -46,7 +46,8 @@ def test_checksums_are_those_of_the_texts_and_their_ids(spark, data_dir, corpus)
 
 def test_languages_of_held_out_documents(spark, data_dir, corpus):
     held_out = queries.language_predictions(spark, data_dir).where("held_out").collect()
-    assert {row.doc_id for row in held_out} == {n for n in corpus.index if zlib.crc32(b"%d" % n) % 4 == 2}
+    quarter = {n for n in corpus.index if zlib.crc32(b"%d" % n) % 4 == 2}
+    assert {row.doc_id for row in held_out} == quarter
     assert np.mean([row.lang_pred == corpus.lang[row.doc_id] for row in held_out]) > 0.95
 
 
@@ -70,7 +71,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng, letters = random.Random(21), {"aa": "abcdefgh", "bb": "mnopqrst"}
     languages = rng.choices(list(letters), k=120)
     # Every third text is made toxic, and one is given a made-up password.
-    texts = [prose(rng, 120, letters[x]) + " you fool" * 9 * (n % 3 == 0) for n, x in enumerate(languages)]
+    texts = [prose(rng, 120, letters[name]) for name in languages]
+    texts[::3] = [text + " you fool" * 9 for text in texts[::3]]
     texts[1] += " password = hunter2hunter2"
     rows = [(n, text, languages[n], "web", len(text)) for n, text in enumerate(texts)]
     rows += [(200, edited(rng, texts[2], 1), None, None, None), (None, *rows[4][1:]), rows[5]]
@@ -99,4 +101,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_the_pipeline_accepts_empty_tables(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).collect() == []

@@ -38,7 +38,8 @@ def test_shards_are_contiguous_and_balanced(spark):
 
 def test_a_giant_text_goes_where_its_middle_lies(spark):
     found = assign_shards(documents(spark, [(1, "a"), (2, "b" * 3_000_000), (3, "c")]), 3)
-    assert sorted(found.select("doc_id", "shard", "slot").collect()) == [(1, 0, 0), (2, 1, 0), (3, 2, 0)]
+    places = sorted(found.select("doc_id", "shard", "slot").collect())
+    assert places == [(1, 0, 0), (2, 1, 0), (3, 2, 0)]
 
 
 def test_identical_rows_are_spread_over_tasks(spark):

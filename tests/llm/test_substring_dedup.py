@@ -19,7 +19,8 @@ from wattsleuth.llm.substring_dedup import PhraseSearch, remove_repeats
 def brute_force(rows, window):
     def windows(number, text):
         words, order = words_of(text), math.inf if number is None else number
-        return [(tuple(words[at : at + window]), (order, at)) for at in range(len(words) - window + 1)]
+        starts = range(len(words) - window + 1)
+        return [(tuple(words[at : at + window]), (order, at)) for at in starts]
 
     first, result = {}, Counter()
     for row in rows:
@@ -44,7 +45,8 @@ def test_removals_equal_those_of_a_table_of_all_windows(spark, search):
     for _ in range(40):
         start = rng.randrange(60)
         part = passage[start : start + rng.randint(5, 45)]
-        texts.append(" ".join([prose(rng, rng.randint(0, 9)), *part, prose(rng, rng.randint(0, 9))]))
+        before, after = prose(rng, rng.randint(0, 9)), prose(rng, rng.randint(0, 9))
+        texts.append(" ".join([before, *part, after]))
     texts += [" ".join(rng.choices("ab", [9, 1], k=rng.randint(5, 150))) for _ in range(30)]
     texts += ["la " * 300, "tic tac toe " * 40, " ".join(passage).upper(), *[texts[1]] * 60]
     texts += [f"{prose(rng, 15_000)} " * 2]

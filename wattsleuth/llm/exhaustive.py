@@ -72,8 +72,8 @@ def _stray_tiles(divided: DataFrame) -> DataFrame:
         place = row.alias("row"), column.alias("column"), F.lit(is_left).alias("is_left")
         return rows.select("group", "node", *place)
 
-    strays = side(members.where("is_stray"), _own("stray_blocks"), F.explode(_every("blocks")), True)
-    return strays.union(side(members, F.explode(_every("stray_blocks")), _own("blocks"), False))
+    left = side(members.where("is_stray"), _own("stray_blocks"), F.explode(_every("blocks")), True)
+    return left.union(side(members, F.explode(_every("stray_blocks")), _own("blocks"), False))
 
 
 def _link_blocks(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,7 @@ def _link_tiles(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator
             rows = batch[tile].sort_by("node")
             is_left = rows["is_left"].to_numpy(zero_copy_only=False)
             left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-            one, other = np.nonzero(matcher(rows["payload"].take(left), rows["payload"].take(right)))
+            one, other = matcher(rows["payload"].take(left), rows["payload"].take(right)).nonzero()
             roots = local_roots(len(rows), left[one], right[other])
             moved, nodes = roots != np.arange(len(rows)), rows["node"].to_numpy()
             yield pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})

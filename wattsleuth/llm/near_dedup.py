@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from wattsleuth.llm.batches import as_matrix, binary_rows, binary_slices, text_chunks, whole_groups
 from wattsleuth.llm.components import local_roots, with_component_ids
 from wattsleuth.llm.exhaustive import spanning_links
-from wattsleuth.llm.frames import checkpoint, grouped_by, look_up, spare_name, text_digest
+from wattsleuth.llm.frames import (
+    broadcast_if_small,
+    checkpoint,
+    grouped_by,
+    look_up,
+    spare_name,
+    text_digest,
+    text_of,
+)
 from wattsleuth.llm.shingles import (
     MINHASHES,
     estimate_deviation,
@@ -30,8 +38,7 @@ from wattsleuth.llm.shingles import (
     similar_sets,
     sketches,
 )
-from wattsleuth.llm.words import GOLDEN, mix
-from wattsleuth.operators.skew import Lookup
+from wattsleuth.llm.words import GOLDEN, WORD_PATTERN, mix
 
 SUMMARY = "digest binary, doc_id long, n_shingles long, signature binary, sketch binary"
 
@@ -97,18 +104,16 @@ def near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows that `near_duplicates` keeps, and only one of those that share id and text."""
-    key, found = spare_name(docs), spare_name(docs.withColumn(spare_name(docs), F.lit(0)))
-    classes = _classes(docs, search).select("digest", "component_id")
-    is_blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    own_id = F.when(is_blank, F.col("doc_id").cast("string").cast("binary"))
+    classes = _classes(docs, search).select("digest", "n_shingles", "component_id")
+    has_words = text_of().rlike(WORD_PATTERN)
+    blank_row = F.concat(text_digest(), F.to_json(F.struct("doc_id")).cast("binary"))
+    digest = F.when(has_words, text_digest()).otherwise(blank_row)
 
     # Copies collapse before the shuffle, and the join then reuses that layout.
-    identity = F.concat(text_digest(), F.coalesce(own_id, F.lit(b"")))
     first = F.min_by(F.struct("*"), F.struct(F.col("doc_id").isNull(), "doc_id"))
-    firsts = docs.groupBy(identity.alias(key)).agg(first.alias(found))
-    judged = firsts.join(classes, firsts[key] == classes["digest"], "left")
-    is_kept = F.col("digest").isNull() | F.col("component_id").eqNullSafe(F.col(found)["doc_id"])
-    return judged.where(is_kept).select(f"{found}.*")
+    firsts = docs.groupBy(digest.alias("digest")).agg(first.alias("row"))
+    is_kept = F.col("n_shingles").isNull() | F.col("component_id").eqNullSafe(F.col("row.doc_id"))
+    return firsts.join(classes, "digest", "left").where(is_kept).select("row.*")
 
 
 def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
@@ -195,9 +200,8 @@ def _full_sets(
             yield pa.record_batch({"node": chunk["node"], "payload": payload})
 
     wanted = sets.join(groups, "node", "left_semi").withColumnRenamed("first_id", "doc_id")
-    lookup = Lookup(wanted.select("digest", id_key, "node"), ["digest", "id_key"])
-    table = F.broadcast(lookup.table) if lookup.is_small else lookup.table
-    chosen = texts.select("digest", id_key, "text").join(table, lookup.key)
+    table = broadcast_if_small(wanted.select("digest", id_key, "node"))
+    chosen = texts.select("digest", id_key, "text").join(table, ["digest", "id_key"])
     distinct = chosen.select("node", "text").dropDuplicates(["node"])
     return checkpoint(distinct.mapInArrow(shingle, "node long, payload binary"))
 

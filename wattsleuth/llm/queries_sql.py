@@ -34,8 +34,9 @@ FROM components
 TEXT_DUPLICATES = f"""
 WITH RECURSIVE ids AS (SELECT doc_id AS id, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT id, unnest([array_to_string(words[i:i + 3], ' ')
-                                FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    SELECT DISTINCT id, unnest([
+        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+    ]) AS shingle
     FROM ids WHERE len(words) > 0
 ),
 sizes AS (SELECT id, count(*) AS size FROM shingles GROUP BY id),
@@ -63,11 +64,11 @@ phrases AS (
 ),
 repeats AS (
     SELECT doc_id, place, word,
-           is_full AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS is_later
+           is_full AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS later
     FROM phrases
 ),
 judged AS (
-    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+    SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,

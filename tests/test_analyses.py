@@ -78,7 +78,8 @@ def test_spikes_flag_from_the_spike_on_and_history_from_the_row_after_a_violatio
 
 def test_the_intervals_of_a_small_tree(spark):
     intervals = explain.leaf_intervals(catalogue_of(spark, [(*n, 0) for n in SMALL_FOREST[:5]]))
-    assert sorted(intervals.select("node_id", "feature", "lower_bound", "upper_bound").collect()) == [
+    bounds = intervals.select("node_id", "feature", "lower_bound", "upper_bound")
+    assert sorted(bounds.collect()) == [
         (1, "z", None, 0.5),
         (3, "x", None, 50),
         (3, "z", 0.5, None),
@@ -134,7 +135,8 @@ def test_key_spellings_come_only_from_lines_that_are_read(spark, tmp_path):
 
 @pytest.mark.parametrize("derive", [features.basic_features, features.extended_features])
 def test_features_can_follow_installations(spark, derive):
-    readings = typed(spark, [(1, "202401", 10.0, 0), (1, "202402", 50.0, 0), (2, "202403", 30.0, 0)])
+    rows = [(1, "202401", 10.0, 0), (1, "202402", 50.0, 0), (2, "202403", 30.0, 0)]
+    readings = typed(spark, rows)
     sites = readings.withColumn("installation", F.when(F.col("row_no") == 2, "b").otherwise("a"))
     assert values(derive(sites, key=["installation"]), "kwh_mean_6months") == [10, 50, 20]
 
@@ -161,8 +163,9 @@ def test_a_month_range_reaches_the_scan_of_a_typed_table(spark, configure, tmp_p
     configure("spark.sql.maxMetadataStringLength", 1000)
     path = str(tmp_path / "typed.parquet")
     typed(spark, [(1, "202401", 1.0, 0)]).write.parquet(path)
-    plan = physical_plan(selection.filter_period(load_readings(spark, path), MonthRange(MARCH, MAY)))
-    assert re.search(r"PushedFilters: .*Equal\(period,2024-03-01\).*Equal\(period,2024-05-01\)", plan)
+    spring = selection.filter_period(load_readings(spark, path), MonthRange(MARCH, MAY))
+    pushed = physical_plan(spring).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(period,2024-03-01), LessThanOrEqual(period,2024-05-01)" in pushed
 
 
 def test_episodes_score_only_the_violations(spark, odd_dir):

@@ -50,7 +50,8 @@ def test_an_export_reads_back_unchanged_and_replaces_the_older_one(spark, tmp_pa
     ]
     read_back = exports.read_predictions(spark, str(tmp_path), exports.DATED).collect()
     assert sorted(map(tuple, read_back), key=repr) == sorted(expected, key=repr)
-    assert spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"').count() == len(rows)
+    plainly_read = spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"')
+    assert plainly_read.count() == len(rows)
 
     (part,) = tmp_path.glob("**/*.csv")
     with part.open(newline="", encoding="utf-8") as text:

@@ -99,7 +99,7 @@ def score_extract_files(
     """Score a folder of raw extracts without labels, each file on its own and to its own export.
 
     All files go through one plan: the file name is simply part of the account's key. The output's
-    details list `scored_files`, each with its flagged share even if it is empty, and `skipped_files`.
+    details list `scored_files`, empty ones too, with their flagged shares, and `skipped_files`.
     """
     model = store.load_model(spark, model_path, model_name)
     lines = extracts.load_lines(spark, input_path)

@@ -56,4 +56,4 @@ def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
     if DETAILS in foreign and files.exists(spark, f"{path}/{CONTENTS}"):
         foreign -= {DETAILS, *files.read_json(spark, f"{path}/{CONTENTS}")["names"]}
     if foreign:
-        raise ForeignFiles(f"{path} is not replaced, because {min(foreign)} is no part of an export")
+        raise ForeignFiles(f"{path} is not replaced: {min(foreign)} is no part of an export")

@@ -16,7 +16,7 @@ from wattsleuth.llm.token_store import TokenStore, write_token_store
 from wattsleuth.llm.tokens import Encoder, tokenizer_file
 from wattsleuth.llm.wavelet import WaveletMatrix
 
-TRICKY = [*" \n\t  　\u0085\x1c'sa1.é́Σж😀<", "  ", "<|endoftext|>", "'ll"]
+TRICKY = [*" \n\t\u00a0\u2003\u3000\u0085\x1c'sa1.é\u0301Σж😀<", "  ", "<|endoftext|>", "'ll", "=\u0338"]
 
 
 @cache
@@ -39,7 +39,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 100)
     for seed in (1, 2, 1):
         assert_encodes_alike(*encoders("byte_bpe_50k.json"), [prose(random.Random(seed), 50)])
 
@@ -51,7 +51,9 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.sampled_from([0, 1, 63, 511, 512, 513, 2000]), st.sampled_from([1, 2, 9, 50_000, 200_000]))
+@given(
+    st.sampled_from([0, 1, 63, 511, 512, 513, 2000]), st.sampled_from([1, 2, 9, 50_000, 200_000])
+)
 def test_a_wavelet_matrix_answers_like_the_plain_list(length, alphabet):
     values = np.random.default_rng(length).integers(alphabet, size=length)
     built = WaveletMatrix.build(values)
@@ -86,7 +88,8 @@ def test_a_store_gives_back_counts_and_finds_what_was_written(spark, configure,
     assert set(store.occurrences(wanted).collect()) == {at for at in corpus if at[0] in wanted}
     totals = Counter(token for token, *_ in corpus)
     assert dict(store.counts(wanted).collect()) == {token: totals[token] for token in wanted}
-    assert set(store.tokens_at([*positions, len(corpus)]).collect()) == {corpus[p] for p in positions}
+    looked_up = store.tokens_at([*positions, len(corpus)]).collect()
+    assert set(looked_up) == {corpus[position] for position in positions}
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):

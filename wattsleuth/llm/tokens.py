@@ -2,24 +2,27 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wattsleuth.llm.batches import binary_slices, chunks, flat_bytes, offsets_of
+from wattsleuth.llm.words import sliding_numbers
 
 ID_TYPE = np.dtype("<u4")
 # Larger chunks than elsewhere, because they repeat more of their words.
-ENCODING_CHUNK = {"max_bytes": 4 << 20, "max_rows": 16_384}
-CACHED_WORDS = 750_000
-CACHED_WORD_BYTES = 32
+ENCODING_CHUNK = {"max_bytes": 8 << 20, "max_rows": 16_384}
+MEMORY_BYTES = 80 << 20
+LONGEST_REMEMBERED = 32
 # The first bytes of all white space in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-PROBE = "It's one  of the\n\n 12 345 (Tests), in the café. \t End "
+PROBE = "It's one  of the\n\n 12 345 (Tests), in the café. \t End.\nOf it:\n\nx.com "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,25 +46,26 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[..., tuple[np.nda
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, with no special tokens added.
 
-    Tokenizers that split on white space first never form a token across the space that leads a
-    word. Texts are cut there and the ids of each piece are remembered. A tokenizer that encodes a
-    probe text differently when it is cut gets whole texts.
+    The usual tokenizers never form a token across the start of the space that leads a word, nor
+    from a letter into punctuation. Texts are cut there, and the ids of these words are remembered.
+    A tokenizer that encodes a probe text differently when it is cut gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
-        self._starts_word = np.ones(256, bool)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
+        added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self._is_boundary = _word_boundaries(added)
+        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([PROBE]))[0].tolist() != whole:
+            self._is_boundary[:] = False
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id` if given, and the offsets between them."""
-        if self._tokenizer is None:
-            self._load()
+        """The ids of all texts, each followed by any `end_id`, and the offsets between them."""
         data, text_offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
+        is_cut = np.append(False, self._is_boundary[sliding_numbers(data, ">u2")])
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -73,36 +77,36 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _load(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = json.loads(self._definition)["added_tokens"]
-        self._starts_word[[*SPACE_LEADS, *(each["content"].encode()[0] for each in added)]] = False
-        whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([PROBE]))[0].tolist() != whole:
-            self._starts_word[:] = False
-
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each distinct word."""
-        if len(self._known) > CACHED_WORDS:
+        if self._known.nbytes > MEMORY_BYTES:
             # Frequent words were met first, so the older half is the one to keep.
-            while len(self._known) > CACHED_WORDS // 2:
-                self._known.popitem()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for rows in chunks(distinct.take(pa.array(missing, pa.int64())), max_bytes=1 << 14):
-            places = missing[rows]
-            for place, ids in zip(places, self._encode_words([words[at] for at in places])):
-                found[place] = ids
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
+            self._known = self._known[: len(self._known) // 2]
+        places = pc.index_in(self._known["word"], distinct)
+        remembered, found = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        missing = np.delete(np.arange(len(distinct)), found.to_numpy())
+
+        words = distinct.take(missing)
+        parts = [self._encode_words(words[rows]) for rows in chunks(words, 1 << 12)]
+        ids = pa.concat_arrays([remembered, *parts])
+        learned = pa.record_batch({"word": words, "ids": ids[len(remembered) :]})
+        is_short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED)
+        self._known = pa.concat_batches([self._known, learned.filter(is_short)])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        packed = binary_slices(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        return binary_slices(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
+
+
+def _word_boundaries(added_tokens: list[str]) -> np.ndarray:
+    """For every two bytes in a row, whether a text may be cut between them."""
+    is_boundary = np.zeros((256, 256), bool)
+    is_boundary[[*b" \n"]] = True
+    is_boundary[:, SPACE_LEADS] = False
+    is_boundary[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = True
+    for first, *rest in map(str.encode, added_tokens):
+        is_boundary[:, first] = is_boundary[[first, *rest][:-1], rest] = False
+    return is_boundary.ravel()

@@ -9,7 +9,15 @@ from tests import sample_data
 from tests.helpers import assert_beats_flagging_everything, assert_same_rows, frame, typed, values
 from wattsleuth.jobs.training import basic_matrix
 from wattsleuth.models import experiments, explain, store
-from wattsleuth.models.training import BoostedTrees, Forest, fit, fitted_rows, training_cells
+from wattsleuth.models.training import (
+    BoostedTrees,
+    Forest,
+    feature_grids,
+    fit,
+    fitted_rows,
+    on_grids,
+    training_cells,
+)
 from wattsleuth.operators.sampling import stratified_folds, stratified_split
 from wattsleuth.schema import BASIC_FEATURES
 
@@ -39,16 +47,25 @@ def test_cells_count_every_row_at_its_nearest_grid_point(spark):
     schema = "row_no int, x double, y int, inspected int"
     rows = frame(spark, [(row_no, x, 7, 0) for row_no, x in enumerate(xs)], schema)
     grids = {"x": np.array([0.0, 10, 30]), "y": np.array([7.0])}
-    cells = training_cells(rows.withColumn("weight", F.lit(1.0)), grids)
+    cells = training_cells(on_grids(rows.withColumn("weight", F.lit(1.0)), grids), ["x", "y"])
     assert values(cells, "x", "y", "weight", by="x") == [(0, 7, 3), (10, 7, 4), (30, 7, 1)]
 
 
-def test_a_rare_feature_value_survives_among_two_million_rows(spark):
-    rare = (F.col("id") % 200_000 == 7).cast("int")
-    columns = {"row_no": F.col("id"), "x": rare, "inspected": rare}
-    rows = spark.range(2_000_000).withColumns(columns)
-    model = fit(rows, ["x"], BoostedTrees(trees=1, max_depth=1))
-    assert values(model.score(rows.where("x = 1 OR id < 3")), "predicted") == [0] * 3 + [1] * 10
+def test_a_grid_has_every_value_or_else_quantiles(spark):
+    rows = spark.range(401).selectExpr("1e6 + id % 3 AS few", "id - 9 AS wide", "1e9 + id AS close")
+    grids = feature_grids(rows, rows.columns, bins=6)
+    assert (grids["few"] - 1e6).tolist() == [0, 1, 2]
+    assert [*grids["wide"] + 9] == [*grids["close"] - 1e9] == [0, 100, 200, 300, 400]
+
+
+@pytest.mark.parametrize("learner", [Forest(8, max_depth=1), BoostedTrees(1, max_depth=1)], ids=str)
+def test_a_value_that_three_rows_of_a_million_have_is_learned(spark, learner):
+    rare = (F.col("id") % 400_000 == 7).cast("int")
+    noise = {name: F.xxhash64(F.lit(name), "id") % 1000 for name in ("y", "z")}
+    rows = spark.range(1_000_000).withColumns({"x": rare, "inspected": rare, **noise})
+    model = fit(rows.withColumnRenamed("id", "row_no"), ["x", "y", "z"], learner)
+    scores = values(model.score(rows.where("x = 1 OR id < 3")), "probability", by="x")
+    assert max(scores[:3]) + 0.1 < min(scores[3:])
 
 
 @pytest.mark.parametrize("balanced", [False, True])

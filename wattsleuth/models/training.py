@@ -4,8 +4,9 @@ MLlib keeps its input in memory and passes over it once per tree level, so a lea
 bounds the labelled rows that are fitted. It is the only bound, and 0 turns it off. Counts, metrics
 and scores always cover every row.
 
-Forests are fitted on the rows themselves. Boosting makes hundreds of passes and draws no rows, so
-rows that fall in the same bins are first merged into weighted *cells*, which gives the same trees.
+Each feature is rounded to a grid that all fitted rows decide on. Forests are then bagged by row.
+Boosting makes hundreds of passes and draws no rows, so rows on the same grid points are first
+merged into weighted *cells*, which gives the same trees.
 """
 
 import math
@@ -33,6 +34,7 @@ from wattsleuth.sources import scratch
 MAX_ROWS = 5_000_000
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 50_000
+MOST_BINS = math.isqrt(2**31 - 1)
 # Quantiles come from a histogram with this many steps for each of the 2,098 octaves of a double.
 STEPS_PER_OCTAVE = 512
 MAX_STEPS = 2 * 2_098 * STEPS_PER_OCTAVE + 1
@@ -125,15 +127,20 @@ def fit(rows: DataFrame, features: Sequence[str], learner: Learner) -> TrainedMo
     assembler = VectorAssembler(inputCols=list(features), outputCol=COLUMNS["featuresCol"])
     with scratch.scratch_scope(rows.sparkSession):
         fitted = fitted_rows(rows.select("row_no", *features, "inspected"), learner)
+        fitted = on_grids(fitted, feature_grids(fitted, features, learner.bins))
         if isinstance(learner, BoostedTrees):
-            grids = feature_grids(fitted, features, learner.bins)
-            fitted = scratch.materialize(training_cells(fitted, grids))
-        examples = _in_fixed_layout(fitted).select(
+            fitted = training_cells(fitted, features)
+        fitted = scratch.materialize(fitted)
+        count = fitted.count()
+        examples = _in_fixed_layout(fitted, count).select(
             *features,
             label().cast("double").alias(COLUMNS["labelCol"], metadata=TWO_CLASSES),
             F.col("weight").alias(COLUMNS["weightCol"]),
         )
-        trees = learner.estimator(len(features)).fit(assembler.transform(examples))
+        # MLlib looks for splits in `maxBins` squared rows. This much room makes it see them all,
+        # and costs nothing, because the grids decide how many bins are really used.
+        room = min(max(learner.bins, math.isqrt(count) + 1), MOST_BINS)
+        trees = learner.estimator(len(features)).setMaxBins(room).fit(assembler.transform(examples))
     # The copy leaves out the training summary, which would drag the session into scoring tasks.
     return TrainedModel(PipelineModel([assembler, trees.copy()]))
 
@@ -159,11 +166,16 @@ def fitted_rows(rows: DataFrame, learner: Learner) -> DataFrame:
     return rows.where(draw < rate).withColumn("weight", weight.cast("float").cast("double"))
 
 
-def training_cells(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
-    """Add up the `weight` of the rows per class and nearest grid point of each feature.
+def training_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add up the `weight` of the rows that agree in class and features."""
+    return rows.groupBy(*features, label().alias("inspected")).agg(F.sum("weight").alias("weight"))
+
+
+def on_grids(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
+    """Replace each feature by its nearest grid point.
 
     MLlib splits midway between neighbouring values, which is just where the nearest grid point
-    changes. Trees grown on cells therefore send the original rows the same way.
+    changes. Trees grown on the grids therefore send the original rows the same way.
     """
     # A value exactly on a boundary belongs below it, as it does at a tree's threshold.
     boundaries = {
@@ -177,38 +189,43 @@ def training_cells(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFram
 
     def nearest(name: str) -> Column:
         place = F.col(f"_bin_{name}").cast("int") if name in boundaries else 0
-        return F.get(F.lit(grids[name]), place).alias(name)
+        return F.get(F.lit(grids[name]), place)
 
-    cells = rows.groupBy(*map(nearest, grids), label().alias("inspected"))
-    return cells.agg(F.sum("weight").alias("weight"))
+    bins = (f"_bin_{name}" for name in boundaries)
+    return rows.withColumns({name: nearest(name) for name in grids}).drop(*bins)
 
 
 def feature_grids(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, np.ndarray]:
     """Per feature, fewer than `bins` ascending values: all that any row has, or else quantiles."""
     value = F.col("value")
     step = F.signum(value), F.floor(F.log2(F.abs(value)) * STEPS_PER_OCTAVE)
+    values = rows.select(F.posexplode(F.array(*features).cast("array<double>"))).toDF("at", "value")
+    steps = values.groupBy("at", *step).agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows")
+    )
+    histograms = scratch.fetch(steps, len(features) * MAX_STEPS, "steps").sort_by("low").to_pandas()
     grids = {}
-    for name in features:
-        values = rows.select(F.col(name).cast("double").alias("value"))
-        grid = np.sort(values.distinct().limit(bins).toArrow()["value"])
-        if len(grid) == bins:
-            steps = values.groupBy(*step).agg(F.min(value).alias("low"), F.count("*").alias("rows"))
-            table = scratch.fetch(steps.select("low", "rows"), MAX_STEPS, "steps").sort_by("low")
-            reached = np.cumsum(table["rows"])
-            places = np.searchsorted(reached, np.linspace(0, reached[-1], bins - 1))
-            grid = np.unique(table["low"].to_numpy()[places])
+    for place, name in enumerate(features):
+        low, high, count = histograms[histograms["at"] == place][["low", "high", "rows"]].values.T
+        grid = low
+        if len(grid) < bins and (high > low).any():
+            grid = np.sort(rows.select(name).distinct().limit(bins).toArrow()[name]).astype(float)
+        if len(grid) >= bins:
+            # The rows of a step are taken to lie evenly between its lowest and highest value.
+            ranks = np.column_stack([count.cumsum() - count, count.cumsum() - 1]).ravel()
+            wanted = np.linspace(0, ranks[-1], bins - 1).round()
+            grid = np.unique(np.interp(wanted, ranks, np.column_stack([low, high]).ravel()))
         # Values that differ only by floating-point noise have no boundary between them.
         grids[name] = grid[np.diff(grid, prepend=-np.inf) > NOISE * np.abs(grid)]
     return grids
 
 
-def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
     """Partition and sort rows by their content alone, because bagging is seeded per partition.
 
     Every task also emits statistics for every open node, so the number of tasks only doubles when
     the rows quadruple, until the tasks are full.
     """
-    count = rows.count()
     doublings = math.ceil(math.log(max(1, count / MIN_ROWS_PER_TASK), 4))
     tasks = max(2**doublings, math.ceil(count / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 from tests import sample_data
 from tests.helpers import AT_SCALE
 
+# Jobs this small end before the JVM's optimizing compiler could pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -26,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder with test tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

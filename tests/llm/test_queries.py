@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.helpers import assert_same_rows, frame, run_sql
-from tests.llm.corpus import documents, edited, prose, with_clutter
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clutter
 from wattsleuth.llm import queries, queries_sql
 from wattsleuth.llm.frames import checkpoint
 from wattsleuth.llm.tokens import tokenizer_file
@@ -98,6 +99,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == mixed
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_no_labels(spark, tmp_path, name, stage):
+    frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(*row, None, None, None) for row in [*ODD_ROWS, (1, "la " * 400_000)]]
+    found = stage(spark, frame(spark, rows, DOCUMENTS), str(tmp_path)).collect()
+    if name == "packing":
+        assert Counter(row.doc_id for row in found if row.start == 0) == Counter(r[0] for r in rows)
+    elif name == "domain_mix":
+        assert Counter() < Counter(found) <= Counter(rows)
+    else:
+        assert Counter(found) == Counter(set(rows) if name == "near_dedup" else rows)
+
+
 def test_the_pipeline_accepts_empty_tables(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))

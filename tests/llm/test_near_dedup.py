@@ -71,7 +71,8 @@ def test_groups_larger_than_a_task_lose_no_link(spark, at_scale):
     texts += [edited(rng, text, 1) for text in texts[-30:]]
     texts += [f"{passage} {prose(rng, rng.randint(3, 150))}" for _ in range(90)]
     rows = list(zip(rng.sample(range(9000), len(texts)), texts))
-    found = near_duplicates(documents(spark, rows), ChosenPath(leaf_size=32)).collect()
+    search = ChosenPath(leaf_size=32, block_texts=6)
+    found = near_duplicates(documents(spark, rows), search).collect()
     assert outcome(found) == brute_force(rows, 5)
 
 

@@ -21,14 +21,19 @@ from wattsleuth.llm.frames import checkpoint, grouped_by
 # Given two columns of payloads, the matrix that says which of their rows are linked.
 Matcher = Callable[[pa.Array, pa.Array], np.ndarray]
 ANCHORS = 16
+# Small blocks make the first pass cheap, but a tile pays for each block by a copy of the group.
+BLOCKS_PER_TILE_SIDE = 8
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Links (`node`, `root`) that connect whatever the matches within each group connect.
 
-    `members` has `group`, `node`, and the group's `size` and number of `blocks`. `payloads` has
-    `node` and `payload`.
+    `members` has `group`, `node`, and `load`, the share of a block that the node takes. `payloads`
+    has `node` and `payload`.
     """
+    members = checkpoint(members)
+    totals = F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
+    members = members.drop("load").join(checkpoint(members.groupBy("group").agg(*totals)), "group")
     anchors = F.least(F.lit(ANCHORS), F.col("size") / F.col("blocks") / 4)
     is_anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < anchors)
     blocks = F.when(F.col("is_anchor"), _every("blocks")).otherwise(F.array(_own("blocks")))
@@ -56,6 +61,7 @@ def _every(count: str) -> Column:
 
 def _stray_tiles(divided: DataFrame) -> DataFrame:
     """Set each block of the members outside a group's core against each block of the group."""
+    divided = divided.withColumn("blocks", F.ceil(F.col("blocks") / BLOCKS_PER_TILE_SIDE))
     parts = divided.groupBy("group", "blocks", "root").count()
     stray_share = 1 - F.max("count") / F.sum("count")
     cores = parts.groupBy("group").agg(

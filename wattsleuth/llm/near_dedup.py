@@ -38,7 +38,7 @@ from wattsleuth.llm.shingles import (
     similar_sets,
     sketches,
 )
-from wattsleuth.llm.words import GOLDEN, WORD_PATTERN, mix
+from wattsleuth.llm.words import WORD_PATTERN
 
 SUMMARY = "digest binary, doc_id long, n_shingles long, signature binary, sketch binary"
 
@@ -48,14 +48,16 @@ class ChosenPath:
     """What counts as a near duplicate, and how the search is spread.
 
     `recall` is the chance to find a pair that lies exactly on the threshold; closer pairs are
-    found more surely. A task compares about `leaf_size` texts or `block_shingles` shingles at once.
+    found more surely. The sketches of up to `leaf_size` texts are compared at once, and full sets
+    in blocks of about `block_texts` texts or `block_shingles` shingles.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     leaf_size: int = 1024
-    block_shingles: int = 1 << 20
+    block_texts: int = 96
+    block_shingles: int = 1 << 17
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
@@ -120,7 +122,7 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
     """One row per distinct text with words: `digest`, `n_shingles` and `component_id`."""
     texts = docs.select(text_digest().alias("digest"), F.col("doc_id").cast("long"), "text")
     summaries = texts.mapInArrow(partial(_summarize, search.shingle_words), SUMMARY)
-    load = F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.leaf_size))
+    load = F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.block_texts))
     sets = checkpoint(
         summaries.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "signature", "sketch")
@@ -129,32 +131,35 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
     )
     groups = _candidate_groups(sets, search)
     matcher = partial(similar_sets, threshold=search.threshold)
-    links = spanning_links(groups, _full_sets(texts, sets, groups, search), matcher)
+    members = groups.join(sets.select("node", "load"), "node")
+    links = spanning_links(members, _full_sets(texts, sets, groups, search), matcher)
     nodes = sets.select("node", "first_id", "digest", "n_shingles")
     return checkpoint(with_component_ids(nodes, links).drop("node", "first_id"))
 
 
 def _candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """Grow all trees level by level, and return the groups to confirm on full sets."""
+    """Grow all trees level by level, and return the groups to confirm on full sets.
+
+    A group is named after its smallest member, which merges what different trees find of it.
+    """
     trees = F.explode(F.sequence(F.lit(1), F.lit(search.trees)))
-    growing = sets.select("node", "load", "signature", trees.alias("branch"))
+    growing = sets.select("node", "signature", trees.alias("branch"))
+    is_uniform = _mean_similarity() > 1 / search.fan_out
     leaves, uniform = [], []
     while True:
         members = checkpoint(_branch_out(growing, search.fan_out))
-        totals = F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
-        sizes = checkpoint(members.groupBy("branch").agg(*totals).where("size > 1"))
-        is_small = F.col("size") <= search.leaf_size
+        sizes = checkpoint(members.groupBy("branch").count().where("count > 1"))
+        is_small = F.col("count") <= search.leaf_size
         leaves.append(members.join(sizes.where(is_small), "branch", "left_semi"))
         if sizes.where(~is_small).isEmpty():
             break
         crowded = members.join(sizes.where(~is_small), "branch")
         verdicts = checkpoint(
             crowded.join(sets.select("node", _leading_bits().alias("bits")), "node")
-            .groupBy("branch", "size", "blocks")
-            .agg((_mean_similarity() > 1 / search.fan_out).alias("is_uniform"))
+            .groupBy("branch")
+            .agg(F.min("node").alias("group"), is_uniform.alias("is_uniform"))
         )
-        settled = members.join(verdicts.where("is_uniform"), "branch")
-        uniform.append(settled.select(F.col("branch").alias("group"), "node", "size", "blocks"))
+        uniform.append(members.join(verdicts.where("is_uniform"), "branch").select("group", "node"))
         mixed = verdicts.where("NOT is_uniform")
         if mixed.isEmpty():
             break
@@ -162,11 +167,9 @@ def _candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
         growing = growing.join(sets.select("node", "signature"), "node")
 
     sketched = reduce(DataFrame.union, leaves).join(sets.select("node", "sketch"), "node")
-    close = grouped_by(sketched, "branch").mapInArrow(
-        partial(_compare_sketches, search.sketch_cutoff),
-        "group long, node long, size long, blocks long",
-    )
-    return checkpoint(reduce(DataFrame.union, uniform, close.distinct()))
+    compare = partial(_compare_sketches, search.sketch_cutoff)
+    close = grouped_by(sketched, "branch").mapInArrow(compare, "group long, node long")
+    return checkpoint(reduce(DataFrame.union, uniform, close).distinct())
 
 
 def _branch_out(members: DataFrame, fan_out: int) -> DataFrame:
@@ -176,7 +179,7 @@ def _branch_out(members: DataFrame, fan_out: int) -> DataFrame:
         return F.xxhash64("branch", F.lit(edge), minimum)
 
     children = F.explode(F.array(*map(child, range(fan_out))))
-    return members.select(children.alias("branch"), "node", "load")
+    return members.select(children.alias("branch"), "node")
 
 
 def _leading_bits() -> Column:
@@ -222,10 +225,7 @@ def _summarize(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _compare_sketches(cutoff: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Divide each leaf into the groups that close sketches connect, and leave out loners.
-
-    A group is named by its members, so one that several leaves find is confirmed only once.
-    """
+    """Divide each leaf into the groups that close sketches connect, and leave out loners."""
     for batch, leaves in whole_groups(batches, ["branch"]):
         packed, nodes = as_matrix(batch["sketch"], np.uint8), batch["node"].to_numpy()
         roots = np.arange(len(batch))
@@ -233,12 +233,7 @@ def _compare_sketches(cutoff: float, batches: Iterable[pa.RecordBatch]) -> Itera
             is_close = estimated_similarity(packed[leaf]) >= cutoff
             if np.count_nonzero(is_close) > len(is_close):
                 roots[leaf] = leaf.start + local_roots(len(is_close), *np.nonzero(is_close))
-        names = np.zeros(len(batch), np.uint64)
-        np.add.at(names, roots, mix(nodes.view(np.uint64) + GOLDEN))
-        # Summing in the order of the nodes gives equal groups the very same load.
-        order = np.argsort(nodes)
-        loads = np.bincount(roots[order], batch["load"].to_numpy()[order])[roots]
-        sizes = np.bincount(roots)[roots]
-        groups = {"group": names[roots].view(np.int64), "node": nodes, "size": sizes}
-        rows = pa.record_batch({**groups, "blocks": np.ceil(loads).astype(np.int64)})
-        yield rows.filter(sizes > 1)
+        smallest = nodes.copy()
+        np.minimum.at(smallest, roots, nodes)
+        groups = pa.record_batch({"group": smallest[roots], "node": nodes})
+        yield groups.filter(np.bincount(roots)[roots] > 1)

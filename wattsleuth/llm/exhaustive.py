@@ -32,7 +32,9 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     has `node` and `payload`.
     """
     members = checkpoint(members)
-    totals = F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
+    # A member that fills one side of a tile by itself gains nothing from further blocks.
+    load = F.least("load", F.lit(BLOCKS_PER_TILE_SIDE))
+    totals = F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks")
     members = members.drop("load").join(checkpoint(members.groupBy("group").agg(*totals)), "group")
     anchors = F.least(F.lit(ANCHORS), F.col("size") / F.col("blocks") / 4)
     is_anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < anchors)

@@ -40,15 +40,15 @@ class Sample(NamedTuple):
         def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, max_rows=FEATURE_ROWS):
                 features = binary_rows(featurize(chunk["text"]).astype(np.float16))
-                yield chunk.select(["label", "draw"]).append_column("features", features)
+                yield chunk.select(["label"]).append_column("features", features)
 
-        described = self.rows.mapInArrow(describe, "label string, draw double, features binary")
-        table = described.toArrow().sort_by("draw")
+        ordered = self.rows.orderBy("draw")
+        table = ordered.mapInArrow(describe, "label string, features binary").toArrow()
         if not len(table):
             return Examples([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
         classes, labels = np.unique(table["label"].to_numpy(), return_inverse=True)
-        features = as_matrix(table["features"].combine_chunks(), np.float16).astype(np.float32)
-        return Examples(classes.tolist(), labels, features)
+        parts = [as_matrix(part, np.float16) for part in table["features"].chunks if len(part)]
+        return Examples(classes.tolist(), labels, np.concatenate(parts, dtype=np.float32))
 
 
 class Examples(NamedTuple):

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
@@ -16,7 +16,9 @@ from wattsleuth.llm.token_store import TokenStore, write_token_store
 from wattsleuth.llm.tokens import Encoder, tokenizer_file
 from wattsleuth.llm.wavelet import WaveletMatrix
 
-TRICKY = [*" \n\t\u00a0\u2003\u3000\u0085\x1c'sa1.é\u0301Σж😀<", "  ", "<|endoftext|>", "'ll", "=\u0338"]
+TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+TRICKY = [*" \n\t\u00a0\u2003\u3000\u0085\x1c'sa1.é\u0301Σж😀<"]
+TRICKY += ["  ", "<|endoftext|>", "'ll", "=\u0338"]
 
 
 @cache
@@ -31,13 +33,22 @@ def assert_encodes_alike(encoder, tokenizer, texts):
     assert [piece.tolist() for piece in np.split(ids, offsets[1:-1])] == expected
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
+@example(["ends with a blank line\n\n", "next"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert_encodes_alike(*encoders(name), texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_each_distinct_word_is_encoded_once(name):
+    encoder, _ = encoders(name)
+    before = encoder.remembered_words
+    encoder.encode(pa.array([" zyxwv vwxyz" * 100]))
+    assert encoder.remembered_words == before + 2
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 100)
     for seed in (1, 2, 1):

@@ -20,6 +20,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK = {"max_bytes": 8 << 20, "max_rows": 16_384}
 MEMORY_BYTES = 80 << 20
 LONGEST_REMEMBERED = 32
+NO_CUT, CUT_BEFORE, CUT_BETWEEN = range(3)
 # The first bytes of all white space in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 PROBE = "It's one  of the\n\n 12 345 (Tests), in the café. \t End.\nOf it:\n\nx.com "
@@ -57,15 +58,22 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
         added = [token["content"] for token in json.loads(definition)["added_tokens"]]
-        self._is_boundary = _word_boundaries(added)
+        self._cut_rules = _cut_rules(added)
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE]))[0].tolist() != whole:
-            self._is_boundary[:] = False
+            self._cut_rules[:] = NO_CUT
+
+    @property
+    def remembered_words(self) -> int:
+        return len(self._known)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by any `end_id`, and the offsets between them."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.append(False, self._is_boundary[sliding_numbers(data, ">u2")])
+        rules = self._cut_rules[sliding_numbers(data, ">u2")]
+        # The last byte of a text forms no pair with the first of the next.
+        rules[text_offsets[text_offsets > 0] - 1] = NO_CUT
+        is_cut = np.append(rules == CUT_BEFORE, False) | np.append(False, rules == CUT_BETWEEN)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -101,12 +109,12 @@ class Encoder:
         return binary_slices(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
 
 
-def _word_boundaries(added_tokens: list[str]) -> np.ndarray:
-    """For every two bytes in a row, whether a text may be cut between them."""
-    is_boundary = np.zeros((256, 256), bool)
-    is_boundary[[*b" \n"]] = True
-    is_boundary[:, SPACE_LEADS] = False
-    is_boundary[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = True
+def _cut_rules(added_tokens: list[str]) -> np.ndarray:
+    """For every two bytes in a row, where a text may be cut."""
+    rules = np.full((256, 256), NO_CUT, np.uint8)
+    rules[[*b" \n"]] = CUT_BEFORE
+    rules[:, SPACE_LEADS] = NO_CUT
+    rules[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = CUT_BETWEEN
     for first, *rest in map(str.encode, added_tokens):
-        is_boundary[:, first] = is_boundary[[first, *rest][:-1], rest] = False
-    return is_boundary.ravel()
+        rules[:, first] = rules[[first, *rest][:-1], rest] = NO_CUT
+    return rules.ravel()

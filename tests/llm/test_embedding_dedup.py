@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import frame
 from tests.llm.corpus import assert_clutter_kept, smallest_reachable, with_clutter
 from wattsleuth.llm.embedding_dedup import CodeSearch, near_duplicate_vectors
+from wattsleuth.llm.vector_codes import Quantizer
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
@@ -55,10 +56,9 @@ def test_estimates_are_unbiased_and_rule_out_unrelated_vectors():
     pair[0, 0], pair[1, :2] = 1, (0.98, math.sqrt(1 - 0.98**2))
     estimates = []
     for seed in range(200):
-        search = CodeSearch(seed=seed)
-        codes, factors = search.encode(pair[:1])
-        estimates.append(search.estimate(codes, factors, pair[1:]).item())
-        assert 0.8 < search.cutoffs(factors, 128).item() < estimates[-1]
+        codes = Quantizer(100, seed).encode(pair)
+        estimates.append(codes.estimates([0], [1]).item())
+        assert 0.8 < codes.cutoffs(0.98, 1e-6)[0] < estimates[-1]
     assert np.mean(estimates) == pytest.approx(0.98, abs=0.004)
 
 

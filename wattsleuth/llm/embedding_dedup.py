@@ -1,25 +1,24 @@
-"""Group nearly parallel vectors, screening pairs with RaBitQ codes (Gao and Long, 2024).
+"""Group nearly parallel vectors, computing exactly only what their binary codes leave in doubt.
 
-A vector's code is its signs after a random rotation, stored with the cosine between code and
-vector. Dividing by that factor makes the code's inner product with another vector an unbiased
-estimate with a known error. Only pairs that may reach the threshold are computed exactly.
-
-A large label is first divided by bands of random hyperplanes. A bucket of any size is cut into
-blocks that meet in tiles, and a tile gives back counts and a spanning forest, never its pairs.
+A large label is first divided by bands of random hyperplanes, and a bucket of any size is cut into
+blocks that meet in tiles. Tiles are screened on codes alone. Only vectors that may have a partner
+there are sent again in full, and a tile gives back counts and a spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsleuth.llm.batches import as_matrix, binary_rows, list_column, whole_groups
+from wattsleuth.llm.batches import list_column, whole_groups
 from wattsleuth.llm.components import local_roots, with_component_ids
 from wattsleuth.llm.frames import checkpoint, grouped_by, look_up, spare_name
+from wattsleuth.llm.vector_codes import CODE_COLUMNS, Codes, Quantizer, unit_vectors
 
 BUCKET = ["space", "band", "key"]
 TILE = [*BUCKET, "row", "column"]
@@ -41,39 +40,11 @@ class CodeSearch:
     miss_rate: float = 1e-6
     block_rows: int = 1024
     seed: int = 0
-    _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("the threshold and the miss rate must lie between 0 and 1")
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        """Turn vectors at random within a space padded to a multiple of 64 dimensions."""
-        size = units.shape[1]
-        if size not in self._rotations:
-            noise = np.random.default_rng(self.seed).normal(size=(-(-size // 64) * 64, size))
-            basis, upper = np.linalg.qr(noise)
-            self._rotations[size] = (basis * np.sign(np.diag(upper))).T.astype(np.float32)
-        return units.astype(np.float32) @ self._rotations[size]
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed code and the correction factor of each unit vector."""
-        rotated = self.rotate(units)
-        factors = np.abs(rotated).sum(axis=1, dtype=float) / math.sqrt(rotated.shape[1])
-        return np.packbits(rotated > 0, axis=1), factors
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosines between coded vectors and unit vectors."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        signs /= (factors * math.sqrt(signs.shape[1])).astype(np.float32)[:, None]
-        return signs @ self.rotate(units).T
-
-    def cutoffs(self, factors: np.ndarray, bits: int) -> np.ndarray:
-        """For each code, the lowest estimate that a pair on the threshold plausibly gets."""
-        deviations = math.sqrt(2 * math.log(2 / self.miss_rate) / (bits - 1))
-        spread = np.sqrt(np.maximum(1 / factors**2 - 1, 0) * (1 - self.threshold**2))
-        return self.threshold - deviations * spread
-
     def band_keys(self, units: np.ndarray, planes: int) -> np.ndarray:
         """Each vector's bucket in enough bands that a close pair shares one of them."""
         if planes == 0:
@@ -102,14 +73,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: CodeSearch = CodeSearch()
         .withColumns({"digest": _digest(), "length": F.size("embedding")})
         .withColumn("node", F.monotonically_increasing_id())
     )
-    coded = _encode(distinct, search)
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tiles in whole_groups(batches, TILE):
-            yield pa.concat_batches([_compare_tile(batch[tile], search) for tile in tiles])
-
-    tiles = grouped_by(_tiles(coded, search.block_rows).join(coded.drop("space"), "node"), *TILE)
-    met = checkpoint(tiles.mapInArrow(compare, "node long, root long, partners long"))
+    met = _meet(_encode(distinct, search), search)
     degrees = met.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
     classes = checkpoint(
@@ -142,7 +106,7 @@ def _digest() -> Column:
 
 
 def _encode(distinct: DataFrame, search: CodeSearch) -> DataFrame:
-    """Add `space` (one per label and length), `code`, `factor` and the bucket `keys`."""
+    """Add `space` (one per label and length), the code columns and the bucket `keys`."""
     blocks = F.col("count") / search.block_rows
     planes = F.when(blocks > UNDIVIDED_BLOCKS, F.ceil(F.log2(blocks))).otherwise(0)
     sizes = distinct.groupBy("label", "length").count()
@@ -153,23 +117,39 @@ def _encode(distinct: DataFrame, search: CodeSearch) -> DataFrame:
     rows = distinct.join(spaces, ["label", "length"]).select(*kept, "length", "planes")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantizer = cache(partial(Quantizer, seed=search.seed))
         for batch in batches:
             alike = batch.sort_by([("length", "ascending"), ("planes", "ascending")])
             for part, runs in whole_groups([alike], ["length", "planes"]):
                 for run in runs:
-                    units = _units(part["embedding"][run])
-                    codes, factors = search.encode(units)
+                    units = unit_vectors(part["embedding"][run])
                     keys = search.band_keys(units, part["planes"][run.start].as_py())
                     owners = np.repeat(np.arange(len(keys)), keys.shape[1])
                     columns = {name: part[name][run] for name in kept}
-                    columns.update(code=binary_rows(codes), factor=factors)
+                    columns.update(quantizer(units.shape[1]).encode(units).columns())
                     columns.update(keys=list_column(keys.ravel(), owners, len(keys)))
                     yield pa.record_batch(columns)
 
-    schema = f"{rows.select(*kept).schema.toDDL()}, code binary, factor double, keys array<long>"
+    schema = f"{rows.select(*kept).schema.toDDL()}, {CODE_COLUMNS}, keys array<long>"
     return checkpoint(rows.mapInArrow(encode, schema))
 
 
+def _meet(coded: DataFrame, search: CodeSearch) -> DataFrame:
+    """Per tile, each linked `node` with its number of `partners` there and a common `root`."""
+
+    def over_tiles(places: DataFrame, content: DataFrame, work: Callable, schema) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, tiles in whole_groups(batches, TILE):
+                yield pa.concat_batches([work(batch[at].sort_by("node"), search) for at in tiles])
+
+        tiles = grouped_by(places.join(content.drop("space"), "node"), *TILE)
+        return checkpoint(tiles.mapInArrow(run, schema))
+
+    places = _tiles(coded, search.block_rows)
+    in_doubt = over_tiles(places, coded.drop("embedding", "copies"), _screen_tile, places.schema)
+    return over_tiles(in_doubt, coded, _confirm_tile, "node long, root long, partners long")
+
+
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     """Each vector's `block` in its buckets, once for every block that it has to meet."""
     members = coded.select("node", "space", F.posexplode("keys").alias("band", "key"))
@@ -184,39 +164,39 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _units(embeddings: pa.Array) -> np.ndarray:
-    matrix = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
-    # Scaling first keeps the squares of very large or small components in range.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _compare_tile(tile: pa.RecordBatch, search: CodeSearch) -> pa.RecordBatch:
-    """Each linked vector of a tile, with its number of `partners` there and a common `root`."""
-    tile = tile.sort_by("node")
+def _candidates(tile: pa.RecordBatch, search: CodeSearch) -> tuple[np.ndarray, ...]:
+    """The rows on a tile's two sides, and the places there of the pairs that may be close."""
     band, row, column = (tile[name][0].as_py() for name in ("band", "row", "column"))
-    blocks, nodes, copies = (tile[name].to_numpy() for name in ("block", "node", "copies"))
-    units, codes = _units(tile["embedding"]), as_matrix(tile["code"], np.uint8)
+    codes, blocks = Codes.from_columns(tile), tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
-
-    factors = tile["factor"].to_numpy()[left]
-    estimates = search.estimate(codes[left], factors, units[right])
-    one, other = np.nonzero(estimates >= search.cutoffs(factors, 8 * codes.shape[1])[:, None])
+    cutoffs = codes.cutoffs(search.threshold, search.miss_rate / 2).astype(np.float32)
+    one, other = np.nonzero(codes.estimates(left, right) >= cutoffs[left, None])
     # A pair counts once: in one order, and in the first band that brings it together.
     is_due = (one < other) | (row != column)
     for keys in tile["keys"].flatten().to_numpy().reshape(len(tile), -1).T[:band]:
         one, other = one[is_due], other[is_due]
         is_due = keys[left[one]] != keys[right[other]]
-    one, other = one[is_due], other[is_due]
+    return left, right, one[is_due], other[is_due]
+
+
+def _screen_tile(tile: pa.RecordBatch, search: CodeSearch) -> pa.RecordBatch:
+    left, right, one, other = _candidates(tile, search)
+    in_doubt = np.zeros(len(tile), bool)
+    in_doubt[left[one]] = in_doubt[right[other]] = True
+    return tile.select([*TILE, "block", "node"]).filter(in_doubt)
+
 
-    if len(one) * PRODUCT_ADVANTAGE > estimates.size:
+def _confirm_tile(tile: pa.RecordBatch, search: CodeSearch) -> pa.RecordBatch:
+    left, right, one, other = _candidates(tile, search)
+    units = unit_vectors(tile["embedding"])
+    if len(one) * PRODUCT_ADVANTAGE > len(left) * len(right):
         cosines = (units[left] @ units[right].T)[one, other]
     else:
         cosines = np.einsum("ij,ij->i", units[left[one]], units[right[other]])
     is_close = cosines >= search.threshold
     one, other = left[one[is_close]], right[other[is_close]]
 
-    size = len(tile)
+    size, nodes, copies = len(tile), tile["node"].to_numpy(), tile["copies"].to_numpy()
     partners = np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
     roots = nodes[local_roots(size, one, other)]
     met = pa.record_batch({"node": nodes, "root": roots, "partners": partners.astype(np.int64)})

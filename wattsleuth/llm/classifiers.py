@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import as_matrix, binary_rows, padded_bytes, text_chunks
-from wattsleuth.llm.frames import checkpoint, uniform
+from wattsleuth.llm.frames import compact_checkpoint, uniform
 from wattsleuth.llm.words import LETTERS_ONLY, Words, sliding_numbers
 from wattsleuth.sources import scratch
 
@@ -135,7 +135,7 @@ def draw_sample(examples: DataFrame, max_rows: int) -> Sample:
     draw = uniform("label", "text") * F.col("count") * len(totals) / max_rows
     drawn = examples.join(counts, "label").select("label", draw.alias("draw"), "text")
     # The draw gives about `max_rows`; cutting off the highest draws makes that a bound.
-    drawn = checkpoint(drawn.where("draw < 1").distinct())
+    drawn = compact_checkpoint(drawn.where("draw < 1").distinct())
     beyond = drawn.select("draw").orderBy("draw").offset(max_rows).first()
     return Sample(drawn.where(F.col("draw") < (beyond.draw if beyond else 1)), totals)
 

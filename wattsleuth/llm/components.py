@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattsleuth.llm.frames import checkpoint
+from wattsleuth.llm.frames import compact_checkpoint
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _oriented(links, F.col("node"), F.col("root"), F.lit(True))
     while not links.where("moved").isEmpty():
-        parents = checkpoint(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = compact_checkpoint(links.groupBy("node").agg(F.min("root").alias("parent")))
         both = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
         links = _oriented(
@@ -46,9 +46,9 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stars = connected_components(links)
     ids = nodes.select("node", "first_id")
     centres = stars.select(F.col("root").alias("node"), "root").distinct()
-    members = checkpoint(stars.unionByName(centres).join(ids, "node"))
-    smallest = checkpoint(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    linked = members.join(smallest, "root").select("node", "component_id")
+    members = compact_checkpoint(stars.unionByName(centres).join(ids, "node"))
+    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    linked = members.join(compact_checkpoint(smallest), "root").select("node", "component_id")
     return nodes.join(linked, "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )
@@ -57,4 +57,5 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _oriented(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     """The distinct links between different nodes, each pointing to its smaller end."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return checkpoint(rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    links = rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
+    return compact_checkpoint(links)

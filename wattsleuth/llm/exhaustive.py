@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import whole_groups
 from wattsleuth.llm.components import local_roots
-from wattsleuth.llm.frames import checkpoint, grouped_by
+from wattsleuth.llm.frames import compact_checkpoint, grouped_by
 
 # Given two columns of payloads, the matrix that says which of their rows are linked.
 Matcher = Callable[[pa.Array, pa.Array], np.ndarray]
@@ -31,16 +31,17 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     `members` has `group`, `node`, and `load`, the share of a block that the node takes. `payloads`
     has `node` and `payload`.
     """
-    members = checkpoint(members)
+    members = compact_checkpoint(members)
     # A member that fills one side of a tile by itself gains nothing from further blocks.
     load = F.least("load", F.lit(BLOCKS_PER_TILE_SIDE))
     totals = F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks")
-    members = members.drop("load").join(checkpoint(members.groupBy("group").agg(*totals)), "group")
+    sizes = compact_checkpoint(members.groupBy("group").agg(*totals))
+    members = members.drop("load").join(sizes, "group")
     anchors = F.least(F.lit(ANCHORS), F.col("size") / F.col("blocks") / 4)
     is_anchor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "group"), "size") < anchors)
     blocks = F.when(F.col("is_anchor"), _every("blocks")).otherwise(F.array(_own("blocks")))
     placed = members.withColumn("is_anchor", is_anchor).withColumn("block", F.explode(blocks))
-    first_pass = checkpoint(
+    first_pass = compact_checkpoint(
         grouped_by(placed.drop("size").join(payloads, "node"), "group", "block").mapInArrow(
             partial(_link_blocks, matcher), "group long, blocks long, node long, root long"
         )
@@ -70,8 +71,8 @@ def _stray_tiles(divided: DataFrame) -> DataFrame:
         F.max_by("root", "count").alias("core"),
         F.ceil(F.max("blocks") * stray_share).alias("stray_blocks"),
     )
-    members = checkpoint(
-        divided.join(checkpoint(cores.where("stray_blocks > 0")), "group")
+    members = compact_checkpoint(
+        divided.join(compact_checkpoint(cores.where("stray_blocks > 0")), "group")
         .groupBy("group", "node", "blocks", "stray_blocks")
         .agg(F.bool_and(F.col("root") != F.col("core")).alias("is_stray"))
     )

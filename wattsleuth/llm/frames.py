@@ -9,6 +9,7 @@ from wattsleuth.operators.skew import Lookup
 from wattsleuth.sources import scratch
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+INPUT_BYTES_PER_FILE = 4 << 20
 
 
 def store(rows: DataFrame, path: str, **options: int) -> DataFrame:
@@ -32,6 +33,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return store(rows, scratch.scratch_path(rows.sparkSession, "corpus"))
 
 
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """`checkpoint` in no more files than the stored tables behind `rows` warrant.
+
+    Shuffles are sized for the corpus. A table of ids would otherwise leave each as a heap of tiny
+    files, which in a loop costs more than the work does.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(rows.coalesce(min(max(cores, size // INPUT_BYTES_PER_FILE), 1 << 30)))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store and measure a table that is to be joined to texts, and broadcast it if it is small."""
     measured = Lookup(table, table.columns[:1])

@@ -22,7 +22,7 @@ from wattsleuth.llm.components import local_roots, with_component_ids
 from wattsleuth.llm.exhaustive import spanning_links
 from wattsleuth.llm.frames import (
     broadcast_if_small,
-    checkpoint,
+    compact_checkpoint,
     grouped_by,
     look_up,
     spare_name,
@@ -123,7 +123,7 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
     texts = docs.select(text_digest().alias("digest"), F.col("doc_id").cast("long"), "text")
     summaries = texts.mapInArrow(partial(_summarize, search.shingle_words), SUMMARY)
     load = F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.block_texts))
-    sets = checkpoint(
+    sets = compact_checkpoint(
         summaries.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "signature", "sketch")
         .agg(F.min("doc_id").alias("first_id"))
@@ -134,7 +134,7 @@ def _classes(docs: DataFrame, search: ChosenPath) -> DataFrame:
     members = groups.join(sets.select("node", "load"), "node")
     links = spanning_links(members, _full_sets(texts, sets, groups, search), matcher)
     nodes = sets.select("node", "first_id", "digest", "n_shingles")
-    return checkpoint(with_component_ids(nodes, links).drop("node", "first_id"))
+    return compact_checkpoint(with_component_ids(nodes, links).drop("node", "first_id"))
 
 
 def _candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
@@ -147,14 +147,14 @@ def _candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
     is_uniform = _mean_similarity() > 1 / search.fan_out
     leaves, uniform = [], []
     while True:
-        members = checkpoint(_branch_out(growing, search.fan_out))
-        sizes = checkpoint(members.groupBy("branch").count().where("count > 1"))
+        members = compact_checkpoint(_branch_out(growing, search.fan_out))
+        sizes = compact_checkpoint(members.groupBy("branch").count().where("count > 1"))
         is_small = F.col("count") <= search.leaf_size
         leaves.append(members.join(sizes.where(is_small), "branch", "left_semi"))
         if sizes.where(~is_small).isEmpty():
             break
         crowded = members.join(sizes.where(~is_small), "branch")
-        verdicts = checkpoint(
+        verdicts = compact_checkpoint(
             crowded.join(sets.select("node", _leading_bits().alias("bits")), "node")
             .groupBy("branch")
             .agg(F.min("node").alias("group"), is_uniform.alias("is_uniform"))
@@ -169,7 +169,7 @@ def _candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
     sketched = reduce(DataFrame.union, leaves).join(sets.select("node", "sketch"), "node")
     compare = partial(_compare_sketches, search.sketch_cutoff)
     close = grouped_by(sketched, "branch").mapInArrow(compare, "group long, node long")
-    return checkpoint(reduce(DataFrame.union, uniform, close).distinct())
+    return compact_checkpoint(reduce(DataFrame.union, uniform, close).distinct())
 
 
 def _branch_out(members: DataFrame, fan_out: int) -> DataFrame:
@@ -206,7 +206,7 @@ def _full_sets(
     table = broadcast_if_small(wanted.select("digest", id_key, "node"))
     chosen = texts.select("digest", id_key, "text").join(table, ["digest", "id_key"])
     distinct = chosen.select("node", "text").dropDuplicates(["node"])
-    return checkpoint(distinct.mapInArrow(shingle, "node long, payload binary"))
+    return compact_checkpoint(distinct.mapInArrow(shingle, "node long, payload binary"))
 
 
 def _summarize(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
+from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clutter
 from wattsleuth.llm import tokens
 from wattsleuth.llm.token_store import TokenStore, write_token_store
@@ -101,6 +102,21 @@ def test_a_store_gives_back_counts_and_finds_what_was_written(spark, configure,
     assert dict(store.counts(wanted).collect()) == {token: totals[token] for token in wanted}
     looked_up = store.tokens_at([*positions, len(corpus)]).collect()
     assert set(looked_up) == {corpus[position] for position in positions}
+    assert store.tokens_at([-1, len(corpus)]).collect() == []
+
+
+def test_a_store_is_read_without_a_shuffle_and_only_where_needed(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs, path = documents(spark, [(number, "a") for number in range(80)]), str(tmp_path / "store")
+    store = write_token_store(docs, path, tokenizer_file("word_bpe_49k.json"), 2, shard_tokens=8)
+    assert "Exchange" not in physical_plan(store.documents())
+
+    edge = store.shards.where("part = 3 AND part_start = 0").first().start
+    for position, part in [(edge - 1, 2), (edge, 3)]:
+        found = store.tokens_at([position])
+        assert f"EqualTo(part,{part})" in physical_plan(found)
+        assert [(row.doc_id, row.offset) for row in found.collect()] == [divmod(position, 2)]
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):

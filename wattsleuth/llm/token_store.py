@@ -2,7 +2,9 @@
 
 `shards/` has one compressed Parquet file per shard, with a single row: the wavelet matrix of the
 shard's token ids (`n_tokens`, `planes`, `ranks`) and its documents (`doc_ids`, `doc_offsets`).
-`manifest/` is written last and gives each shard's `start` in the corpus.
+Each writing task makes one `part`, a run of consecutive shards, and notes in each its `part_start`.
+`manifest/` is written last and has the number of ids in each part. That one row per task places
+every shard in the corpus, so reading a store never shuffles it.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsleuth.llm.batches import binary_slices, offsets_of, text_chunks
-from wattsleuth.llm.frames import store
-from wattsleuth.llm.ordering import document_order, in_ranges, ranked
+from wattsleuth.llm.frames import constant_array, store
+from wattsleuth.llm.ordering import document_order, in_ranges
 from wattsleuth.llm.tokens import ENCODING_CHUNK, ID_TYPE, shared_encoder
 from wattsleuth.llm.wavelet import WaveletMatrix
 
-SHARD = "n_tokens long, planes binary, ranks binary, doc_ids array<long>, doc_offsets array<long>"
-MANIFEST = "shard_key long, shard long, start long"
+SHARD = (
+    "part_start long, n_tokens long, planes binary, ranks binary, "
+    "doc_ids array<long>, doc_offsets array<long>"
+)
+MANIFEST = "part int, n_tokens long"
 
 
 class Shard(NamedTuple):
@@ -43,9 +48,12 @@ class TokenStore:
     """Reads the store at `path`. Every question is a map over the shards."""
 
     def __init__(self, spark: SparkSession, path: str):
-        shards = spark.read.schema(f"{SHARD}, shard_key long").parquet(f"{path}/shards")
-        manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
-        self.shards = shards.join(manifest, "shard_key")
+        sizes = dict(spark.read.schema(MANIFEST).parquet(f"{path}/manifest").collect())
+        parts = range(max(sizes, default=0) + 1)
+        self._part_offsets = offsets_of([sizes.get(part, 0) for part in parts])
+        start = constant_array(self._part_offsets, "long")[F.col("part")] + F.col("part_start")
+        shards = spark.read.schema(f"{SHARD}, part int").parquet(f"{path}/shards")
+        self.shards = shards.withColumn("start", start)
 
     def documents(self) -> DataFrame:
         """`doc_id`, `start`, `n_tokens` and `token_ids` (little-endian unsigned 32-bit)."""
@@ -59,18 +67,23 @@ class TokenStore:
                 "token_ids": binary_slices(ids, shard.doc_offsets),
             }
 
-        return self._map(read, "doc_id long, start long, n_tokens long, token_ids binary")
+        return _map(self.shards, read, "doc_id long, start long, n_tokens long, token_ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The `token` at each corpus `position` that exists, with its `doc_id` and `offset`."""
+        """The `token` at each corpus `position` that exists, with its `doc_id` and `offset`.
+
+        The scan skips the parts that hold none of the positions.
+        """
         wanted = np.unique(np.array(positions, np.int64))
+        parts = np.flatnonzero(np.diff(np.searchsorted(wanted, self._part_offsets)))
+        shards = self.shards.where(F.col("part").isin(parts.tolist()))
 
         def read(shard: Shard) -> Iterator[dict]:
             low, high = np.searchsorted(wanted, [shard.start, shard.start + shard.matrix.length])
             local = wanted[low:high] - shard.start
             yield {"token": shard.matrix.access(local), **shard.locate(local)}
 
-        return self._map(read, "token long, position long, doc_id long, offset long")
+        return _map(shards, read, "token long, position long, doc_id long, offset long")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """Each `token` with its number of `occurrences`."""
@@ -80,7 +93,7 @@ class TokenStore:
             found = [shard.matrix.count(token) for token in wanted.tolist()]
             yield {"token": wanted, "found": np.array(found, np.int64)}
 
-        per_shard = self._map(read, "token long, found long")
+        per_shard = _map(self.shards, read, "token long, found long")
         return per_shard.groupBy("token").agg(F.sum("found").alias("occurrences"))
 
     def occurrences(self, tokens: Sequence[int]) -> DataFrame:
@@ -92,15 +105,7 @@ class TokenStore:
                 local = shard.matrix.occurrences(token)
                 yield {"token": np.full(len(local), token), **shard.locate(local)}
 
-        return self._map(read, "token long, position long, doc_id long, offset long")
-
-    def _map(self, read: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
-        def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    yield from map(pa.record_batch, read(_open_shard(row)))
-
-        return self.shards.mapInArrow(read_all, schema)
+        return _map(self.shards, read, "token long, position long, doc_id long, offset long")
 
 
 def write_token_store(
@@ -117,7 +122,7 @@ def write_token_store(
     encode = shared_encoder(spark, tokenizer_path)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, pieces, held = [], [], 0
+        doc_ids, pieces, start, held = [], [], 0, 0
         for chunk in text_chunks(batches, **ENCODING_CHUNK):
             ids, offsets = encode(chunk["text"], end_id)
             for doc_id, piece in zip(chunk["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
@@ -125,24 +130,32 @@ def write_token_store(
                 pieces.append(piece)
                 held += len(piece)
                 if held >= shard_tokens:
-                    yield _shard_row(doc_ids, pieces)
-                    doc_ids, pieces, held = [], [], 0
+                    yield _shard_row(start, doc_ids, pieces)
+                    doc_ids, pieces, start, held = [], [], start + held, 0
         if pieces:
-            yield _shard_row(doc_ids, pieces)
+            yield _shard_row(start, doc_ids, pieces)
 
     ordered = in_ranges(docs.select("doc_id", "text"), document_order())
-    built = ordered.mapInArrow(build, SHARD).withColumn(
-        "shard_key", F.monotonically_increasing_id()
-    )
-    sizes = store(built, f"{path}/shards", maxRecordsPerFile=1).select("shard_key", "n_tokens")
-    store(ranked(sizes, ["shard_key"], "shard", weight="n_tokens").rows, f"{path}/manifest")
+    built = ordered.mapInArrow(build, SHARD).withColumn("part", F.spark_partition_id())
+    shards = store(built, f"{path}/shards", maxRecordsPerFile=1)
+    store(shards.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")), f"{path}/manifest")
     return TokenStore(spark, path)
 
 
-def _shard_row(doc_ids: list[int | None], pieces: list[np.ndarray]) -> pa.RecordBatch:
+def _map(shards: DataFrame, read: Callable[[Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from map(pa.record_batch, read(_open_shard(row)))
+
+    return shards.mapInArrow(read_all, schema)
+
+
+def _shard_row(start: int, doc_ids: list[int | None], pieces: list[np.ndarray]) -> pa.RecordBatch:
     matrix = WaveletMatrix.build(np.concatenate(pieces))
     return pa.record_batch(
         {
+            "part_start": [start],
             "n_tokens": [matrix.length],
             "planes": [matrix.planes.tobytes()],
             "ranks": [matrix.ranks.tobytes()],

@@ -50,20 +50,16 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     divided = first_pass.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return links
-    tiles = grouped_by(_stray_tiles(divided).join(payloads, "node"), "group", "row", "column")
+    marked = compact_checkpoint(mark_strays(divided))
+    tiles = grouped_by(_stray_tiles(marked).join(payloads, "node"), "group", "row", "column")
     return links.union(tiles.mapInArrow(partial(_link_tiles, matcher), links.schema))
 
 
-def _own(count: str) -> Column:
-    return F.pmod(F.xxhash64("group", "node"), count)
-
-
-def _every(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
+def mark_strays(divided: DataFrame) -> DataFrame:
+    """The members of the groups that fell into parts, with `is_stray` outside the largest part.
 
-def _stray_tiles(divided: DataFrame) -> DataFrame:
-    """Set each block of the members outside a group's core against each block of the group."""
+    `divided` has `group`, `blocks`, and each `node` with its `root` in each block that held it.
+    """
     divided = divided.withColumn("blocks", F.ceil(F.col("blocks") / BLOCKS_PER_TILE_SIDE))
     parts = divided.groupBy("group", "blocks", "root").count()
     stray_share = 1 - F.max("count") / F.sum("count")
@@ -71,12 +67,28 @@ def _stray_tiles(divided: DataFrame) -> DataFrame:
         F.max_by("root", "count").alias("core"),
         F.ceil(F.max("blocks") * stray_share).alias("stray_blocks"),
     )
-    members = compact_checkpoint(
-        divided.join(compact_checkpoint(cores.where("stray_blocks > 0")), "group")
-        .groupBy("group", "node", "blocks", "stray_blocks")
-        .agg(F.bool_and(F.col("root") != F.col("core")).alias("is_stray"))
+    # Only anchors have several roots, all of them anchors. The join comes last, since an aggregate
+    # after it would reuse its layout by group and keep adaptive execution from splitting a hot one.
+    return (
+        divided.groupBy("group", "node", "blocks")
+        .agg(F.collect_set("root").alias("roots"))
+        .join(compact_checkpoint(cores.where("stray_blocks > 0")), "group")
+        .withColumn("is_stray", ~F.array_contains("roots", F.col("core")))
+        .drop("roots", "core")
     )
 
+
+def _own(count: str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), count)
+
+
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Set each block of the members outside a group's core against each block of the group."""
+
     def side(rows: DataFrame, row: Column, column: Column, is_left: bool) -> DataFrame:
         place = row.alias("row"), column.alias("column"), F.lit(is_left).alias("is_left")
         return rows.select("group", "node", *place)

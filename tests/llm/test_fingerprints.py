@@ -43,6 +43,21 @@ def test_stored_fingerprints_answer_unless_too_much_differs(versions):
     assert {row[0] for row in versions.select(missing).collect()} == {None}
 
 
+def test_stored_fingerprints_may_be_retried_larger_row_by_row(versions):
+    def sketch(column):
+        is_enough = F.col("full.cells") == CELLS
+        return F.when(is_enough, fingerprint(column)).otherwise(fingerprint(column, 2 * CELLS))
+
+    rows = versions.withColumn("full", compare_versions("old", "new"))
+    retried = compare_fingerprints(sketch("old"), sketch("new"))
+    one_sided = compare_fingerprints(fingerprint("old"), sketch("new"))
+    found = rows.select("full", retried, one_sided).collect()
+    assert {CELLS, 2 * CELLS} < {full.cells for full, _, _ in found}
+    for full, both_larger, one_larger in found:
+        assert both_larger == (full if full.cells <= 2 * CELLS else None)
+        assert one_larger == (full if full.cells == CELLS else None)
+
+
 def test_a_fingerprint_has_a_fixed_size_and_depends_on_the_paragraphs_alone(versions):
     rows = versions.select(F.sort_array(paragraph_digests("old")), fingerprint("old")).collect()
     pairs = {(tuple(digests), sketch) for digests, sketch in rows}

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattsleuth.llm.batches import as_bytes, chunks, list_column, struct_column
+from wattsleuth.llm.batches import as_bytes, chunks, flat_bytes, list_column, struct_column
 from wattsleuth.llm.words import GOLDEN, mix
 
 CELLS = 24
@@ -41,19 +41,23 @@ def fingerprint(text: Column | str, cells: int = CELLS) -> Column:
 
 
 def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
-    """What `compare_versions` gives, from two stored fingerprints of equal size alone.
+    """What `compare_versions` gives, from two stored fingerprints alone.
 
-    The result is null if either is, or if too much differs: more than about half as many
-    paragraphs as there are cells. Those rows need their texts and `compare_versions`.
+    Sizes may vary from row to row. The result is null if either fingerprint is, if the two differ
+    in size, or if too much differs: more than about half as many paragraphs as there are cells.
+    Those rows need larger fingerprints, or their texts and `compare_versions`.
     """
 
     @F.arrow_udf(DIFFERENCE)
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
-        has_both = np.logical_and(olds.is_valid(), news.is_valid())
-        found, is_whole = _subtract(_parse(olds.filter(has_both)), _parse(news.filter(has_both)))
-        is_known = has_both.copy()
-        is_known[has_both] = is_whole
-        return found.take(pa.array(np.cumsum(has_both) - 1, mask=~is_known))
+        old_sizes, new_sizes = (np.diff(flat_bytes(side)[1]) for side in (olds, news))
+        places, results = np.full(len(olds), -1), []
+        for size in np.unique(old_sizes):
+            rows = np.flatnonzero((old_sizes == size) & (new_sizes == size) & (size > 0))
+            found, is_whole = _subtract(_parse(olds.take(rows)), _parse(news.take(rows)))
+            places[rows[is_whole]] = sum(map(len, results)) + np.flatnonzero(is_whole)
+            results.append(found)
+        return pa.concat_arrays(results).take(pa.array(places, mask=places < 0))
 
     return compare(old, new)
 

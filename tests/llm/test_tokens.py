@@ -38,6 +38,7 @@ def assert_encodes_alike(encoder, tokenizer, texts):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 @example(["ends with a blank line\n\n", "next"])
+@example([" lower case divides\nİstanbul into three words, unlike Ærøskøbing 東京 ªb"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert_encodes_alike(*encoders(name), texts)
 
@@ -56,6 +57,13 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert_encodes_alike(*encoders("byte_bpe_50k.json"), [prose(random.Random(seed), 50)])
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_an_added_token_of_letters_does_not_shift_ids_between_words(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.add_tokens(["zq"])
+    assert_encodes_alike(Encoder(tokenizer.to_str()), tokenizer, [" azq", " bzqc", " d"])
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Strip()

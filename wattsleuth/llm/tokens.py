@@ -23,6 +23,9 @@ LONGEST_REMEMBERED = 32
 NO_CUT, CUT_BEFORE, CUT_BETWEEN = range(3)
 # The first bytes of all white space in UTF-8.
 SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+PLAIN_WORD = r"^[ \n]\pL+$"
+# How byte-level vocabularies spell a space and a line feed.
+SPELLED_SPACES = ("Ġ", "Ċ")
 PROBE = "It's one  of the\n\n 12 345 (Tests), in the café. \t End.\nOf it:\n\nx.com "
 
 
@@ -57,11 +60,14 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
-        added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        settings = json.loads(definition)
+        added = [token["content"] for token in settings["added_tokens"]]
         self._cut_rules = _cut_rules(added)
+        self._suffix = settings["model"].get("end_of_word_suffix")
+        self._is_edge = _edge_tokens(self._tokenizer.get_vocab(), self._suffix, added)
         whole = self._tokenizer.encode(PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([PROBE]))[0].tolist() != whole:
-            self._cut_rules[:] = NO_CUT
+            self._cut_rules[:], self._is_edge[:], self._known = NO_CUT, False, self._known[:0]
 
     @property
     def remembered_words(self) -> int:
@@ -94,14 +100,33 @@ class Encoder:
         remembered, found = self._known["ids"].filter(places.is_valid()), places.drop_null()
         missing = np.delete(np.arange(len(distinct)), found.to_numpy())
 
+        matches = pc.match_substring_regex(distinct.take(missing).view(pa.string()), PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False) & self._is_edge.any()
+        missing = np.concatenate([missing[is_plain], missing[~is_plain]])
         words = distinct.take(missing)
-        parts = [self._encode_words(words[rows]) for rows in chunks(words, 1 << 12)]
+        plain, others = words[: is_plain.sum()], words[is_plain.sum() :]
+        parts = [self._encode_plain(plain[rows]) for rows in chunks(plain, 1 << 12)]
+        parts += [self._encode_words(others[rows]) for rows in chunks(others, 1 << 12)]
         ids = pa.concat_arrays([remembered, *parts])
         learned = pa.record_batch({"word": words, "ids": ids[len(remembered) :]})
         is_short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED)
         self._known = pa.concat_batches([self._known, learned.filter(is_short)])
         return ids.take(np.argsort(np.concatenate([found, missing])))
 
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """`_encode_words` for words of letters, which is faster when they are one running text.
+
+        Each has at least one edge token. If there are no more than words, those divide the ids.
+        """
+        text = flat_bytes(words)[0].tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        edges = np.flatnonzero(self._is_edge[ids])
+        if len(edges) != len(words):
+            return self._encode_words(words)
+        offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
+        return binary_slices(ids, offsets)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
@@ -109,6 +134,18 @@ class Encoder:
         return binary_slices(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
 
 
+def _edge_tokens(vocab: dict[str, int], suffix: str | None, added_tokens: list[str]) -> np.ndarray:
+    """Which ids end a word, if the model has a `suffix` for that, and otherwise which start one.
+
+    None is marked if an added token could stand among plain words, because it would hide an edge.
+    """
+    is_edge = np.zeros(max(vocab.values()) + 1, bool)
+    if not any(all(c.isalpha() or c.isspace() for c in token) for token in added_tokens):
+        for token, number in vocab.items():
+            is_edge[number] = token.endswith(suffix) if suffix else token.startswith(SPELLED_SPACES)
+    return is_edge
+
+
 def _cut_rules(added_tokens: list[str]) -> np.ndarray:
     """For every two bytes in a row, where a text may be cut."""
     rules = np.full((256, 256), NO_CUT, np.uint8)

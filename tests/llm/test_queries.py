@@ -1,5 +1,6 @@
 """The queries on the smallest data folder, and the pipeline on a made-up corpus."""
 
+import hashlib
 import random
 import zlib
 from collections import Counter
@@ -65,7 +66,17 @@ def test_findings_are_listed_by_start_and_then_by_kind(spark, tmp_path):
     documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.secret_findings(spark, str(tmp_path)).first()
     assert (found.n_assign, found.n_access, found.n_hex) == (1, 0, 1)
-    assert found.spans == "assign:8:40,hex:8:40,entropy_base64:8:40,entropy_hex:8:40"
+    assert found.spans == "assign:2:40,hex:8:40,entropy_base64:8:40,entropy_hex:8:40"
+
+
+def test_an_assignment_is_reported_from_its_name_on_if_its_value_is_long_enough(spark, tmp_path):
+    # Credentials that are made up for the test.
+    text = f"😀 password=short API_KEY' : 'abcdef' secret=AKIA{'A1' * 8}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).first()
+    assert (found.n_assign, found.n_access, found.n_hex) == (2, 1, 0)
+    assert found.spans == "assign:17:35,assign:37:64,access:44:64"
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

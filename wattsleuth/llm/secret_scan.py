@@ -69,11 +69,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Rules:
-    """What counts as a secret. The allow-list excuses high entropy only, never a known shape."""
+    """What counts as a secret. The allow-list excuses high entropy only, never a known shape.
+
+    With `whole_matches`, a shape's finding also covers what leads up to the secret, such as the
+    name that it is assigned to.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 def scan_secrets(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -111,7 +116,10 @@ def redact_secrets(
 
 def secret_spans(text: Column, rules: Rules = Rules()) -> Column:
     """The list that `scan_secrets` adds, for a text that is not null."""
-    found = [_shape_spans(text, shape, place) for place, shape in enumerate(rules.shapes)]
+    found = [
+        _shape_spans(text, shape, rules.whole_matches, place)
+        for place, shape in enumerate(rules.shapes)
+    ]
     for place, characters in enumerate(rules.classes, len(found)):
         found.append(_entropy_spans(text, characters, rules.allow_list, place))
     return F.sort_array(F.concat(F.array().cast(SPANS), *found))
@@ -154,10 +162,10 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return math.log2(width) - _let(symbols, lowest_sum) / width
 
 
-def _shape_spans(text: Column, shape: Shape, priority: int) -> Column:
+def _shape_spans(text: Column, shape: Shape, whole_matches: bool, priority: int) -> Column:
     def secret_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, shape.pattern, shape.group))
-        return F.when(length >= shape.min_length, length)
+        return F.when(length >= shape.min_length, F.length(match) if whole_matches else length)
 
     return _spans(text, shape.pattern, secret_length, shape.kind, priority)
 

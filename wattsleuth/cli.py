@@ -117,6 +117,7 @@ LEARNER_HELP = {
     "bins": "the most ranges that a feature is cut into",
     "seed": "the seed of all random choices",
     "max_rows": "fit on a weighted draw of about this many rows if there are more; 0 fits on all",
+    "merge_above": "merge like rows and bag them within their groups if there are more than this",
 }
 
 

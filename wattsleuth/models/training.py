@@ -1,12 +1,12 @@
 """Fit forests and boosted trees with MLlib.
 
-MLlib keeps its input in memory and passes over it once per tree level, so a learner's `max_rows`
-bounds the labelled rows that are fitted. It is the only bound, and 0 turns it off. Counts, metrics
-and scores always cover every row.
+Each feature is rounded to a grid that all fitted rows decide on, so rows on the same grid points
+can be merged into *cells*. Boosting makes hundreds of passes and draws no rows, so it gets weighted
+cells, which give the same trees. Forests are bagged by row. For that MLlib keeps state per row and
+tree in memory, so a large forest fit is left to `cell_forest`, which bags the rows within cells.
 
-Each feature is rounded to a grid that all fitted rows decide on. Forests are then bagged by row.
-Boosting makes hundreds of passes and draws no rows, so rows on the same grid points are first
-merged into weighted *cells*, which gives the same trees.
+A learner's `max_rows` bounds the labelled rows that are fitted. 0 turns the bound off, and forests
+have none by default. Counts, metrics and scores always cover every row.
 """
 
 import math
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -27,11 +28,15 @@ from pyspark.sql import functions as F
 
 from wattsleuth import settings
 from wattsleuth.functions.usage import NOISE
+from wattsleuth.models.cell_forest import as_mllib, grow_forest
+from wattsleuth.models.leaf_index import LeafIndex
+from wattsleuth.models.node_model import NodeModel
 from wattsleuth.operators.sampling import SEED, class_sizes, class_weight
 from wattsleuth.operators.selection import label, require_features
 from wattsleuth.sources import scratch
 
 MAX_ROWS = 5_000_000
+MERGE_ABOVE = 500_000
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 50_000
 MOST_BINS = math.isqrt(2**31 - 1)
@@ -47,14 +52,18 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. If `balanced`, both classes weigh the same in the fit."""
+    """A random forest. If `balanced`, both classes weigh the same in the fit.
+
+    More than `merge_above` rows are fitted as cells: by the same method, with other random draws.
+    """
 
     trees: int = 100
     max_depth: int = 10
     balanced: bool = False
     bins: int = 128
     seed: int = SEED
-    max_rows: int = MAX_ROWS
+    max_rows: int = 0
+    merge_above: int = MERGE_ABOVE
 
     def estimator(self, feature_count: int) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -97,9 +106,13 @@ FOREST, BALANCED_FOREST, BOOSTED = Forest(), Forest(balanced=True), BoostedTrees
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A fitted MLlib pipeline: an assembler, which keeps the feature order, and the trees."""
+    """A fitted MLlib pipeline: an assembler, which keeps the feature order, and the trees.
+
+    A forest just grown on cells also has its trees `indexed`, which scores many rows faster.
+    """
 
     pipeline: PipelineModel
+    indexed: NodeModel | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -114,6 +127,8 @@ class TrainedModel:
         require_features(rows, self.features)
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
         unscored = rows.drop("probability")
+        if self.indexed is not None:
+            return self.indexed.score(unscored)
         scored = self.pipeline.transform(unscored).select(*unscored.columns, probability)
         return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
@@ -127,7 +142,11 @@ def fit(rows: DataFrame, features: Sequence[str], learner: Learner) -> TrainedMo
     assembler = VectorAssembler(inputCols=list(features), outputCol=COLUMNS["featuresCol"])
     with scratch.scratch_scope(rows.sparkSession):
         fitted = fitted_rows(rows.select("row_no", *features, "inspected"), learner)
-        fitted = on_grids(fitted, feature_grids(fitted, features, learner.bins))
+        grids = feature_grids(fitted, features, learner.bins)
+        is_large_forest = isinstance(learner, Forest) and fitted.count() > learner.merge_above
+        fitted = on_grids(fitted, grids)
+        if is_large_forest:
+            return _forest_on_cells(fitted, grids, assembler, learner.estimator(len(features)))
         if isinstance(learner, BoostedTrees):
             fitted = training_cells(fitted, features)
         fitted = scratch.materialize(fitted)
@@ -220,6 +239,24 @@ def feature_grids(rows: DataFrame, features: Sequence[str], bins: int) -> dict[s
     return grids
 
 
+def _forest_on_cells(
+    rows: DataFrame,
+    grids: Mapping[str, np.ndarray],
+    assembler: VectorAssembler,
+    estimator: RandomForestClassifier,
+) -> TrainedModel:
+    spark, width = rows.sparkSession, len(grids)
+    alike = rows.groupBy(*grids, label().alias("inspected"), "weight")
+    cells = alike.agg(F.count("*").alias("_rows"))
+    nodes = grow_forest(scratch.materialize(cells), grids, estimator)
+    pipeline = PipelineModel([assembler, as_mllib(spark, nodes, width, estimator)])
+    # A tree that drew no row has no vote, which only MLlib's scoring allows for.
+    if len(nodes) > settings.MODEL_NODES.of(spark) or not nodes.drawn.all():
+        return TrainedModel(pipeline)
+    tree_count, parts = estimator.getNumTrees(), [partial(LeafIndex, nodes, width)]
+    return TrainedModel(pipeline, NodeModel("forest", tuple(grids), 0.0, tree_count, parts))
+
+
 def _in_fixed_layout(rows: DataFrame, count: int) -> DataFrame:
     """Partition and sort rows by their content alone, because bagging is seeded per partition.
 

@@ -22,3 +22,9 @@ def test_forest_experiment(spark, odd_dir):
     rows = training.forest_experiment(spark, odd_dir).toPandas()
     assert rows.predicted.notna().equals(rows.is_test)
     assert_beats_flagging_everything(rows[rows.is_test])
+
+
+def test_cross_validate_forest(spark, odd_dir):
+    folds = training.cross_validate_forest(spark, odd_dir).toPandas()
+    assert sorted(folds.fold) == [0, 1, 2, 3, 4]
+    assert folds.mean_accuracy[0] > 1 - folds.test_violations.sum() / folds.test_rows.sum()

@@ -5,7 +5,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_beats_flagging_everything
 from wattsleuth.models.training import BALANCED_FOREST, FOREST
-from wattsleuth.plans import training
+from wattsleuth.plans import streams, training
 
 TREES = 6
 
@@ -28,3 +28,10 @@ def test_cross_validate_forest(spark, odd_dir):
     folds = training.cross_validate_forest(spark, odd_dir).toPandas()
     assert sorted(folds.fold) == [0, 1, 2, 3, 4]
     assert folds.mean_accuracy[0] > 1 - folds.test_violations.sum() / folds.test_rows.sum()
+
+
+def test_stream_score_with_retraining(spark, odd_dir):
+    rows = streams.stream_score_with_retraining(spark, odd_dir).orderBy("row_no").toPandas()
+    assert rows.model_version.is_monotonic_increasing
+    assert set(rows.model_version) == {0, 1, 2}
+    assert_beats_flagging_everything(rows)

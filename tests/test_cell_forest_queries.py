@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_beats_flagging_everything
+from tests.test_training_queries import assert_leaderboard_is_sound
 from wattsleuth.models.training import BALANCED_FOREST, FOREST
 from wattsleuth.plans import streams, training
 
@@ -35,3 +36,9 @@ def test_stream_score_with_retraining(spark, odd_dir):
     assert rows.model_version.is_monotonic_increasing
     assert set(rows.model_version) == {0, 1, 2}
     assert_beats_flagging_everything(rows)
+
+
+def test_yearly_backtest(spark, odd_dir):
+    board = training.yearly_backtest(spark, odd_dir).collect()
+    assert [row.test_year for row in board] == [2022, 2023, 2024]
+    assert_leaderboard_is_sound(board)

@@ -42,3 +42,9 @@ def test_yearly_backtest(spark, odd_dir):
     board = training.yearly_backtest(spark, odd_dir).collect()
     assert [row.test_year for row in board] == [2022, 2023, 2024]
     assert_leaderboard_is_sound(board)
+
+
+def test_compare_feature_sets(spark, odd_dir):
+    board = training.compare_feature_sets(spark, odd_dir).collect()
+    assert [row.f1 for row in board if row.is_best] == [max(row.f1 for row in board)]
+    assert_leaderboard_is_sound(board)

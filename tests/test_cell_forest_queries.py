@@ -48,3 +48,15 @@ def test_compare_feature_sets(spark, odd_dir):
     board = training.compare_feature_sets(spark, odd_dir).collect()
     assert [row.f1 for row in board if row.is_best] == [max(row.f1 for row in board)]
     assert_leaderboard_is_sound(board)
+
+
+def test_model_nodes(spark, odd_dir):
+    nodes = {row[:2]: row for row in training.model_nodes(spark, odd_dir).collect()}
+    reached = [(tree, 0) for tree in range(TREES)]
+    for node in nodes.values():
+        assert min(node.w0, node.w1) >= 0 < node.w0 + node.w1
+        if node.feature_index >= 0:
+            left, right = (nodes[node.tree_id, n] for n in (node.left_child, node.right_child))
+            assert (node.w0, node.w1) == (left.w0 + right.w0, left.w1 + right.w1)
+            reached += [left[:2], right[:2]]
+    assert sorted(reached) == sorted(nodes)

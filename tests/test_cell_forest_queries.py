@@ -5,8 +5,11 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_beats_flagging_everything
 from tests.test_training_queries import assert_leaderboard_is_sound
+from wattsleuth.jobs.training import train_period
+from wattsleuth.models import store
 from wattsleuth.models.training import BALANCED_FOREST, FOREST
-from wattsleuth.plans import streams, training
+from wattsleuth.operators import metrics
+from wattsleuth.plans import inputs, streams, training
 
 TREES = 6
 
@@ -60,3 +63,10 @@ def test_model_nodes(spark, odd_dir):
             assert (node.w0, node.w1) == (left.w0 + right.w0, left.w1 + right.w1)
             reached += [left[:2], right[:2]]
     assert sorted(reached) == sorted(nodes)
+
+
+def test_the_saved_period_model_reproduces_the_reported_counts(spark, odd_dir, tmp_path):
+    result = train_period(spark, inputs.table_path(odd_dir, "readings"), str(tmp_path))
+    scored = store.load_model(spark, str(tmp_path)).score(inputs.training_range(spark, odd_dir))
+    assert result.report == {**metrics.quality(scored).first().asDict(), "tree_count": TREES}
+    assert result.report["tp"] > 0

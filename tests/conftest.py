@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import sample_data
 from tests.helpers import AT_SCALE
+from wattsleuth.sources import scratch
 
 # Jobs this small end before the JVM's optimizing compiler could pay off.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -62,3 +63,16 @@ def at_scale(configure):
     """Make small tables take the paths of huge ones: sliced accounts and salted joins."""
     for name, value in AT_SCALE.items():
         configure(name, value)
+
+
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The column names of each intermediate table that is written during one test."""
+    tables, store = [], scratch.store
+
+    def noting(rows, path):
+        tables.append(rows.columns)
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "store", noting)
+    return tables

@@ -65,3 +65,15 @@ def test_a_forest_on_cells_does_not_depend_on_how_the_rows_are_stored(rows, monk
 def test_cells_of_one_class_give_a_constant_model(rows, only):
     model = fit(rows.where(only).withColumn("inspected", F.lit(0)), ["x", "y"], ON_CELLS)
     assert set(values(model.score(rows), "probability", "predicted")) == {(0, 0)}
+
+
+def test_cells_are_stored_under_one_narrow_key(rows, stored_columns):
+    fit(rows, ["x", "y"], ON_CELLS)
+    assert stored_columns == [["_key0", "_rows"]]
+
+
+def test_features_that_fill_several_keys_give_the_same_forest(rows, monkeypatch, stored_columns):
+    in_one_key = fit(rows, ["x", "y"], ON_CELLS)
+    monkeypatch.setattr(cell_forest, "KEY_BITS", 10)
+    assert_same_rows(fit(rows, ["x", "y"], ON_CELLS).score(rows), in_one_key.score(rows))
+    assert stored_columns[-1] == ["_key0", "_key1", "_rows"]

@@ -21,8 +21,10 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsleuth.operators.selection import label
 from wattsleuth.sources import scratch
 
+KEY_BITS = 63
 # Cells that are drawn together, few enough to stay in the processor's cache.
 BLOCK_CELLS = 65_536
 BLOCKS_PER_TASK = 32
@@ -39,18 +41,39 @@ SMALL_CELL, LOTS = 64, 2**16
 SPLITS = "tree int, node long, feature long, cut long, gain double, drawn array<long>"
 
 
+def merged_cells(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
+    """Count as `_rows` the rows that agree in class and in the numbers of their grid points.
+
+    Those numbers are packed into a few `_key` columns, which keeps shuffles and sorts narrow.
+    """
+    # A missing value lies beyond the last point.
+    points = (F.coalesce(name, F.lit(len(grid))) for name, grid in grids.items())
+    keys = {}
+    for field, (key, shift, _) in zip([*points, label()], _key_layout(grids)):
+        keys[key] = F.shiftleft(field.cast("long"), shift).bitwiseOR(keys.get(key, 0))
+    alike = rows.groupBy(*(packed.alias(key) for key, packed in keys.items()))
+    return alike.agg(F.count("*").alias("_rows"))
+
+
+def _key_layout(grids: Mapping[str, np.ndarray]) -> list[tuple[str, int, int]]:
+    """Per feature, and last for the class: the key column that holds it, its shift and its mask."""
+    bits = max(map(len, grids.values())).bit_length()
+    places = (divmod(field, KEY_BITS // bits) for field in range(len(grids) + 1))
+    return [(f"_key{key}", place * bits, 2**bits - 1) for key, place in places]
+
+
 def grow_forest(
-    cells: DataFrame, grids: Mapping[str, np.ndarray], estimator: RandomForestClassifier
+    cells: DataFrame,
+    grids: Mapping[str, np.ndarray],
+    weights: np.ndarray,
+    estimator: RandomForestClassifier,
 ) -> pd.DataFrame:
     """The node table of the forest that `estimator` describes, bagged by row.
 
-    `cells` should be materialized. They have the features on their `grids`, `inspected`, the
-    `weight` of one row of that class, and the number of their `_rows`.
+    `cells` come from `merged_cells` and should be materialized. `weights` has that of one row of
+    each class.
     """
     context, tree_count = cells.sparkSession.sparkContext, estimator.getNumTrees()
-    weights, cell_count = np.ones(2), 0
-    for name, weight, count in cells.groupBy("inspected", "weight").count().collect():
-        weights[name], cell_count = weight, cell_count + count
     seed, bins = estimator.getSeed() % 2**64, max(map(len, grids.values()))
     tried, random = int(estimator.getFeatureSubsetStrategy()), np.random.default_rng(seed)
 
@@ -62,7 +85,7 @@ def grow_forest(
         return {"ids": ids, "features": features, "way": _way(nodes, ids, bins)}
 
     trees = [np.array([(0, NO_CUT, 0, 0, 0, (0, 0), True)], NODE) for _ in range(tree_count)]
-    blocks = _blocks(cells, grids, bins, cell_count).persist()
+    blocks = _blocks(cells, grids, bins, cells.count()).persist()
     try:
         while growing := {n: next_step(t) for n, t in enumerate(trees) if t["is_open"].any()}:
             shared = context.broadcast(growing)
@@ -84,10 +107,11 @@ def _blocks(
     A cell has a code per feature: twice the number of its grid point, plus its class.
     Draws are seeded per block, so content alone decides a cell's block and its place there.
     """
+    layout = _key_layout(grids)
 
     def pack(block: pa.Table) -> pa.Table:
-        points = [grid.searchsorted(block[name].to_numpy()) for name, grid in grids.items()]
-        codes = 2 * np.stack(points) + block["inspected"].to_numpy()
+        *points, classes = ((block[key].to_numpy() >> shift) & mask for key, shift, mask in layout)
+        codes = 2 * np.stack(points) + classes
         codes, sizes = codes.astype(np.min_scalar_type(2 * bins - 1)), block["_rows"].to_numpy()
         order = np.lexsort([*codes, sizes])
         packed = {"codes": [codes[:, order].tobytes()], "sizes": [sizes[order].tobytes()]}
@@ -96,7 +120,9 @@ def _blocks(
     blocks = math.ceil(cell_count / BLOCK_CELLS)
     cores = cells.sparkSession.sparkContext.defaultParallelism
     tasks = min(blocks, cores * math.ceil(blocks / BLOCKS_PER_TASK / cores))
-    block = F.pmod(F.xxhash64(*grids, "inspected"), F.lit(blocks)).cast("int")
+    fields = [F.shiftright(key, shift).bitwiseAND(mask).cast("int") for key, shift, mask in layout]
+    values = (F.get(F.lit(grid), point) for grid, point in zip(grids.values(), fields))
+    block = F.pmod(F.xxhash64(*values, fields[-1]), F.lit(blocks)).cast("int")
     return (
         cells.withColumn("_block", block)
         .groupBy("_block")

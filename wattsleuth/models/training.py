@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wattsleuth import settings
 from wattsleuth.functions.usage import NOISE
-from wattsleuth.models.cell_forest import as_mllib, grow_forest
+from wattsleuth.models.cell_forest import as_mllib, grow_forest, merged_cells
 from wattsleuth.models.leaf_index import LeafIndex
 from wattsleuth.models.node_model import NodeModel
 from wattsleuth.operators.sampling import SEED, class_sizes, class_weight
@@ -143,10 +143,12 @@ def fit(rows: DataFrame, features: Sequence[str], learner: Learner) -> TrainedMo
     with scratch.scratch_scope(rows.sparkSession):
         fitted = fitted_rows(rows.select("row_no", *features, "inspected"), learner)
         grids = feature_grids(fitted, features, learner.bins)
-        is_large_forest = isinstance(learner, Forest) and fitted.count() > learner.merge_above
+        if isinstance(learner, Forest):
+            sizes, weights = _sizes_and_weights(fitted)
+            if sizes.sum() > learner.merge_above:
+                estimator = learner.estimator(len(features))
+                return _forest_on_cells(fitted, grids, weights, assembler, estimator)
         fitted = on_grids(fitted, grids)
-        if is_large_forest:
-            return _forest_on_cells(fitted, grids, assembler, learner.estimator(len(features)))
         if isinstance(learner, BoostedTrees):
             fitted = training_cells(fitted, features)
         fitted = scratch.materialize(fitted)
@@ -196,6 +198,12 @@ def on_grids(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
     MLlib splits midway between neighbouring values, which is just where the nearest grid point
     changes. Trees grown on the grids therefore send the original rows the same way.
     """
+    values = {name: F.get(F.lit(grid), F.col(name)) for name, grid in grids.items()}
+    return grid_numbers(rows, grids).withColumns(values)
+
+
+def grid_numbers(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
+    """Replace each feature by the number of its nearest grid point, from 0."""
     # A value exactly on a boundary belongs below it, as it does at a tree's threshold.
     boundaries = {
         name: np.nextafter((grid[:-1] + grid[1:]) / 2, np.inf).tolist()
@@ -207,8 +215,7 @@ def on_grids(rows: DataFrame, grids: Mapping[str, np.ndarray]) -> DataFrame:
         rows = Bucketizer(splits=splits, inputCol=name, outputCol=f"_bin_{name}").transform(rows)
 
     def nearest(name: str) -> Column:
-        place = F.col(f"_bin_{name}").cast("int") if name in boundaries else 0
-        return F.get(F.lit(grids[name]), place)
+        return F.col(f"_bin_{name}").cast("int") if name in boundaries else F.lit(0)
 
     bins = (f"_bin_{name}" for name in boundaries)
     return rows.withColumns({name: nearest(name) for name in grids}).drop(*bins)
@@ -239,16 +246,24 @@ def feature_grids(rows: DataFrame, features: Sequence[str], bins: int) -> dict[s
     return grids
 
 
+def _sizes_and_weights(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Per class, the number of its rows and the `weight` that each of them has."""
+    sizes, weights = np.zeros(2, np.int64), np.ones(2)
+    for name, weight, size in rows.groupBy(label(), "weight").count().collect():
+        sizes[name], weights[name] = size, weight
+    return sizes, weights
+
+
 def _forest_on_cells(
     rows: DataFrame,
     grids: Mapping[str, np.ndarray],
+    weights: np.ndarray,
     assembler: VectorAssembler,
     estimator: RandomForestClassifier,
 ) -> TrainedModel:
     spark, width = rows.sparkSession, len(grids)
-    alike = rows.groupBy(*grids, label().alias("inspected"), "weight")
-    cells = alike.agg(F.count("*").alias("_rows"))
-    nodes = grow_forest(scratch.materialize(cells), grids, estimator)
+    cells = merged_cells(grid_numbers(rows, grids), grids)
+    nodes = grow_forest(scratch.materialize(cells), grids, weights, estimator)
     pipeline = PipelineModel([assembler, as_mllib(spark, nodes, width, estimator)])
     # A tree that drew no row has no vote, which only MLlib's scoring allows for.
     if len(nodes) > settings.MODEL_NODES.of(spark) or not nodes.drawn.all():

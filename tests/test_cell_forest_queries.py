@@ -5,11 +5,12 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_beats_flagging_everything
 from tests.test_training_queries import assert_leaderboard_is_sound
-from wattsleuth.jobs.training import train_period
+from wattsleuth.jobs.training import basic_matrix, train_period
 from wattsleuth.models import store
 from wattsleuth.models.training import BALANCED_FOREST, FOREST
 from wattsleuth.operators import metrics
 from wattsleuth.plans import inputs, streams, training
+from wattsleuth.streaming.retraining import Retraining
 
 TREES = 6
 
@@ -70,3 +71,9 @@ def test_the_saved_period_model_reproduces_the_reported_counts(spark, odd_dir, t
     scored = store.load_model(spark, str(tmp_path)).score(inputs.training_range(spark, odd_dir))
     assert result.report == {**metrics.quality(scored).first().asDict(), "tree_count": TREES}
     assert result.report["tp"] > 0
+
+
+def test_retraining_stores_only_narrow_cells(spark, odd_dir, tmp_path, stored_columns):
+    matrix = basic_matrix(inputs.readings(spark, odd_dir, "legacy_readings"))
+    assert Retraining(matrix, str(tmp_path)).run(matrix)["replaced"]
+    assert stored_columns == [matrix.columns, ["_key0", "_rows"]]

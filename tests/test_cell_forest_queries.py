@@ -1,13 +1,15 @@
 """The queries that fit forests, on the path that large tables take."""
 
+from datetime import date
+
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import assert_beats_flagging_everything
 from tests.test_training_queries import assert_leaderboard_is_sound
 from wattsleuth.jobs.training import basic_matrix, train_period
-from wattsleuth.models import store
-from wattsleuth.models.training import BALANCED_FOREST, FOREST
+from wattsleuth.models import experiments, store
+from wattsleuth.models.training import BALANCED_FOREST, FOREST, Forest
 from wattsleuth.operators import metrics
 from wattsleuth.plans import inputs, streams, training
 from wattsleuth.streaming.retraining import Retraining
@@ -77,3 +79,22 @@ def test_retraining_stores_only_narrow_cells(spark, odd_dir, tmp_path, stored_co
     matrix = basic_matrix(inputs.readings(spark, odd_dir, "legacy_readings"))
     assert Retraining(matrix, str(tmp_path)).run(matrix)["replaced"]
     assert stored_columns == [matrix.columns, ["_key0", "_rows"]]
+
+
+def test_a_backtest_reads_its_readings_once(spark, odd_dir):
+    readings, seen = inputs.readings(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = readings.mapInArrow(counting, readings.schema)
+    stumps = Forest(trees=2, max_depth=1, merge_above=0)
+    board = experiments.yearly_backtest(counted, date(2020, 1, 1), [2023, 2022], stumps).collect()
+    assert seen.value == readings.count()
+    assert [row.test_year for row in board] == [2023, 2022]
+    for row in board:
+        assert row.test_rows == readings.where(f"year(period) = {row.test_year}").count()
+        earlier = readings.where(f"year(period) BETWEEN 2020 AND {row.test_year - 1}")
+        assert row.train_rows == earlier.count()

@@ -131,11 +131,14 @@ def yearly_backtest(
 ) -> DataFrame:
     """For each year, train on the readings from `first_month` up to it and judge on the year.
 
-    Features are derived within each range apart, as period training and period scoring do.
+    Features are derived within each range apart, as period training and period scoring do. Each
+    range scans its rows several times, so the readings are parsed once, for all of them.
     """
+    months = MonthRange(first_month, date(max(test_years), 12, 1))
+    parsed = scratch.materialize(select_features(filter_period(readings, months), ["kwh_total"]))
 
     def matrix(first: date, last_year: int, is_test: bool) -> DataFrame:
-        rows = extended_features(filter_period(readings, MonthRange(first, date(last_year, 12, 1))))
+        rows = extended_features(filter_period(parsed, MonthRange(first, date(last_year, 12, 1))))
         return select_features(rows, EXTENDED_FEATURES).withColumn("is_test", F.lit(is_test))
 
     def backtest(year: int) -> DataFrame:

@@ -77,3 +77,13 @@ def test_features_that_fill_several_keys_give_the_same_forest(rows, monkeypatch,
     monkeypatch.setattr(cell_forest, "KEY_BITS", 10)
     assert_same_rows(fit(rows, ["x", "y"], ON_CELLS).score(rows), in_one_key.score(rows))
     assert stored_columns[-1] == ["_key0", "_key1", "_rows"]
+
+
+@pytest.mark.parametrize("bitmap_nodes", [0, 2])
+def test_cells_that_walk_reach_the_nodes_that_bitmaps_give(rows, monkeypatch, bitmap_nodes):
+    monkeypatch.setattr(cell_forest, "NODES_PER_PASS", 5)
+    mixed_sizes = rows.withColumn("y", F.least("y", F.lit(24)))
+    learner = replace(ON_CELLS, max_depth=4)
+    by_bitmaps = fit(mixed_sizes, ["x", "y"], learner)
+    monkeypatch.setattr(cell_forest, "BITMAP_NODES", bitmap_nodes)
+    assert_same_rows(fit(mixed_sizes, ["x", "y"], learner).score(rows), by_bitmaps.score(rows))

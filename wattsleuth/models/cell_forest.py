@@ -11,7 +11,8 @@ The functions that run in tasks are closures, so executors need NumPy but not th
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import groupby, takewhile
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ BLOCK_CELLS = 65_536
 BLOCKS_PER_TASK = 32
 # The most nodes of a tree that one pass tries to split, which bounds the counts at any depth.
 NODES_PER_PASS = 512
+# Bitmaps cost a bit per cell and node, so from a level with more nodes on, cells walk one by one.
+BITMAP_NODES = 31
 # A cell goes to node `left` if its grid point is at or below `cut`, and else to the node after it.
 NODE = np.dtype(
     [(name, "i8") for name in ("feature", "cut", "left", "depth")]
@@ -78,11 +81,11 @@ def grow_forest(
     tried, random = int(estimator.getFeatureSubsetStrategy()), np.random.default_rng(seed)
 
     def next_step(nodes: np.ndarray) -> dict:
-        """The nodes of a tree to split next, the `way` to them and the features each may use."""
+        """The nodes of a tree to split next, the route to them and the features each may use."""
         depth = nodes["depth"][nodes["is_open"]].min()
         ids = np.flatnonzero(nodes["is_open"] & (nodes["depth"] == depth))[:NODES_PER_PASS]
         features = np.sort(random.random((len(ids), len(grids))).argsort()[:, :tried])
-        return {"ids": ids, "features": features, "way": _way(nodes, ids, bins)}
+        return {"ids": ids, "features": features, **_route(_way(nodes, ids, bins), bins)}
 
     trees = [np.array([(0, NO_CUT, 0, 0, 0, (0, 0), True)], NODE) for _ in range(tree_count)]
     blocks = _blocks(cells, grids, bins, cells.count()).persist()
@@ -144,6 +147,23 @@ def _way(nodes: np.ndarray, ids: np.ndarray, bins: int) -> list[tuple[np.ndarray
     return levels[::-1]
 
 
+def _route(way: list[tuple[np.ndarray, ...]], bins: int) -> dict[str, list]:
+    """The narrow top of a `way`, and the `walk` through the levels below it.
+
+    A level of the walk has, per node above it, the feature tested, the highest code that goes left
+    and the two children. Nodes count from 1, and 0 stands for every node that is off the way.
+    """
+    top = list(takewhile(lambda level: len(level[0]) <= BITMAP_NODES, way))
+    walk = []
+    for parents, sides, tests in way[len(top) :]:
+        features, cuts = np.zeros((2, parents.max() + 2), int)
+        features[parents + 1], cuts[parents + 1] = np.divmod(tests, bins)
+        children = np.zeros(2 * len(cuts), int)
+        children[2 * (parents + 1) + sides] = np.arange(1, len(parents) + 1)
+        walk.append((features, (2 * cuts + 1).astype(np.min_scalar_type(2 * bins - 1)), children))
+    return {"way": top, "walk": walk}
+
+
 def _poisson_odds() -> np.ndarray:
     """Per size of a small cell from 1 up, how many of its lots stand for 0, 1, 2 ... draws."""
     sizes, draws = np.arange(1, SMALL_CELL + 1)[:, None], np.arange(2 * SMALL_CELL)
@@ -157,9 +177,14 @@ def _draw_counts(
     """Per task and tree, the rows `drawn` into the `slots` of node, feature, point and class.
 
     A bitmap per test tells which of a block's cells pass it. All trees share these bitmaps, and
-    a node's cells are the AND of those on the way to it.
+    a node's cells are the AND of those on the way to it. Below the top of a tree, only the cells
+    that it drew and that are still on the way go on, at a cost that its width can't raise.
     """
     odds, code = _poisson_odds(), np.min_scalar_type(2 * bins - 1)
+    top_levels = (level for step in growing.value.values() for level in step["way"])
+    top_tests = {test for _, _, tests in top_levels for test in tests.tolist()}
+    # Every index is in range, and wrapping is cheaper than checking that.
+    take = partial(np.ndarray.take, mode="wrap")
 
     def places(way: list, passing: np.ndarray, size: int) -> np.ndarray:
         """For each cell, which of the nodes at the way's end it reaches, from 1, or else 0."""
@@ -176,33 +201,61 @@ def _draw_counts(
 
     def add(totals: dict, block: dict, lots: np.ndarray) -> None:
         sizes, codes = np.frombuffer(block["sizes"], np.int64), np.frombuffer(block["codes"], code)
-        highest = np.arange(1, 2 * bins, 2, dtype=code)[:, None]
-        columns = codes.reshape(-1, len(sizes))
-        left = np.concatenate([np.packbits(column <= highest, axis=1) for column in columns])
-        passing = np.stack([left, ~left])
+        columns, size = codes.reshape(-1, len(sizes)), len(sizes)
+        passing = np.empty((2, len(columns) * bins, math.ceil(size / 8)), np.uint8)
+        for test in top_tests:
+            left = np.packbits(columns[test // bins] <= 2 * (test % bins) + 1)
+            passing[0, test], passing[1, test] = left, ~left
         small = sizes.searchsorted(SMALL_CELL, "right")
-        first_lot = ((sizes[:small] - 1) * LOTS).astype(np.int32)
+        first_lot = (sizes[:small] - 1) * LOTS
         blanks = odds[sizes[:small] - 1, 0].astype("u2")
 
-        def draw(tree: int, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """The wanted cells that a tree draws, and how often. Every pass draws the same."""
+        def codes_at(features: np.ndarray, place: np.ndarray, cell: np.ndarray) -> np.ndarray:
+            """Each cell's code in the feature that its place has."""
+            at = take(features * size, place)
+            at += cell
+            return take(codes, at)
+
+        def arrivals(walk: list, place: np.ndarray, is_wanted: np.ndarray) -> tuple:
+            """The wanted cells that reach a node at the walk's end, and which one, from 0."""
+            cell = np.flatnonzero(is_wanted)
+            place = take(place, cell).astype(np.intp)
+            for features, highest, children in walk:
+                goes_right = codes_at(features, place, cell) > take(highest, place)
+                place += place
+                place += goes_right
+                place = take(children, place)
+            if walk:
+                arrived = np.flatnonzero(place > 0)
+                cell, place = take(cell, arrived), take(place, arrived)
+            place -= 1
+            return cell, place
+
+        def draw(tree: int, step: dict) -> tuple[np.ndarray, ...]:
+            """The cells that a tree draws into its nodes, where, and how often, in every pass."""
+            place = places(step["way"], passing, size)
+            is_wanted = place > 0
             if not bootstrap:
-                return np.flatnonzero(is_wanted), sizes[is_wanted]
+                cell, place = arrivals(step["walk"], place, is_wanted)
+                return cell, place, take(sizes, cell)
             random = np.random.default_rng([seed, 1 + tree, block["block"]])
             tickets = random.bit_generator.random_raw(small // 4 + 1).view("u2")[:small]
             is_wanted[:small] &= tickets >= blanks
-            cell = np.flatnonzero(is_wanted)
+            cell, place = arrivals(step["walk"], place, is_wanted)
             few = cell.searchsorted(small)
-            by_lot = lots[(first_lot + tickets)[cell[:few]].astype(np.intp)]
-            return cell, np.concatenate([by_lot, random.poisson(sizes[small:])[cell[few:] - small]])
+            lot = take(first_lot, cell[:few])
+            lot += take(tickets, cell[:few])
+            drawn = np.empty(len(cell), np.int64)
+            drawn[:few] = take(lots, lot)
+            if few < len(cell):
+                drawn[few:] = random.poisson(sizes[small:])[cell[few:] - small]
+            return cell, place, drawn
 
         for tree, step in growing.value.items():
-            place = places(step["way"], passing, len(sizes))
-            cell, drawn = draw(tree, place > 0)
-            place = (place[cell] - 1).astype(np.intp)
+            cell, place, drawn = draw(tree, step)
             first = place * (step["features"].shape[1] * bins * 2)
-            for turn, starts in enumerate(step["features"].T * len(sizes)):
-                slots = first + codes[starts[place] + cell]
+            for turn, features in enumerate(step["features"].T):
+                slots = first + codes_at(features, place, cell)
                 np.add.at(totals[tree][turn * bins * 2 :], slots, drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

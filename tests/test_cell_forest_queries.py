@@ -12,6 +12,7 @@ from wattsleuth.models import experiments, store
 from wattsleuth.models.training import BALANCED_FOREST, FOREST, Forest
 from wattsleuth.operators import metrics
 from wattsleuth.plans import inputs, streams, training
+from wattsleuth.schema import EXTENDED_FEATURES
 from wattsleuth.streaming.retraining import Retraining
 
 TREES = 6
@@ -98,3 +99,8 @@ def test_a_backtest_reads_its_readings_once(spark, odd_dir):
         assert row.test_rows == readings.where(f"year(period) = {row.test_year}").count()
         earlier = readings.where(f"year(period) BETWEEN 2020 AND {row.test_year - 1}")
         assert row.train_rows == earlier.count()
+
+
+def test_a_forest_for_export_is_trained_without_identifiers(spark, odd_dir, stored_columns):
+    training.model_nodes(spark, odd_dir)
+    assert stored_columns[0] == ["row_no", *EXTENDED_FEATURES, "inspected"]

@@ -60,7 +60,8 @@ def compare_feature_sets(
     feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
 ) -> JobResult:
     """Judge a forest per feature set on the same holdout."""
-    matrix = extended_matrix(load_readings(spark, input_path), *feature_sets.values())
+    readings = load_readings(spark, input_path)
+    matrix = extended_matrix(readings, *feature_sets.values(), keep=["row_no"])
     board, _ = experiments.compare_feature_sets(stratified_split(matrix), feature_sets, learner)
     return _publish(board, output_path)
 

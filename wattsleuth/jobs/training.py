@@ -31,6 +31,7 @@ from wattsleuth.sources import exports, files, scratch
 from wattsleuth.sources.extracts import RefusedExtract
 from wattsleuth.sources.readings import load_readings
 
+IDENTIFIERS = ("row_no", "office_code", "ca", "period")
 TRAINING_REPORT_SCHEMA = (
     "row_count bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, f1 double, "
     "recall double, tree_count int"
@@ -42,10 +43,14 @@ def basic_matrix(readings: DataFrame) -> DataFrame:
     return scratch.materialize(select_features(basic_features(readings), BASIC_FEATURES))
 
 
-def extended_matrix(readings: DataFrame, *feature_sets: Sequence[str]) -> DataFrame:
-    """A materialized training set with every second-generation feature that the sets name."""
+def extended_matrix(
+    readings: DataFrame, *feature_sets: Sequence[str], keep: Sequence[str] = IDENTIFIERS
+) -> DataFrame:
+    """A materialized training set with every second-generation feature that the sets name.
+
+    The columns to `keep` are sorted and stored with every row. A fit needs `row_no` alone.
+    """
     features = list(dict.fromkeys(chain(*feature_sets)))
-    keep = ("row_no", "office_code", "ca", "period")
     return scratch.materialize(select_features(extended_features(readings), features, keep))
 
 
@@ -167,7 +172,7 @@ def train_period(
     }
     if not (resume and store.model_card(spark, model_path).get("recipe") == recipe):
         readings = filter_period(load_readings(spark, input_path), months)
-        matrix = extended_matrix(readings, features)
+        matrix = extended_matrix(readings, features, keep=["row_no"])
         model = fit(matrix, features, learner)
         quality = metrics.quality(model.score(matrix)).first().asDict()
         store.save_model(spark, model, model_path, recipe=recipe, training=quality)

@@ -3,12 +3,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, values
-from wattsleuth.models import cell_forest, store
+from wattsleuth.models import cell_forest, leaf_index, store
 from wattsleuth.models.training import Forest, fit, fitted_rows
 
 ON_CELLS = Forest(trees=6, max_depth=3, merge_above=0)
@@ -87,3 +89,15 @@ def test_cells_that_walk_reach_the_nodes_that_bitmaps_give(rows, monkeypatch, bi
     by_bitmaps = fit(mixed_sizes, ["x", "y"], learner)
     monkeypatch.setattr(cell_forest, "BITMAP_NODES", bitmap_nodes)
     assert_same_rows(fit(mixed_sizes, ["x", "y"], learner).score(rows), by_bitmaps.score(rows))
+
+
+def test_scoring_finds_the_leaves_of_every_chunk_in_the_same_memory():
+    columns = "tree_id node_id feature_index threshold left_child right_child w0 w1".split()
+    stump = [(0, 0, 0, 700, 1, 2, 1, 1), (0, 1, -1, 0, -1, -1, 1, 0), (0, 2, -1, 0, -1, -1, 0, 1)]
+    index = leaf_index.LeafIndex(pd.DataFrame(stump, columns=columns), 1)
+    x, found = np.arange(2 * leaf_index.CHUNK_ROWS + 5.0), []
+    for chunk, slots in index._find([pa.array(x)]):
+        np.testing.assert_array_equal(slots[:, 0], x[chunk] > 700)
+        found.append(slots)
+    assert sum(map(len, found)) == len(x)
+    assert all(np.shares_memory(slots, found[0]) for slots in found)

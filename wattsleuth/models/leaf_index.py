@@ -9,7 +9,6 @@ The functions that run in tasks are closures, so executors need NumPy but not th
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -115,7 +114,8 @@ def _index_leaves(
 ) -> tuple[np.ndarray, SlotFinder]:
     """Give each leaf a slot, and return these with the function that finds the slots of rows.
 
-    No word is shared between trees, so a row sets at most one bit in each.
+    No word is shared between trees, so a row sets at most one bit in each. The slots found for a
+    chunk of rows are valid until the next chunk is asked for.
     """
     bit = leaves.groupby("tree_id").cumcount().to_numpy() % WORD_BITS
     word = np.cumsum(bit == 0) - 1
@@ -139,9 +139,15 @@ def _index_leaves(
                 (bitmaps, cuts.searchsorted(value).clip(max=len(cuts) - 1))
                 for (cuts, bitmaps), value in zip(per_feature, values)
             ]
+            # Arrays of this size are costly to allocate, so all chunks work in the same ones.
+            buffers = np.empty((2, CHUNK_ROWS, len(first_slots)), "<u8")
             for start in range(0, len(values[0]), CHUNK_ROWS):
                 chunk = slice(start, start + CHUNK_ROWS)
-                hits = reduce(np.bitwise_and, (maps.take(gap[chunk], axis=0) for maps, gap in gaps))
-                yield chunk, first_slots + np.bitwise_count(hits - 1)
+                hits, admitted = buffers[:, : len(values[0]) - start]
+                hits.fill(2**WORD_BITS - 1)
+                for bitmaps, gap in gaps:
+                    hits &= bitmaps.take(gap[chunk], axis=0, out=admitted, mode="clip")
+                hits -= 1
+                yield chunk, np.add(first_slots, np.bitwise_count(hits), out=hits.view("<i8"))
 
     return word * WORD_SLOTS + bit, find

@@ -38,9 +38,9 @@ TRAINING_REPORT_SCHEMA = (
 )
 
 
-def basic_matrix(readings: DataFrame) -> DataFrame:
+def basic_matrix(readings: DataFrame, keep: Sequence[str] = ("row_no", "ca", "period")) -> DataFrame:
     """The three-feature training set, materialized for the passes that splits and fits make."""
-    return scratch.materialize(select_features(basic_features(readings), BASIC_FEATURES))
+    return scratch.materialize(select_features(basic_features(readings), BASIC_FEATURES, keep))
 
 
 def extended_matrix(

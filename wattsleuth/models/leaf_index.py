@@ -33,6 +33,7 @@ class LeafIndex:
 
     `leaves` are their leaf rows with `share`, the part of the weight that violations have there.
     `credits` holds, per leaf and feature, how far that feature's splits moved the share on the way.
+    A leaf admits the values above its `lower` ends, up to its `upper` ones.
     """
 
     def __init__(self, nodes: pd.DataFrame, width: int):
@@ -41,7 +42,8 @@ class LeafIndex:
         roots, lower, upper, credits = _trace_paths(nodes, width)
         is_leaf = (nodes.feature_index < 0).to_numpy()
         self.roots, self.leaves, self.credits = nodes.iloc[roots], nodes[is_leaf], credits[is_leaf]
-        self._slots, self._find = _index_leaves(self.leaves, lower[is_leaf], upper[is_leaf])
+        self.lower, self.upper = lower[is_leaf], upper[is_leaf]
+        self._slots, self._find = _index_leaves(self.leaves, self.lower, self.upper)
         self._slot_count = self._slots.max() + WORD_SLOTS
 
     def totals(

@@ -14,19 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattsleuth.models.leaf_index import LeafIndex
-from wattsleuth.operators.selection import label, require_features
+from wattsleuth.operators.selection import known_value, label, require_features
 from wattsleuth.sources import scratch
 
 
 @dataclass(frozen=True)
 class NodeModel:
-    """A forest or a boosted model. Each of its `parts` loads some of its trees when called."""
+    """A forest or a boosted model. Each of its `parts` loads some of its trees when called.
+
+    A missing value goes right at every split, unless the model `refuses_missing` ones.
+    """
 
     kind: str
     features: tuple[str, ...]
     base_margin: float
     tree_count: int
     parts: Sequence[Callable[[], LeafIndex]]
+    refuses_missing: bool = False
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, that of a violation, and `predicted`, 1 where it is above a half."""
@@ -62,6 +66,8 @@ class NodeModel:
 
     def _inputs(self, rows: DataFrame) -> list[Column]:
         require_features(rows, self.features)
+        if self.refuses_missing:
+            return [known_value(name) for name in self.features]
         return [F.col(name).cast("double") for name in self.features]
 
     def _with_sums(

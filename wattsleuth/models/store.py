@@ -10,8 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wattsleuth import settings
 from wattsleuth.models.catalogue import MODELS_TABLE, Catalogue
+from wattsleuth.models.leaf_index import LeafIndex
 from wattsleuth.models.node_model import NodeModel
+from wattsleuth.models.score_table import ScoreTable
 from wattsleuth.models.training import TrainedModel
 from wattsleuth.sources import files, versions
 
@@ -59,7 +62,7 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
     """The model at `path`. `name` picks one from a catalogue of several."""
     folder = model_folder(spark, path)
     if _is_trained(spark, folder):
-        return TrainedModel(PipelineModel.load(f"{folder}/{PIPELINE}"))
+        return TrainedModel(PipelineModel.load(f"{folder}/{PIPELINE}"), _indexed(spark, folder))
     return Catalogue.read(spark, folder).model(name)
 
 
@@ -88,10 +91,30 @@ def _is_trained(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{CARD}")
 
 
+def _forest_stages(spark: SparkSession, folder: str) -> list[str]:
+    stages = f"{folder}/{PIPELINE}/stages"
+    return [f"{stages}/{name}" for name in files.names_in(spark, stages) if "RandomForest" in name]
+
+
+def _indexed(spark: SparkSession, folder: str) -> NodeModel | ScoreTable | None:
+    """A saved forest in a form that spares each row the walk through every tree, if it has one."""
+    if not _forest_stages(spark, folder):
+        return None
+    tables, limit = _forest_tables(spark, folder), settings.MODEL_NODES.of(spark)
+    nodes = tables.nodes.limit(limit + 1).toArrow().to_pandas()
+    # A tree that drew no row has no vote, which only MLlib's scoring allows for.
+    if len(nodes) > limit or not (nodes.w0 + nodes.w1).all():
+        return None
+    features = tuple(files.read_json(spark, f"{folder}/{CARD}")["features"])
+    trees = LeafIndex(nodes, len(features))
+    return ScoreTable.of(trees, features) or NodeModel(
+        "forest", features, 0.0, len(trees.roots), [lambda: trees], refuses_missing=True
+    )
+
+
 def _forest_tables(spark: SparkSession, folder: str) -> Catalogue:
     """A saved MLlib forest as a catalogue. MLlib keeps nodes in Parquet, so this only projects."""
-    stages = f"{folder}/{PIPELINE}/stages"
-    forests = [stage for stage in files.names_in(spark, stages) if "RandomForest" in stage]
+    forests = _forest_stages(spark, folder)
     if not forests:
         raise ValueError(f"the model at {folder} is no forest")
     features = files.read_json(spark, f"{folder}/{CARD}")["features"]
@@ -107,7 +130,7 @@ def _forest_tables(spark: SparkSession, folder: str) -> Catalogue:
     threshold = F.get(node["split"]["leftCategoriesOrThreshold"], 0)
     # MLlib gets a right child's weights by subtraction, which can leave a trace below zero.
     weights = (F.greatest(node["impurityStats"][k], F.lit(0.0)).alias(f"w{k}") for k in (0, 1))
-    nodes = spark.read.parquet(f"{stages}/{forests[0]}/data").select(
+    nodes = spark.read.parquet(f"{forests[0]}/data").select(
         name,
         F.col("treeID").cast("bigint").alias("tree_id"),
         node["id"].cast("bigint").alias("node_id"),

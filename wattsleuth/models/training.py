@@ -31,6 +31,7 @@ from wattsleuth.functions.usage import NOISE
 from wattsleuth.models.cell_forest import as_mllib, grow_forest, merged_cells
 from wattsleuth.models.leaf_index import LeafIndex
 from wattsleuth.models.node_model import NodeModel
+from wattsleuth.models.score_table import ScoreTable
 from wattsleuth.operators.sampling import SEED, class_sizes, class_weight
 from wattsleuth.operators.selection import label, require_features
 from wattsleuth.sources import scratch
@@ -108,11 +109,11 @@ FOREST, BALANCED_FOREST, BOOSTED = Forest(), Forest(balanced=True), BoostedTrees
 class TrainedModel:
     """A fitted MLlib pipeline: an assembler, which keeps the feature order, and the trees.
 
-    A forest just grown on cells also has its trees `indexed`, which scores many rows faster.
+    A forest that was loaded or grown on cells is also `indexed`, which scores many rows faster.
     """
 
     pipeline: PipelineModel
-    indexed: NodeModel | None = None
+    indexed: NodeModel | ScoreTable | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -183,8 +184,10 @@ def fitted_rows(rows: DataFrame, learner: Learner) -> DataFrame:
     rate = F.when(label() == 1, rates[1]).otherwise(rates[0])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("fit"), F.lit(learner.seed), "row_no"), 11) / 2**53
     weight = (class_weight(sizes) if learner.balanced else F.lit(1)) / rate
+    if min(rates.values()) < 1:
+        rows = rows.where(draw < rate)
     # Weights of single precision add up exactly, so a pure node is recognised as one.
-    return rows.where(draw < rate).withColumn("weight", weight.cast("float").cast("double"))
+    return rows.withColumn("weight", weight.cast("float").cast("double"))
 
 
 def training_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:

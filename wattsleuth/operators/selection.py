@@ -41,6 +41,12 @@ def require_features(rows: DataFrame, features: Sequence[str]) -> None:
         raise ValueError(f"the rows lack these features: {', '.join(missing)}")
 
 
+def known_value(feature: str) -> Column:
+    """A feature as a double. A null or NaN there fails the query."""
+    failure = F.raise_error(f"a row lacks a value for the feature {feature}")
+    return F.coalesce(F.nanvl(F.col(feature).cast("double"), F.lit(None)), failure)
+
+
 def select_features(
     rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ("row_no", "ca", "period")
 ) -> DataFrame:

@@ -74,7 +74,7 @@ def stream_score_with_retraining(spark: SparkSession, data_dir: str) -> DataFram
     The first forest knows the older training extract alone. While a delivery is being scored, the
     next `model_version` is fitted on the inspection results of the deliveries before it as well.
     """
-    matrix = basic_matrix(readings(spark, data_dir, "legacy_readings"))
+    matrix = basic_matrix(readings(spark, data_dir, "legacy_readings"), keep=["row_no"])
     retraining = Retraining(matrix, scratch_path(spark, "model"))
     job = ScoringWithRetraining(spark, scratch_path(spark, "stream"), retraining)
 

@@ -1,6 +1,7 @@
 """Queries that fit models. A fit can't be stated in SQL, so these are tested on held-out rows."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,7 +142,8 @@ def portable_model_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later months scored by a trained forest and by its exported node table, side by side."""
     path = _period_model(spark, data_dir)
     store.export_model(spark, path)
-    model = store.load_model(spark, path)
+    # The export is held against MLlib's own scoring, not against an index of the same nodes.
+    model = replace(store.load_model(spark, path), indexed=None)
     exported = store.load_export(spark, path, model.features)
     rows = sensitivity.export_parity(scoring_range(spark, data_dir), model, exported)
     outcome = ("model_probability", "table_probability", "agrees", "predicted")

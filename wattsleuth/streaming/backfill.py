@@ -37,8 +37,12 @@ def ordered_deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFra
     """All `rows`, cut into deliveries of ascending `row_no`."""
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx("row_no", shares)).first()[0] or []
-    lot = sum(((F.col("row_no") > cut).cast("int") for cut in cuts), F.lit(0))
-    return deliveries_by(rows, lot, count)
+    if not cuts:
+        return deliveries_by(rows, F.lit(0), count)
+    # Plain ranges reach the scan, which can then skip the rows of the other deliveries.
+    starts = [F.lit(True), *(F.col("row_no") > cut for cut in cuts)]
+    ends = [*(F.col("row_no") <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]
 
 
 def file_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
